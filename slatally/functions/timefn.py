@@ -47,8 +47,10 @@ def from_epoch(clock: str | Column) -> Column:
 
 
 def epoch_of(ts: str | Column) -> Column:
-    """Inverse of :func:`from_epoch` for whole-second NTZ values."""
-    return F.timestampdiff("SECOND", _EPOCH_NTZ, col(ts))
+    """Whole epoch seconds of an NTZ value read as UTC wall time (inverse of :func:`from_epoch`)."""
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit(date(1970, 1, 1))).cast("long")
+    return days * 86400 + F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60 + F.second(t).cast("long")
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
