@@ -12,7 +12,17 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def ntz(value: date | datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from text, so no time zone is involved."""
+    if not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return ntz(datetime(1970, 1, 1))
 
 
 def col(c: str | Column) -> Column:
@@ -43,7 +53,7 @@ def add_months_ntz(ts: str | Column, n: int | Column) -> Column:
 
 def from_epoch(clock: str | Column) -> Column:
     """Epoch seconds read as UTC wall time, as ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", col(clock), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", col(clock), _epoch_ntz())
 
 
 def epoch_of(ts: str | Column) -> Column:

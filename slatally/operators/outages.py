@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, month_start, periods_holding
+from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, month_start, ntz, periods_holding
 from slatally.operators.lookups import services
 from slatally.operators.periods import MonthGrid
 from slatally.operators.sequence import next_at_or_after
@@ -59,7 +59,7 @@ def alert_signals(alerts: DataFrame, owners: DataFrame, cfg: SlaConfig = DEFAULT
 
 def month_format(period_start: Column, cfg: SlaConfig = DEFAULT) -> Column:
     """Subject format a month reads: old before the cut-over month, new from it on."""
-    return F.when(period_start < F.lit(cfg.format_cutover).cast("timestamp_ntz"), F.lit(OLD)).otherwise(F.lit(NEW))
+    return F.when(period_start < ntz(cfg.format_cutover), F.lit(OLD)).otherwise(F.lit(NEW))
 
 
 def paired_problems(signals: DataFrame) -> DataFrame:

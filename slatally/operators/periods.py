@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatally.functions.timefn import add_months_ntz
+from slatally.functions.timefn import add_months_ntz, ntz
 
 
 def _month_floor(d: date | datetime) -> date:
@@ -48,11 +48,11 @@ class MonthGrid:
 
     @property
     def first_ts(self) -> Column:
-        return F.lit(datetime(self.first.year, self.first.month, 1)).cast("timestamp_ntz")
+        return ntz(self.first)
 
     @property
     def last_ts(self) -> Column:
-        return F.lit(datetime(self.last.year, self.last.month, 1)).cast("timestamp_ntz")
+        return ntz(self.last)
 
     def contains(self, period_start: str | Column) -> Column:
         p = F.col(period_start) if isinstance(period_start, str) else period_start

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import minute_index, month_start, periods_holding
+from slatally.functions.timefn import minute_index, month_start, ntz, periods_holding
 from slatally.operators.periods import MonthGrid
 
 OPEN, CLOSE = "open", "close"
@@ -218,7 +218,7 @@ def time_in_state(active: DataFrame, counts: DataFrame, cfg: SlaConfig = DEFAULT
     minutes = F.when(closes > 0, close_sum).otherwise(m_e) - F.when(opens > 0, open_sum).otherwise(m_b)
     posted = F.coalesce(
         F.greatest(F.col("max_close_ts"), F.when(_zero("synth_close") > 0, e)),
-        F.lit(cfg.no_close_posted).cast("timestamp_ntz"),
+        ntz(cfg.no_close_posted),
     )
     return active.join(counts, ["issue_id", "period_start"], "left").select(
         *active.columns,

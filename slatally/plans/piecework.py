@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import days_between, periods_holding, week_index
+from slatally.functions.timefn import days_between, ntz, periods_holding, week_index
 from slatally.operators.lookups import constants
 from slatally.operators.periods import MonthGrid
 from slatally.sources.tables import Sources
@@ -81,7 +81,7 @@ def priced_closings(
 
 
 def _one_period(start: datetime, end: datetime) -> Column:
-    s, e = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    s, e = ntz(start), ntz(end)
     return F.when(F.col("closed").between(s, e), F.array(s)).otherwise(F.array().cast("array<timestamp_ntz>"))
 
 
