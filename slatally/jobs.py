@@ -111,7 +111,7 @@ def time_in_state_interval(spark: SparkSession, location: str, as_of: date = AS_
 def _interval_minutes(j: SlaJobs, grid: MonthGrid) -> DataFrame:
     """Corrected minutes per in-scope incident and month: overlap of open intervals with the month."""
     tis = j.charged(grid, (PENALTY,)).select("issue_id", "period_start", F.lit(True).alias("charged"))
-    scope = tis.select("issue_id").distinct()
+    scope = scope_ids(j.pairs, PENALTY, cfg=j.cfg).select("issue_id")
     ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
     mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), grid)
     return (
