@@ -184,7 +184,7 @@ def fixed_ledger(spark: SparkSession, location: str, month: tuple[int, int] | No
 
 
 def _signals(j: SlaJobs) -> DataFrame:
-    return outages.alert_signals(j.src.alerts, j.src.owners, j.cfg)
+    return outages.alert_signals(j.src.alerts, j.src.owners, j.cfg, per_alert=False)
 
 
 def uptime_ledger(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
@@ -268,7 +268,8 @@ def person_month_totals(spark: SparkSession, location: str, ledger_path: str | N
 # uptime --------------------------------------------------------------------------
 
 def alert_signals(spark: SparkSession, location: str) -> DataFrame:
-    return _signals(_jobs(spark, location)).drop("clock")
+    j = _jobs(spark, location)
+    return outages.alert_signals(j.src.alerts, j.src.owners, j.cfg).drop("clock")
 
 
 def outage_list(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

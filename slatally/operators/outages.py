@@ -47,12 +47,24 @@ def _candidates(subject: Column, cfg: SlaConfig) -> Column:
     return F.filter(arr, lambda x: x.isNotNull())
 
 
-def alert_signals(alerts: DataFrame, owners: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
-    """``server, alertid, service, ts, is_ok, format, status, clock`` for service-check alerts."""
-    a = alerts.select("server", "alertid", "clock", "subject", "status").dropDuplicates(["alertid", "server"])
+def alert_signals(
+    alerts: DataFrame, owners: DataFrame, cfg: SlaConfig = DEFAULT, per_alert: bool = True
+) -> DataFrame:
+    """``server, alertid, service, ts, is_ok, format, status, clock`` for service-check alerts.
+
+    Subjects are parsed and matched to the (broadcast, bounded) service list
+    before anything is shuffled, so only service-check alerts move.  With
+    ``per_alert`` repeated deliveries of one alert (same server and id) are
+    collapsed; outage pairing skips that shuffle because it keeps only distinct
+    (service, format, time, state) signals anyway.
+    """
+    a = alerts.select("server", "alertid", "clock", "subject", "status")
     parsed = a.select("server", "alertid", "clock", "status", F.explode(_candidates(F.col("subject"), cfg)).alias("c"))
     svc = services(owners, cfg).select("service")
-    return parsed.select("server", "alertid", "clock", "status", "c.*").join(svc, "service").select(
+    out = parsed.select("server", "alertid", "clock", "status", "c.*").join(svc, "service")
+    if per_alert:
+        out = out.dropDuplicates(["server", "alertid", "service", "format"])
+    return out.select(
         "server", "alertid", "service", from_epoch("clock").alias("ts"), "is_ok", "format", "status", "clock"
     )
 

@@ -77,7 +77,7 @@ class _AlertState:
             .distinct()
         )
         services = touched.select("service").distinct()
-        signals = logged.join(services, "service", "left_semi").dropDuplicates(["server", "alertid"])
+        signals = logged.join(services, "service", "left_semi").dropDuplicates(["server", "alertid", "service", "format"])
         return signals, touched
 
 
