@@ -71,8 +71,8 @@ kept AS (
 NUMBERED_STEPS = "WITH " + _STEPS + "," + _NUMBERED + "\nSELECT item_id, issue_id, ts, state, numb, kept FROM kept"
 
 
-def time_in_state(first: str = "2013-01-01", stop: str = "2015-07-01") -> str:
-    """Minutes in work per in-scope incident and month, counted step by step."""
+def _tis_ctes(first: str, stop: str) -> str:
+    """CTEs ending in ``tis``: minutes in work per in-scope incident and month, counted step by step."""
     months = _MONTHS.format(first=first, stop=stop)
     return "WITH " + ",".join([_STEPS, _NUMBERED, months, _SCOPE]) + f"""
 , active AS (
@@ -100,14 +100,81 @@ agg AS (
          count(*) FILTER (WHERE state = 'open') AS opens,
          count(*) FILTER (WHERE state = 'close') AS closes
   FROM padded GROUP BY issue_id, b
+),
+tis AS (
+  SELECT a.issue_id, a.b AS period_start,
+         CAST(coalesce(g.sc, {_m('a.e')}) - coalesce(g.so, {_m('a.b')}) AS BIGINT) AS minutes,
+         coalesce(g.posted, TIMESTAMP '1899-12-31 00:00:00') AS posted,
+         CAST(coalesce(g.opens, 0) AS BIGINT) AS opens,
+         CAST(coalesce(g.closes, 0) AS BIGINT) AS closes,
+         coalesce(g.opens, 0) <> coalesce(g.closes, 0) AS unbalanced
+  FROM active a LEFT JOIN agg g ON g.issue_id = a.issue_id AND g.b = a.b
+)"""
+
+
+def time_in_state(first: str = "2013-01-01", stop: str = "2015-07-01") -> str:
+    """Minutes in work per in-scope incident and month."""
+    return _tis_ctes(first, stop) + "\nSELECT * FROM tis"
+
+
+def _report_rows(first: str, stop: str, resolved_only: bool) -> str:
+    """CTEs ending in ``rows``: penalty-scope incident rows with minutes, names, weight, ``k`` and ``ti``."""
+    resolution = "i.resolution <> 2" if resolved_only else "(i.resolution IS NULL OR i.resolution <> 2)"
+    return _tis_ctes(first, stop) + f"""
+, base AS (
+  SELECT t.period_start, p.component_id, i.id AS issue_id, i.pkey, i.summary,
+    (SELECT min(pname) FROM issue_constants c WHERE c.kind = 'Priority' AND c.id = i.priority) AS priority_name,
+    t.minutes, t.posted, t.unbalanced,
+    (SELECT min(stringvalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 10510) AS responsible,
+    i.created,
+    (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = i.priority) AS factor,
+    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
+  FROM pairs p JOIN issues i ON i.id = p.issue_id JOIN types ty ON ty.id = i.issuetype
+  JOIN tis t ON t.issue_id = i.id
+  WHERE ty.pname = 'Инцидент' AND {resolution}
+),
+rows AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM base),
+ab AS (
+  SELECT c.id AS component_id,
+    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 996), 0) AS a,
+    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 995), 0) AS b
+  FROM components c
+),
+comp AS (
+  SELECT r.component_id, r.period_start, count(*) AS incidents, sum(r.ti) AS sum_ti,
+         1 - sum(r.ti) / 43200 AS q, ab.a * (1 - sum(r.ti) / 43200) + ab.b AS money
+  FROM rows r JOIN ab USING (component_id) GROUP BY r.component_id, r.period_start, ab.a, ab.b
+)"""
+
+
+INCIDENT_TIME_REPORT = _report_rows("2014-03-01", "2014-04-01", True) + """
+SELECT component_id, issue_id, pkey, summary, priority_name, minutes, responsible, created, factor FROM rows"""
+
+AVAILABILITY_REPORT = _report_rows("2014-03-01", "2014-04-01", False) + """
+SELECT r.component_id, r.issue_id, r.pkey, r.summary, r.priority_name, r.minutes, r.responsible, r.created,
+       r.factor, r.k, r.ti, c.q, c.money
+FROM rows r JOIN comp c USING (component_id, period_start)"""
+
+COMPONENT_AVAILABILITY = _report_rows("2013-01-01", "2015-07-01", False) + """
+SELECT component_id, period_start, incidents, sum_ti, q, money FROM comp"""
+
+PENALTY_LEDGER = _report_rows("2014-03-01", "2014-04-01", False) + """
+, o0 AS (SELECT * FROM owners WHERE sla_type = 0),
+sel AS (
+  SELECT c.id AS component_id, c.cname, count(*) AS n FROM components c
+  JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname)) GROUP BY c.id, c.cname
 )
-SELECT a.issue_id, a.b AS period_start,
-       CAST(coalesce(g.sc, {_m('a.e')}) - coalesce(g.so, {_m('a.b')}) AS BIGINT) AS minutes,
-       coalesce(g.posted, TIMESTAMP '1899-12-31 00:00:00') AS posted,
-       CAST(coalesce(g.opens, 0) AS BIGINT) AS opens,
-       CAST(coalesce(g.closes, 0) AS BIGINT) AS closes,
-       coalesce(g.opens, 0) <> coalesce(g.closes, 0) AS unbalanced
-FROM active a LEFT JOIN agg g ON g.issue_id = a.issue_id AND g.b = a.b"""
+SELECT TIMESTAMP '2014-03-01' AS period_start, s.cname AS component, TIMESTAMP '2014-03-01' AS date_uid,
+       o.owner AS person_uid, 'type of: month bonus' AS issuetype_uid, 20 AS bonustype_uid,
+       (ab.a + ab.b) / s.n AS bonus, CAST(-1 AS BIGINT) AS issueid
+FROM sel s JOIN ab USING (component_id)
+JOIN (SELECT DISTINCT c.id AS component_id, o0.owner FROM components c
+      JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname))) o USING (component_id)
+UNION ALL
+SELECT r.period_start, s.cname, r.posted, o.owner, 'type of:' || r.pkey, 20,
+       -ab.a * r.ti / 43200 / s.n, r.issue_id
+FROM rows r JOIN sel s USING (component_id) JOIN ab USING (component_id)
+JOIN o0 o ON o.component_id = r.component_id"""
 
 
 SCOPED_ISSUES = "WITH " + _SCOPE + """
@@ -299,4 +366,8 @@ ALL: dict[str, str] = {
     "component_name_conflicts": COMPONENT_NAME_CONFLICTS,
     "status_drift": STATUS_DRIFT,
     "fixed_ledger": FIXED_LEDGER,
+    "incident_time_report": INCIDENT_TIME_REPORT,
+    "availability_report": AVAILABILITY_REPORT,
+    "component_availability": COMPONENT_AVAILABILITY,
+    "penalty_ledger": PENALTY_LEDGER,
 }
