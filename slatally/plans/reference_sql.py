@@ -71,14 +71,32 @@ kept AS (
 NUMBERED_STEPS = "WITH " + _STEPS + "," + _NUMBERED + "\nSELECT item_id, issue_id, ts, state, numb, kept FROM kept"
 
 
-def _tis_ctes(first: str, stop: str) -> str:
-    """CTEs ending in ``tis``: minutes in work per in-scope incident and month, counted step by step."""
+_REWARD_SCOPE = """
+reward AS (
+  SELECT DISTINCT i.id AS issue_id, t.pname AS type_name FROM issues i
+  JOIN types t ON t.id = i.issuetype
+  JOIN pairs p ON p.issue_id = i.id
+  WHERE t.pname IN ('Инцидент', 'Изменение') AND i.resolution <> 2
+)"""
+
+
+def _tis_ctes(first: str, stop: str, scope: str = "penalty") -> str:
+    """CTEs ending in ``tis``: minutes in work per in-scope issue and month, counted step by step.
+
+    ``scope`` is ``penalty`` (incidents) or ``reward`` (incidents and changes; a
+    change first closed at or after E is left out of that month).
+    """
     months = _MONTHS.format(first=first, stop=stop)
-    return "WITH " + ",".join([_STEPS, _NUMBERED, months, _SCOPE]) + f"""
+    defer = ""
+    if scope == "reward":
+        defer = """
+    AND NOT (p.type_name = 'Изменение' AND coalesce(
+      (SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') >= m.e, false))"""
+    return "WITH " + ",".join([_STEPS, _NUMBERED, months, _SCOPE, _REWARD_SCOPE]) + f"""
 , active AS (
-  SELECT p.issue_id, m.b, m.e FROM penalty p CROSS JOIN months m
+  SELECT p.issue_id, m.b, m.e FROM {scope} p CROSS JOIN months m
   WHERE NOT coalesce((SELECT max(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') < m.b, false)
-    AND NOT coalesce((SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'open') >= m.e, false)
+    AND NOT coalesce((SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'open') >= m.e, false){defer}
 ),
 inper AS (
   SELECT a.issue_id, a.b, a.e, k.ts, k.state, k.numb
@@ -342,6 +360,59 @@ SELECT TIMESTAMP '2014-03-01' AS period_start,
   CAST(-1 AS BIGINT) AS issueid
 FROM o JOIN n USING (component_id)"""
 
+
+ACTIVE_ISSUE_MONTHS = _tis_ctes("2013-01-01", "2015-07-01", "reward") + """
+SELECT a.issue_id, a.b AS period_start, r.type_name FROM active a JOIN reward r USING (issue_id)"""
+
+_REWARD_ROWS = _tis_ctes("2014-03-01", "2014-04-01", "reward") + """
+, base AS (
+  SELECT t.period_start, p.component_id, i.id AS issue_id, i.pkey, i.summary, ty.pname AS issue_type,
+    (SELECT min(pname) FROM issue_constants c WHERE c.kind = 'Priority' AND c.id = i.priority) AS priority_name,
+    t.minutes, t.posted,
+    (SELECT min(stringvalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 10510) AS responsible,
+    i.created,
+    CASE WHEN ty.pname = 'Изменение' THEN CAST(0 AS DOUBLE)
+         ELSE (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = i.priority)
+    END AS factor,
+    coalesce(CASE WHEN ty.pname = 'Изменение'
+      THEN (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = 998)
+      ELSE (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = 999) END,
+      0) AS issue_max_price,
+    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
+  FROM pairs p JOIN issues i ON i.id = p.issue_id JOIN types ty ON ty.id = i.issuetype
+  JOIN tis t ON t.issue_id = i.id
+  WHERE ty.pname IN ('Инцидент', 'Изменение') AND i.resolution <> 2
+),
+rows AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM base),
+comp AS (SELECT component_id, period_start, 1 - sum(ti) / 43200 AS q FROM rows GROUP BY component_id, period_start),
+qpl AS (
+  SELECT c.id AS component_id,
+    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 997), 0) AS qpl
+  FROM components c
+),
+priced AS (
+  SELECT r.*, CASE WHEN q.qpl = 1 THEN NULL ELSE (c.q - q.qpl) / (1 - q.qpl) END AS qn
+  FROM rows r JOIN comp c USING (component_id, period_start) JOIN qpl q USING (component_id)
+),
+final AS (
+  SELECT *, CASE WHEN issue_type = 'Изменение' THEN issue_max_price ELSE qn * issue_max_price END AS price
+  FROM priced WHERE issue_max_price <> 0
+)"""
+
+REWARD_REPORT = _REWARD_ROWS + """
+SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes, responsible, created, factor,
+       issue_max_price, k, ti, qn, price FROM final"""
+
+REWARD_LEDGER = _REWARD_ROWS + """
+, sel AS (
+  SELECT c.id AS component_id, c.cname FROM components c
+  WHERE EXISTS (SELECT 1 FROM owners o WHERE o.sla_type = 1 AND lower(rtrim(o.component_info)) = lower(rtrim(c.cname)))
+)
+SELECT f.period_start, s.cname AS component, f.posted AS date_uid,
+  (SELECT min(u.id) FROM users u WHERE lower(rtrim(u.username)) = lower(rtrim(f.responsible))) AS person_uid,
+  'type of: ' || f.pkey AS issuetype_uid, 20 AS bonustype_uid, f.price AS bonus, f.issue_id AS issueid
+FROM final f JOIN sel s USING (component_id)"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -370,4 +441,7 @@ ALL: dict[str, str] = {
     "availability_report": AVAILABILITY_REPORT,
     "component_availability": COMPONENT_AVAILABILITY,
     "penalty_ledger": PENALTY_LEDGER,
+    "active_issue_months": ACTIVE_ISSUE_MONTHS,
+    "reward_report": REWARD_REPORT,
+    "reward_ledger": REWARD_LEDGER,
 }
