@@ -260,8 +260,8 @@ def person_month_totals(spark: SparkSession, location: str, ledger_path: str | N
     return t.groupBy("person_uid", "period_start", "scheme").agg(
         F.sum("bonus").alias("total"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("bonus") > 0).cast("long")).alias("credits"),
-        F.sum((F.col("bonus") < 0).cast("long")).alias("debits"),
+        F.count(F.when(F.col("bonus") > 0, F.lit(1))).alias("credits"),
+        F.count(F.when(F.col("bonus") < 0, F.lit(1))).alias("debits"),
     )
 
 

@@ -109,8 +109,8 @@ def assignee_summary(src: Sources, grid: MonthGrid, cfg: SlaConfig = DEFAULT) ->
     rows = priced_closings(src, periods, cfg)
     return rows.groupBy("assignee", "period_start").agg(
         F.count(F.lit(1)).alias("closings"),
-        F.sum((F.col("price") == cfg.on_time_price).cast("long")).alias("on_time"),
-        F.sum((F.col("price") == cfg.late_price).cast("long")).alias("late"),
+        F.count(F.when(F.col("price") == cfg.on_time_price, F.lit(1))).alias("on_time"),
+        F.count(F.when(F.col("price") == cfg.late_price, F.lit(1))).alias("late"),
         F.sum(F.col("price").isNull().cast("long")).alias("no_due"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("long").alias("pay"),
     )

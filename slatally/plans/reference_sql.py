@@ -413,6 +413,184 @@ SELECT f.period_start, s.cname AS component, f.posted AS date_uid,
   'type of: ' || f.pkey AS issuetype_uid, 20 AS bonustype_uid, f.price AS bonus, f.issue_id AS issueid
 FROM final f JOIN sel s USING (component_id)"""
 
+
+_ORDERED = """
+, ord AS (
+  SELECT issue_id, item_id, ts, state,
+         lag(state) OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS prev
+  FROM steps
+),
+kept_seq AS (
+  SELECT *, lead(ts) OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS next_ts,
+         row_number() OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS rn
+  FROM ord WHERE prev IS NULL OR prev <> state
+),
+ppairs AS (SELECT DISTINCT p.issue_id, p.component_id FROM pairs p JOIN penalty USING (issue_id))"""
+
+TIME_IN_STATE_INTERVAL = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + f"""
+, iv AS (
+  SELECT issue_id, ts AS s, next_ts AS e FROM kept_seq WHERE state = 'open'
+  UNION ALL
+  SELECT k.issue_id, i.created, k.ts FROM kept_seq k JOIN issues i ON i.id = k.issue_id WHERE k.rn = 1 AND k.state = 'close'
+),
+mins AS (
+  SELECT iv.issue_id, m.b AS period_start,
+         sum(greatest({_m('least(coalesce(iv.e, m.e), m.e)')} - {_m('greatest(iv.s, m.b)')}, 0)) AS minutes
+  FROM iv JOIN penalty USING (issue_id) CROSS JOIN months m
+  GROUP BY iv.issue_id, m.b
+)
+SELECT coalesce(t.issue_id, n.issue_id) AS issue_id, coalesce(t.period_start, n.period_start) AS period_start,
+       CAST(coalesce(n.minutes, 0) AS BIGINT) AS minutes
+FROM tis t FULL JOIN mins n ON n.issue_id = t.issue_id AND n.period_start = t.period_start
+WHERE t.issue_id IS NOT NULL OR n.minutes > 0"""
+
+REOPEN_COUNTS = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + """
+SELECT pp.component_id, date_trunc('month', o.ts) AS period_start, count(*) AS reopens,
+       count(DISTINCT o.issue_id) AS issues
+FROM ord o JOIN ppairs pp USING (issue_id)
+WHERE o.state = 'open' AND o.prev = 'close'
+  AND o.ts >= TIMESTAMP '2013-01-01' AND o.ts < TIMESTAMP '2015-07-01'
+GROUP BY pp.component_id, date_trunc('month', o.ts)"""
+
+OPEN_BACKLOG = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + """
+, last_step AS (
+  SELECT pp.issue_id, pp.component_id, m.b, m.e,
+         (SELECT max(ts) FROM steps s WHERE s.issue_id = pp.issue_id AND s.ts < m.e) AS t
+  FROM ppairs pp CROSS JOIN months m
+),
+open_end AS (
+  SELECT * FROM last_step l WHERE t IS NOT NULL
+    AND EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = l.issue_id AND s.ts = l.t AND s.state = 'open')
+    AND NOT EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = l.issue_id AND s.ts = l.t AND s.state = 'close')
+)
+SELECT component_id, b AS period_start, count(*) AS open_at_end, count(*) FILTER (WHERE t >= b) AS opened_in_month
+FROM open_end GROUP BY component_id, b"""
+
+UNBALANCED_ISSUES = _tis_ctes("2013-01-01", "2015-07-01") + """
+SELECT t.issue_id, i.pkey, t.period_start, t.minutes, t.opens, t.closes
+FROM tis t JOIN issues i ON i.id = t.issue_id WHERE t.unbalanced"""
+
+FULL_MONTH_CHARGES = _tis_ctes("2013-01-01", "2015-07-01") + """
+SELECT t.issue_id, t.period_start, i.pkey, i.created, t.minutes,
+       EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = t.issue_id) AS has_history
+FROM tis t JOIN issues i ON i.id = t.issue_id WHERE t.opens = 0 AND t.closes = 0"""
+
+SLA_BREACHES = _report_rows("2013-01-01", "2015-07-01", False) + """
+, qp AS (SELECT component_id, max(factor) AS qpl FROM factors WHERE priority_id = 997 GROUP BY component_id)
+SELECT c.component_id, c.period_start, c.q, qp.qpl, qp.qpl - c.q AS shortfall, (qp.qpl - c.q) * 43200 AS lost_minutes
+FROM comp c JOIN qp USING (component_id) WHERE c.q IS NOT NULL AND c.q < qp.qpl"""
+
+PRIORITY_VOLUME = _report_rows("2013-01-01", "2015-07-01", False) + """
+SELECT component_id, period_start, priority_name, count(*) AS incidents, CAST(sum(minutes) AS BIGINT) AS minutes_total,
+       sum(ti) AS ti_total, count(*) FILTER (WHERE unbalanced) AS unbalanced
+FROM rows GROUP BY component_id, period_start, priority_name"""
+
+OWNER_NAME_MISMATCHES = """
+WITH o AS (
+  SELECT owner, component_id, component_info, sla_type, count(*) AS copies FROM owners
+  WHERE sla_type IN (0, 1, 3) GROUP BY owner, component_id, component_info, sla_type
+),
+j AS (
+  SELECT o.*, c.cname,
+    CASE WHEN o.component_id IS NULL THEN 'no_component_id'
+         WHEN c.id IS NULL THEN 'unknown_component'
+         WHEN lower(rtrim(o.component_info)) <> lower(rtrim(c.cname)) THEN 'name_differs'
+         WHEN o.component_info <> c.cname THEN 'stored_differently' END AS problem
+  FROM o LEFT JOIN components c ON c.id = o.component_id
+)
+SELECT owner, component_id, component_info, sla_type, cname, problem, copies FROM j WHERE problem IS NOT NULL"""
+
+REPEATED_CHANGE_ROWS = """
+SELECT 'change_groups' AS table_name, id AS row_id, count(*) AS copies,
+       count(DISTINCT (id, issueid, author, created)) = 1 AS all_equal
+FROM change_groups GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'change_items', id, count(*),
+       count(DISTINCT (id, groupid, fieldtype, field, oldvalue, oldstring, newvalue, newstring)) = 1
+FROM change_items GROUP BY id HAVING count(*) > 1"""
+
+REFERENCE_INTEGRITY = """
+WITH k AS (SELECT DISTINCT kind, id FROM issue_constants)
+SELECT 'links' AS table_name, 'source_node_id' AS column_name, source_node_id AS missing_id, count(*) AS rows
+FROM links WHERE source_node_id NOT IN (SELECT id FROM issues) GROUP BY source_node_id
+UNION ALL
+SELECT 'links', 'sink_node_id', sink_node_id, count(*) FROM links
+WHERE association_type = 'IssueComponent' AND sink_node_id NOT IN (SELECT id FROM components) GROUP BY sink_node_id
+UNION ALL
+SELECT 'change_groups', 'issueid', issueid, count(*) FROM change_groups
+WHERE issueid NOT IN (SELECT id FROM issues) GROUP BY issueid
+UNION ALL
+SELECT 'change_items', 'groupid', groupid, count(*) FROM change_items
+WHERE groupid NOT IN (SELECT id FROM change_groups) GROUP BY groupid
+UNION ALL
+SELECT 'custom_fields', 'issue', issue, count(*) FROM custom_fields
+WHERE issue NOT IN (SELECT id FROM issues) GROUP BY issue
+UNION ALL
+SELECT 'factors', 'component_id', component_id, count(*) FROM factors
+WHERE component_id NOT IN (SELECT id FROM components) GROUP BY component_id
+UNION ALL
+SELECT 'issues', 'priority', priority, count(*) FROM issues
+WHERE priority IS NOT NULL AND priority NOT IN (SELECT id FROM k WHERE kind = 'Priority') GROUP BY priority
+UNION ALL
+SELECT 'issues', 'issuetype', issuetype, count(*) FROM issues
+WHERE issuetype IS NOT NULL AND issuetype NOT IN (SELECT id FROM k WHERE kind = 'IssueType') GROUP BY issuetype
+UNION ALL
+SELECT 'issues', 'resolution', resolution, count(*) FROM issues
+WHERE resolution IS NOT NULL AND resolution NOT IN (SELECT id FROM k WHERE kind = 'Resolution') GROUP BY resolution
+UNION ALL
+SELECT 'issues', 'issuestatus', issuestatus, count(*) FROM issues
+WHERE issuestatus IS NOT NULL AND issuestatus NOT IN (SELECT id FROM k WHERE kind = 'Status') GROUP BY issuestatus"""
+
+LOOKUP_CONFLICTS = """
+SELECT 'responsible' AS kind, CAST(issue AS VARCHAR) AS key_value, count(DISTINCT stringvalue) AS n_values
+FROM custom_fields WHERE customfield = 10510 AND stringvalue IS NOT NULL GROUP BY issue HAVING count(DISTINCT stringvalue) > 1
+UNION ALL
+SELECT 'override', CAST(issue AS VARCHAR), count(DISTINCT numbervalue)
+FROM custom_fields WHERE customfield = 11020 AND numbervalue IS NOT NULL GROUP BY issue HAVING count(DISTINCT numbervalue) > 1
+UNION ALL
+SELECT 'factor', component_id || '/' || priority_id, count(DISTINCT factor)
+FROM factors GROUP BY component_id, priority_id HAVING count(DISTINCT factor) > 1
+UNION ALL
+SELECT 'user', lower(rtrim(username)), count(DISTINCT id) FROM users GROUP BY lower(rtrim(username)) HAVING count(DISTINCT id) > 1
+UNION ALL
+SELECT 'service_owner', component_info, count(DISTINCT owner)
+FROM owners WHERE sla_type = 2 GROUP BY component_info HAVING count(DISTINCT owner) > 1"""
+
+ASSIGNEE_PIECEWORK_SUMMARY = """
+WITH t AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'IssueType'),
+     s AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'Status'),
+     months AS (SELECT range AS b, range + INTERVAL 1 MONTH AS e
+                FROM range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH)),
+     rows AS (
+  SELECT DISTINCT m.b, j.pkey, g.created AS closed, j.assignee,
+         date_diff('day', CAST(j.duedate AS DATE), CAST(g.created AS DATE)) AS d
+  FROM issues j
+  JOIN change_groups g ON g.issueid = j.id
+  JOIN change_items i ON i.groupid = g.id
+  JOIN t ON t.id = j.issuetype JOIN s ON s.id = j.issuestatus
+  JOIN months m ON g.created BETWEEN m.b AND m.e
+  WHERE i.newvalue = '5' AND j.issuetype IN (32, 38) AND j.project = 10070 AND j.resolution = 1
+    AND j.pkey NOT IN ('OPS-17', 'OPS-23')
+    AND EXISTS (SELECT 1 FROM links n WHERE n.source_node_id = j.id)
+)
+SELECT assignee, b AS period_start, count(*) AS closings,
+       count(*) FILTER (WHERE d <= 0) AS on_time, count(*) FILTER (WHERE d > 0) AS late,
+       count(*) FILTER (WHERE d IS NULL) AS no_due,
+       CAST(coalesce(sum(CASE WHEN d <= 0 THEN 50 WHEN d > 0 THEN -500 END), 0) AS BIGINT) AS pay
+FROM rows GROUP BY assignee, b"""
+
+COMPONENT_MONTH_GRID = """
+WITH o0 AS (SELECT * FROM owners WHERE sla_type = 0),
+sel AS (
+  SELECT c.id AS component_id, c.cname, count(*) AS n FROM components c
+  JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname)) GROUP BY c.id, c.cname
+)
+SELECT s.component_id, s.cname, m.range AS period_start,
+  coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = s.component_id AND f.priority_id = 996), 0) AS a,
+  coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = s.component_id AND f.priority_id = 995), 0) AS b,
+  s.n AS divisor
+FROM sel s CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -444,4 +622,17 @@ ALL: dict[str, str] = {
     "active_issue_months": ACTIVE_ISSUE_MONTHS,
     "reward_report": REWARD_REPORT,
     "reward_ledger": REWARD_LEDGER,
+    "time_in_state_interval": TIME_IN_STATE_INTERVAL,
+    "reopen_counts": REOPEN_COUNTS,
+    "open_backlog": OPEN_BACKLOG,
+    "unbalanced_issues": UNBALANCED_ISSUES,
+    "full_month_charges": FULL_MONTH_CHARGES,
+    "sla_breaches": SLA_BREACHES,
+    "priority_volume": PRIORITY_VOLUME,
+    "owner_name_mismatches": OWNER_NAME_MISMATCHES,
+    "repeated_change_rows": REPEATED_CHANGE_ROWS,
+    "reference_integrity": REFERENCE_INTEGRITY,
+    "lookup_conflicts": LOOKUP_CONFLICTS,
+    "assignee_piecework_summary": ASSIGNEE_PIECEWORK_SUMMARY,
+    "component_month_grid": COMPONENT_MONTH_GRID,
 }
