@@ -11,13 +11,13 @@ table.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import month_start, periods_holding
+from slatally.functions.timefn import month_start, ntz, periods_holding
 from slatally.operators import outages
 from slatally.operators.periods import MonthGrid, month_grid
 from slatally.operators.scope import PENALTY
@@ -44,6 +44,10 @@ TIS_DDL = (
 LATEST_DDL = "issue_id bigint, last_open timestamp_ntz, last_close timestamp_ntz"
 
 
+def add_month(d: datetime) -> datetime:
+    return datetime(d.year + d.month // 12, d.month % 12 + 1, 1)
+
+
 def _uptime_grid(as_of: date, cfg: SlaConfig) -> MonthGrid:
     return month_grid(cfg.uptime_start, as_of, include_next=True)
 
@@ -76,8 +80,17 @@ class _AlertState:
             .select("service", "period_start")
             .distinct()
         )
+        # A month's outages need its own signals and the first instant of the next
+        # month; the month keys are bounded by the grid, so they are fetched to
+        # prune the log's month partitions.
+        months = sorted({r.period_start for r in touched.select("period_start").distinct().collect()})
+        needed = set(months) | {add_month(m) for m in months}
         services = touched.select("service").distinct()
-        signals = logged.join(services, "service", "left_semi").dropDuplicates(["server", "alertid", "service", "format"])
+        signals = (
+            logged.filter(F.col("month").isin(*[ntz(m) for m in sorted(needed)]) if needed else F.lit(False))
+            .join(services, "service", "left_semi")
+            .dropDuplicates(["server", "alertid", "service", "format"])
+        )
         return signals, touched
 
 
