@@ -48,7 +48,8 @@ def _candidates(subject: Column, cfg: SlaConfig) -> Column:
 
 
 def alert_signals(
-    alerts: DataFrame, owners: DataFrame, cfg: SlaConfig = DEFAULT, per_alert: bool = True
+    alerts: DataFrame, owners: DataFrame, cfg: SlaConfig = DEFAULT, per_alert: bool = True,
+    time_zone: str | None = None,
 ) -> DataFrame:
     """``server, alertid, service, ts, is_ok, format, status, clock`` for service-check alerts.
 
@@ -56,7 +57,9 @@ def alert_signals(
     before anything is shuffled, so only service-check alerts move.  With
     ``per_alert`` repeated deliveries of one alert (same server and id) are
     collapsed; outage pairing skips that shuffle because it keeps only distinct
-    (service, format, time, state) signals anyway.
+    (service, format, time, state) signals anyway.  ``ts`` is the epoch read as
+    UTC wall time, or as wall time in ``time_zone`` when one is given (month
+    boundaries then follow that zone; ``clock`` stays the raw epoch).
     """
     a = alerts.select("server", "alertid", "clock", "subject", "status")
     parsed = a.select("server", "alertid", "clock", "status", F.explode(_candidates(F.col("subject"), cfg)).alias("c"))
@@ -64,9 +67,10 @@ def alert_signals(
     out = parsed.select("server", "alertid", "clock", "status", "c.*").join(svc, "service")
     if per_alert:
         out = out.dropDuplicates(["server", "alertid", "service", "format"])
-    return out.select(
-        "server", "alertid", "service", from_epoch("clock").alias("ts"), "is_ok", "format", "status", "clock"
-    )
+    ts = from_epoch("clock")
+    if time_zone:
+        ts = F.convert_timezone(F.lit("UTC"), F.lit(time_zone), ts)
+    return out.select("server", "alertid", "service", ts.alias("ts"), "is_ok", "format", "status", "clock")
 
 
 def month_format(period_start: Column, cfg: SlaConfig = DEFAULT) -> Column:

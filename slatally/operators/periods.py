@@ -96,3 +96,14 @@ def month_grid(start: date, as_of: date, include_next: bool = False) -> MonthGri
     stop = _month_floor(as_of + timedelta(days=1))
     last = stop if include_next else _shift(stop, -1)
     return MonthGrid(start, last)
+
+
+def default_period(df: DataFrame, as_of_col: str) -> DataFrame:
+    """Add the previous full month of ``as_of_col`` as ``def_ddate`` (first day) and ``def_ddatee`` (next first day).
+
+    This is the report's default selection: run on any day of a month, it
+    proposes the month before.
+    """
+    d = F.to_date(F.col(as_of_col))
+    this_month = F.trunc(d, "month")
+    return df.withColumn("def_ddate", F.add_months(this_month, -1)).withColumn("def_ddatee", this_month)

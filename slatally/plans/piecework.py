@@ -25,8 +25,10 @@ COLUMNS = [
 ]
 
 
-def piecework_tickets(src: Sources, cfg: SlaConfig = DEFAULT, assignee: str | None = None) -> DataFrame:
-    """Tickets the piecework scheme prices, with type and status names."""
+def piecework_tickets(
+    src: Sources, cfg: SlaConfig = DEFAULT, assignee: str | None = None, status: int | None = None
+) -> DataFrame:
+    """Tickets the piecework scheme prices, with type and status names (optionally one stored status)."""
     i = src.issues.filter(
         F.col("issuetype").isin(*cfg.piecework_types)
         & (F.col("project") == cfg.piecework_project)
@@ -35,6 +37,8 @@ def piecework_tickets(src: Sources, cfg: SlaConfig = DEFAULT, assignee: str | No
     )
     if assignee is not None:
         i = i.filter(F.col("assignee") == assignee)
+    if status is not None:
+        i = i.filter(F.col("issuestatus") == status)
     linked = i.join(src.links.select(F.col("source_node_id").alias("id")), "id", "left_semi")
     types = constants(src.issue_constants, "IssueType").select(F.col("id").alias("issuetype"), F.col("pname").alias("type"))
     statuses = constants(src.issue_constants, "Status").select(F.col("id").alias("issuestatus"), F.col("pname").alias("status"))
@@ -66,13 +70,14 @@ def priced_closings(
     cfg: SlaConfig = DEFAULT,
     assignee: str | None = None,
     business_days: bool = False,
+    status: int | None = None,
 ) -> DataFrame:
     """Distinct (pkey, closed) closings per period with days late and price.
 
     ``periods`` maps a ``closed`` column to the array of period starts holding it.
     """
     c = closings(src, cfg).select("issue_id", "closed", F.explode(periods).alias("period_start"))
-    rows = c.join(piecework_tickets(src, cfg, assignee), "issue_id")
+    rows = c.join(piecework_tickets(src, cfg, assignee, status), "issue_id")
     d = days_between("duedate", "closed")
     if business_days:
         d = d - 2 * (week_index("closed") - week_index("duedate"))
@@ -92,9 +97,14 @@ def due_date_piecework(
     cfg: SlaConfig = DEFAULT,
     assignee: str | None = None,
     business_days: bool = False,
+    status: int | None = None,
 ) -> DataFrame:
-    """Closings between ``start`` and ``end`` (inclusive) priced against the due date, ordered by pkey."""
-    rows = priced_closings(src, _one_period(start, end), cfg, assignee, business_days)
+    """Closings between ``start`` and ``end`` (inclusive) priced against the due date, ordered by pkey.
+
+    ``assignee`` restricts to one person, ``status`` to tickets in one stored
+    status (for example closed), ``business_days`` counts lateness in working days.
+    """
+    rows = priced_closings(src, _one_period(start, end), cfg, assignee, business_days, status)
     return rows.select(*COLUMNS).orderBy("pkey", "closed")
 
 

@@ -113,3 +113,23 @@ def test_ledger_rewrite_replaces_only_its_partitions(spark, tmp_path):
 def test_frame_helper_declares_all_columns(spark):
     df = frame(spark, "owners", [{"owner": 1, "component_info": "x", "sla_type": 2}])
     assert df.columns == ["owner", "component_id", "component_info", "sla_type"]
+
+
+def test_default_period_is_previous_month(spark):
+    from slatally.operators.periods import default_period
+
+    df = spark.createDataFrame([(date(2014, 3, 17),), (date(2014, 1, 1),)], "d date")
+    got = [(r.def_ddate, r.def_ddatee) for r in default_period(df, "d").collect()]
+    assert got == [(date(2014, 2, 1), date(2014, 3, 1)), (date(2013, 12, 1), date(2014, 1, 1))]
+
+
+def test_alert_time_zone_shifts_wall_time(spark):
+    from builder import bundle
+    from slatally.operators.outages import alert_signals
+
+    clock = int((datetime(2014, 1, 31, 22, 30) - datetime(1970, 1, 1)).total_seconds())
+    src = bundle(spark, alerts=[{"alertid": 1, "server": "mon2", "clock": clock, "subject": "OK: s", "status": 1}],
+                 owners=[{"owner": 1, "component_info": "s", "sla_type": 2}])
+    utc = alert_signals(src.alerts, src.owners).collect()[0].ts
+    msk = alert_signals(src.alerts, src.owners, time_zone="Europe/Moscow").collect()[0].ts
+    assert utc == datetime(2014, 1, 31, 22, 30) and msk == datetime(2014, 2, 1, 2, 30)
