@@ -16,20 +16,24 @@ from pyspark.sql import functions as F
 from slatally.config import DEFAULT, SlaConfig
 from slatally.operators import lookups, scope, timeline
 from slatally.operators.periods import MonthGrid
+from slatally.session import materialize
 from slatally.sources.tables import Sources
 
 
 class SlaJobs:
-    def __init__(self, src: Sources, cfg: SlaConfig = DEFAULT):
+    def __init__(self, src: Sources, cfg: SlaConfig = DEFAULT, checkpoint_steps: bool = True):
         self.src = src
         self.cfg = cfg
+        self.checkpoint_steps = checkpoint_steps
         self.spark = src.spark
         self._counts: dict[MonthGrid, DataFrame] = {}
 
     # change log -------------------------------------------------------------
     @cached_property
     def steps(self) -> DataFrame:
-        return timeline.status_steps(self.src.change_groups, self.src.change_items, self.cfg)
+        """Status steps, materialised once: bounds, numbering and day totals all read them."""
+        steps = timeline.status_steps(self.src.change_groups, self.src.change_items, self.cfg)
+        return materialize(steps) if self.checkpoint_steps else steps
 
     @cached_property
     def bounds(self) -> DataFrame:

@@ -201,7 +201,7 @@ def time_in_state_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         g, i, touched = st.ingest(batch, batch_id)
-        jobs = SlaJobs(st.sources_for(g, i, touched), cfg)
+        jobs = SlaJobs(st.sources_for(g, i, touched), cfg, checkpoint_steps=False)
         sink.write(jobs.charged(grid, (PENALTY,)), touched, batch_id)
 
     run_available(_change_stream(spark, groups, items, files_per_batch), f"{state}/checkpoint", process)
@@ -210,7 +210,7 @@ def time_in_state_stream(
     untouched = st.src.issues.select(F.col("id").alias("issue_id")).join(seen, "issue_id", "left_anti")
     empty_g = spark.createDataFrame([], ddl("change_groups"))
     empty_i = spark.createDataFrame([], ddl("change_items"))
-    rest = SlaJobs(st.sources_for(empty_g, empty_i, untouched), cfg).charged(grid, (PENALTY,))
+    rest = SlaJobs(st.sources_for(empty_g, empty_i, untouched), cfg, checkpoint_steps=False).charged(grid, (PENALTY,))
     return current.unionByName(rest.select(*current.columns))
 
 
@@ -227,7 +227,7 @@ def open_incident_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         g, i, touched = st.ingest(batch, batch_id)
         src = st.sources_for(g, i, touched)
-        b = SlaJobs(src, cfg).steps.groupBy("issue_id").agg(
+        b = SlaJobs(src, cfg, checkpoint_steps=False).steps.groupBy("issue_id").agg(
             F.max(F.when(F.col("state") == "open", F.col("ts"))).alias("last_open"),
             F.max(F.when(F.col("state") == "close", F.col("ts"))).alias("last_close"),
         )
