@@ -591,6 +591,24 @@ SELECT s.component_id, s.cname, m.range AS period_start,
   s.n AS divisor
 FROM sel s CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m"""
 
+
+PERIOD_STEPS = "WITH " + ",".join([_STEPS, _NUMBERED, _MONTHS.format(first="2013-01-01", stop="2015-07-01")]) + """
+, active AS (
+  SELECT p.issue_id, m.b, m.e FROM (SELECT DISTINCT issue_id FROM steps) p CROSS JOIN months m
+  WHERE NOT coalesce((SELECT max(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') < m.b, false)
+    AND NOT coalesce((SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'open') >= m.e, false)
+),
+inper AS (
+  SELECT a.b, a.e, k.issue_id, k.item_id, k.ts, k.state, k.numb
+  FROM active a JOIN kept k ON k.issue_id = a.issue_id AND k.kept AND k.ts BETWEEN a.b AND a.e
+)
+SELECT b AS period_start, issue_id, item_id, ts, state, numb, false AS synthetic FROM inper
+UNION ALL
+SELECT b, issue_id, CAST(NULL AS BIGINT), e, 'close', 999, true FROM inper p
+WHERE state = 'open' AND numb = (SELECT max(numb) FROM inper q WHERE q.issue_id = p.issue_id AND q.b = p.b)
+UNION ALL
+SELECT b, issue_id, CAST(NULL AS BIGINT), b, 'open', 0, true FROM inper WHERE numb = 1 AND state = 'close'"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -635,4 +653,5 @@ ALL: dict[str, str] = {
     "lookup_conflicts": LOOKUP_CONFLICTS,
     "assignee_piecework_summary": ASSIGNEE_PIECEWORK_SUMMARY,
     "component_month_grid": COMPONENT_MONTH_GRID,
+    "period_steps": PERIOD_STEPS,
 }
