@@ -201,21 +201,21 @@ def _written(spark: SparkSession, rows: DataFrame, path: str, scheme: str, grid:
 def penalty_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Penalty ledger of every finished month, written to the ledger table and read back."""
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark)
+    path = ledger_path or ledger_location(spark, location)
     rows = ledgers.penalty_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "penalty", grid).select(*ledgers.LEDGER_COLUMNS)
 
 
 def reward_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark)
+    path = ledger_path or ledger_location(spark, location)
     rows = ledgers.reward_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "reward", grid).select(*ledgers.LEDGER_COLUMNS)
 
 
 def fixed_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark)
+    path = ledger_path or ledger_location(spark, location)
     rows = ledgers.fixed_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "fixed", grid).select(*ledgers.LEDGER_COLUMNS)
 
@@ -224,7 +224,7 @@ def uptime_backfill(spark: SparkSession, location: str, ledger_path: str | None
     """Uptime history across both monitoring servers, routed by month to a subject format."""
     j = _jobs(spark, location)
     grid = uptime_history(as_of, j.cfg)
-    path = ledger_path or ledger_location(spark)
+    path = ledger_path or ledger_location(spark, location)
     rows = outages.uptime_ledger(_signals(j), j.src.owners, grid, j.cfg)
     return _written(spark, rows, path, "uptime", grid).select(*ledgers.LEDGER_COLUMNS, "downtime_minutes")
 
@@ -236,11 +236,11 @@ def all_ledgers(j: SlaJobs, as_of: date = AS_OF) -> DataFrame:
         ledgers.penalty_ledger(j, grid).withColumn("scheme", F.lit("penalty")),
         ledgers.reward_ledger(j, grid).withColumn("scheme", F.lit("reward")),
         ledgers.fixed_ledger(j, grid).withColumn("scheme", F.lit("fixed")),
-        outages.uptime_ledger(_signals(j), j.src.owners, up, j.cfg).drop("downtime_minutes").withColumn("scheme", F.lit("uptime")),
+        outages.uptime_ledger(_signals(j), j.src.owners, up, j.cfg).withColumn("scheme", F.lit("uptime")),
     ]
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
@@ -250,7 +250,7 @@ def ledger_refresh(spark: SparkSession, location: str, ledger_path: str | None =
     One write job: partitions it recomputes are replaced, others are left.  The
     returned rows are the table's content after the run.
     """
-    path = ledger_path or ledger_location(spark)
+    path = ledger_path or ledger_location(spark, location)
     write_ledger(all_ledgers(_jobs(spark, location), as_of), path)
     return read_ledger(spark, path).select("scheme", *ledgers.LEDGER_COLUMNS)
 

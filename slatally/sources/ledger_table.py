@@ -5,12 +5,15 @@ Writes use dynamic partition overwrite, so a run replaces exactly the
 one Spark job whose output is committed at the end, so a run stopped part-way
 leaves the previous content and a rerun produces the same table as one
 uninterrupted run.  Rows are rebalanced by partition key before the write, so
-each month gets few files while adaptive execution still splits a large month.  Readers get the declared schema back (``period_start``
-stays ``timestamp_ntz``) and prune partitions by scheme and month.
+each month gets few files while adaptive execution still splits a large month.
+Readers get the declared schema back (``period_start`` stays ``timestamp_ntz``)
+and prune partitions by scheme and month.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +50,14 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_DDL).parquet(path)
 
 
-def ledger_location(spark: SparkSession, name: str = "ledger") -> str:
-    """A table folder under the cluster's shared ``spark.checkpoint.dir``."""
+def ledger_location(spark: SparkSession, source: str, name: str = "ledger") -> str:
+    """The default ledger table of one source folder, under the cluster's shared ``spark.checkpoint.dir``.
+
+    Keying the folder by the source keeps ledgers computed from different
+    source tables apart.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit ledger path")
-    return f"{base.rstrip('/')}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{name}/{digest}"
