@@ -427,7 +427,9 @@ kept_seq AS (
 ),
 ppairs AS (SELECT DISTINCT p.issue_id, p.component_id FROM pairs p JOIN penalty USING (issue_id))"""
 
-TIME_IN_STATE_INTERVAL = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + f"""
+def _interval_ctes(first: str, stop: str) -> str:
+    """CTEs ending in ``imins``: corrected minutes per in-scope incident and month."""
+    return _tis_ctes(first, stop) + _ORDERED + f"""
 , iv AS (
   SELECT issue_id, ts AS s, next_ts AS e FROM kept_seq WHERE state = 'open'
   UNION ALL
@@ -438,11 +440,70 @@ mins AS (
          sum(greatest({_m('least(coalesce(iv.e, m.e), m.e)')} - {_m('greatest(iv.s, m.b)')}, 0)) AS minutes
   FROM iv JOIN penalty USING (issue_id) CROSS JOIN months m
   GROUP BY iv.issue_id, m.b
+),
+imins AS (
+  SELECT coalesce(t.issue_id, n.issue_id) AS issue_id, coalesce(t.period_start, n.period_start) AS period_start,
+         CAST(coalesce(n.minutes, 0) AS BIGINT) AS minutes
+  FROM tis t FULL JOIN mins n ON n.issue_id = t.issue_id AND n.period_start = t.period_start
+  WHERE t.issue_id IS NOT NULL OR n.minutes > 0
+)"""
+
+
+TIME_IN_STATE_INTERVAL = _interval_ctes("2013-01-01", "2015-07-01") + "\nSELECT * FROM imins"
+
+AVAILABILITY_REPORT_INTERVAL = _interval_ctes("2014-03-01", "2014-04-01") + """
+, rows AS (
+  SELECT pp.component_id, i.id AS issue_id, i.pkey, n.minutes, n.period_start,
+    (SELECT max(factor) FROM factors f WHERE f.component_id = pp.component_id AND f.priority_id = i.priority) AS factor,
+    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
+  FROM ppairs pp JOIN issues i ON i.id = pp.issue_id JOIN imins n ON n.issue_id = i.id
+),
+k AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM rows),
+comp AS (
+  SELECT component_id, period_start, 1 - sum(ti) / 43200 AS q FROM k GROUP BY component_id, period_start
+)
+SELECT k.component_id, k.issue_id, k.pkey, k.minutes, k.factor, k.k, k.ti, c.q,
+  coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = k.component_id AND f.priority_id = 996), 0) * c.q
+  + coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = k.component_id AND f.priority_id = 995), 0) AS money
+FROM k JOIN comp c USING (component_id, period_start)"""
+
+UPTIME_BACKFILL = "WITH " + _SIGNALS + "," + _OUTAGES + """
+, grid AS (SELECT s.service, m.b FROM svc s CROSS JOIN months m),
+dm AS (
+  SELECT g.service, g.b, (SELECT sum(epoch(end_time) - epoch(start_time)) / 60.0 FROM outages o
+                          WHERE o.service = g.service AND o.period_start = g.b AND end_time IS NOT NULL) AS d
+  FROM grid g
+)
+SELECT b AS period_start, service AS component, b AS date_uid,
+       (SELECT min(owner) FROM owners o WHERE o.sla_type = 2 AND o.component_info = dm.service) AS person_uid,
+       'type of: month bonus' AS issuetype_uid, 21 AS bonustype_uid,
+       CASE WHEN 7000 * ((1 - d / 43200) - 0.996::DOUBLE) / (1 - 0.996::DOUBLE) < 0 THEN 0
+            ELSE 7000 * ((1 - d / 43200) - 0.996::DOUBLE) / (1 - 0.996::DOUBLE) END AS bonus,
+       CAST(-1 AS BIGINT) AS issueid, d AS downtime_minutes
+FROM dm"""
+
+UPTIME_INTERVAL = "WITH " + _SIGNALS + """
+, one AS (
+  SELECT DISTINCT service, ts, is_ok FROM sig
+  WHERE (format = 'old' AND ts < TIMESTAMP '2014-02-01') OR (format = 'new' AND ts >= TIMESTAMP '2014-02-01')
+),
+paired AS (
+  SELECT p.service, p.ts AS s,
+         (SELECT min(o.ts) FROM one o WHERE o.service = p.service AND o.is_ok AND o.ts >= p.ts) AS e
+  FROM one p WHERE NOT p.is_ok
+),
+merged AS (SELECT service, min(s) AS s, e FROM paired WHERE e IS NOT NULL GROUP BY service, e),
+months AS (SELECT range AS b, range + INTERVAL 1 MONTH AS e
+           FROM range(TIMESTAMP '2013-02-01', TIMESTAMP '2015-08-01', INTERVAL 1 MONTH)),
+secs AS (
+  SELECT v.service, m.b,
+         sum(CASE WHEN x.s IS NULL THEN 0 ELSE greatest(epoch(least(x.e, m.e)) - epoch(greatest(x.s, m.b)), 0) END) AS secs
+  FROM svc v CROSS JOIN months m LEFT JOIN merged x ON x.service = v.service AND x.s < m.e AND x.e > m.b
+  GROUP BY v.service, m.b
 )
-SELECT coalesce(t.issue_id, n.issue_id) AS issue_id, coalesce(t.period_start, n.period_start) AS period_start,
-       CAST(coalesce(n.minutes, 0) AS BIGINT) AS minutes
-FROM tis t FULL JOIN mins n ON n.issue_id = t.issue_id AND n.period_start = t.period_start
-WHERE t.issue_id IS NOT NULL OR n.minutes > 0"""
+SELECT service, b AS period_start, coalesce(secs, 0) / 60.0 AS downtime_minutes,
+       greatest(0, 7000 * ((1 - coalesce(secs, 0) / 60.0 / 43200) - 0.996::DOUBLE) / 0.004::DOUBLE) AS bonus
+FROM secs"""
 
 REOPEN_COUNTS = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + """
 SELECT pp.component_id, date_trunc('month', o.ts) AS period_start, count(*) AS reopens,
@@ -654,4 +715,7 @@ ALL: dict[str, str] = {
     "assignee_piecework_summary": ASSIGNEE_PIECEWORK_SUMMARY,
     "component_month_grid": COMPONENT_MONTH_GRID,
     "period_steps": PERIOD_STEPS,
+    "availability_report_interval": AVAILABILITY_REPORT_INTERVAL,
+    "uptime_backfill": UPTIME_BACKFILL,
+    "uptime_interval": UPTIME_INTERVAL,
 }

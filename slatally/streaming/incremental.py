@@ -45,12 +45,21 @@ def read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int |
     return reader.parquet(stream_path(path))
 
 
-def state_location(spark: SparkSession, job: str, source: str) -> str:
-    """Per-job, per-source state folder under the cluster's shared ``spark.checkpoint.dir``."""
+# Version of the state layout and of what the streaming jobs store; a change of
+# either starts new state instead of reading snapshots written by an older build.
+STATE_VERSION = "2"
+
+
+def state_location(spark: SparkSession, job: str, source: str, params: str = "") -> str:
+    """Per-job state folder under the cluster's shared ``spark.checkpoint.dir``.
+
+    The folder is keyed by the source, the job parameters and the state
+    version, so a rerun over the same input resumes its own state.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit state folder")
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{STATE_VERSION}|{source}|{params}".encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/streams/{job}/{digest}"
 
 

@@ -100,7 +100,7 @@ def outage_stream(
 ) -> DataFrame:
     """Keep the outage list current while alerts arrive; returns the sink's content, newest first."""
     source = source or table_path(location, "alerts")
-    state = state or state_location(spark, "outage_stream", source)
+    state = state or state_location(spark, "outage_stream", source, f"{as_of}|{cfg}")
     st = _AlertState(spark, location, state, as_of, cfg)
     sink = SnapshotLog(f"{state}/outages", ["service", "period_start"], OUTAGE_DDL)
 
@@ -119,7 +119,7 @@ def uptime_stream(
 ) -> DataFrame:
     """Month-to-date uptime bonus per service and month, upserted from the alert stream."""
     source = source or table_path(location, "alerts")
-    state = state or state_location(spark, "uptime_stream", source)
+    state = state or state_location(spark, "uptime_stream", source, f"{as_of}|{cfg}")
     st = _AlertState(spark, location, state, as_of, cfg)
     sink = SnapshotLog(f"{state}/uptime", ["component", "period_start"], UPTIME_DDL)
 
@@ -194,7 +194,7 @@ def time_in_state_stream(
 ) -> DataFrame:
     """Minutes in work per incident and month, maintained while change-log rows stream in."""
     groups, items = _sources(location, groups, items)
-    state = state or state_location(spark, "time_in_state_stream", groups + "|" + items)
+    state = state or state_location(spark, "time_in_state_stream", groups + "|" + items, f"{as_of}|{cfg}")
     st = _ChangeState(spark, location, state)
     grid = _history(as_of, cfg)
     sink = SnapshotLog(f"{state}/time_in_state", ["issue_id"], TIS_DDL)
@@ -220,7 +220,7 @@ def open_incident_stream(
 ) -> DataFrame:
     """Incidents currently in work per component, maintained from the change-log streams."""
     groups, items = _sources(location, groups, items)
-    state = state or state_location(spark, "open_incident_stream", groups + "|" + items)
+    state = state or state_location(spark, "open_incident_stream", groups + "|" + items, f"{cfg}")
     st = _ChangeState(spark, location, state)
     sink = SnapshotLog(f"{state}/latest", ["issue_id"], LATEST_DDL)
 

@@ -6,7 +6,6 @@ All tables here are made up for the tests.
 from datetime import date, datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from builder import ChangeLog, bundle
 from slatally.operators import outages
