@@ -176,23 +176,32 @@ FROM rows r JOIN comp c USING (component_id, period_start)"""
 COMPONENT_AVAILABILITY = _report_rows("2013-01-01", "2015-07-01", False) + """
 SELECT component_id, period_start, incidents, sum_ti, q, money FROM comp"""
 
-PENALTY_LEDGER = _report_rows("2014-03-01", "2014-04-01", False) + """
+def _penalty_ledger(first: str, stop: str) -> str:
+    """Penalty ledger rows for every month of ``[first, stop)``."""
+    return _report_rows(first, stop, False) + """
 , o0 AS (SELECT * FROM owners WHERE sla_type = 0),
 sel AS (
   SELECT c.id AS component_id, c.cname, count(*) AS n FROM components c
   JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname)) GROUP BY c.id, c.cname
-)
-SELECT TIMESTAMP '2014-03-01' AS period_start, s.cname AS component, TIMESTAMP '2014-03-01' AS date_uid,
+),
+ledger AS (
+SELECT m.b AS period_start, s.cname AS component, m.b AS date_uid,
        o.owner AS person_uid, 'type of: month bonus' AS issuetype_uid, 20 AS bonustype_uid,
        (ab.a + ab.b) / s.n AS bonus, CAST(-1 AS BIGINT) AS issueid
 FROM sel s JOIN ab USING (component_id)
 JOIN (SELECT DISTINCT c.id AS component_id, o0.owner FROM components c
       JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname))) o USING (component_id)
+CROSS JOIN months m
 UNION ALL
 SELECT r.period_start, s.cname, r.posted, o.owner, 'type of:' || r.pkey, 20,
        -ab.a * r.ti / 43200 / s.n, r.issue_id
 FROM rows r JOIN sel s USING (component_id) JOIN ab USING (component_id)
-JOIN o0 o ON o.component_id = r.component_id"""
+JOIN o0 o ON o.component_id = r.component_id
+)"""
+
+
+PENALTY_LEDGER = _penalty_ledger("2014-03-01", "2014-04-01") + "\nSELECT * FROM ledger"
+PENALTY_BACKFILL = _penalty_ledger("2013-01-01", "2015-07-01") + "\nSELECT * FROM ledger"
 
 
 SCOPED_ISSUES = "WITH " + _SCOPE + """
@@ -348,23 +357,29 @@ SELECT i.id AS issue_id, i.pkey, i.issuestatus, l.v AS last_status, l.ts AS last
 FROM issues i JOIN last l ON l.issueid = i.id
 WHERE CAST(i.issuestatus AS VARCHAR) IS DISTINCT FROM l.v"""
 
-FIXED_LEDGER = """
+def _fixed_ledger(first: str, stop: str) -> str:
+    return f"""
 WITH o AS (SELECT DISTINCT owner, component_id FROM owners WHERE sla_type = 3 AND component_id IS NOT NULL),
 n AS (SELECT component_id, count(*) AS n FROM o GROUP BY component_id)
-SELECT TIMESTAMP '2014-03-01' AS period_start,
+SELECT m.range AS period_start,
   coalesce((SELECT cname FROM components c WHERE c.id = o.component_id),
            (SELECT min(component_info) FROM owners w WHERE w.sla_type = 3 AND w.component_id = o.component_id)) AS component,
-  TIMESTAMP '2014-03-01' AS date_uid, o.owner AS person_uid, 'type of: month bonus' AS issuetype_uid,
+  m.range AS date_uid, o.owner AS person_uid, 'type of: month bonus' AS issuetype_uid,
   22 AS bonustype_uid,
   (SELECT max(factor) FROM factors f WHERE f.component_id = o.component_id AND f.priority_id = 1000) / n.n AS bonus,
   CAST(-1 AS BIGINT) AS issueid
-FROM o JOIN n USING (component_id)"""
+FROM o JOIN n USING (component_id) CROSS JOIN range(TIMESTAMP '{first}', TIMESTAMP '{stop}', INTERVAL 1 MONTH) m"""
+
+
+FIXED_LEDGER = _fixed_ledger("2014-03-01", "2014-04-01")
+FIXED_BACKFILL = _fixed_ledger("2013-01-01", "2015-07-01")
 
 
 ACTIVE_ISSUE_MONTHS = _tis_ctes("2013-01-01", "2015-07-01", "reward") + """
 SELECT a.issue_id, a.b AS period_start, r.type_name FROM active a JOIN reward r USING (issue_id)"""
 
-_REWARD_ROWS = _tis_ctes("2014-03-01", "2014-04-01", "reward") + """
+def _reward_rows(first: str, stop: str) -> str:
+    return _tis_ctes(first, stop, "reward") + """
 , base AS (
   SELECT t.period_start, p.component_id, i.id AS issue_id, i.pkey, i.summary, ty.pname AS issue_type,
     (SELECT min(pname) FROM issue_constants c WHERE c.kind = 'Priority' AND c.id = i.priority) AS priority_name,
@@ -399,19 +414,24 @@ final AS (
   FROM priced WHERE issue_max_price <> 0
 )"""
 
-REWARD_REPORT = _REWARD_ROWS + """
+REWARD_REPORT = _reward_rows("2014-03-01", "2014-04-01") + """
 SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes, responsible, created, factor,
        issue_max_price, k, ti, qn, price FROM final"""
 
-REWARD_LEDGER = _REWARD_ROWS + """
+_REWARD_LEDGER = """
 , sel AS (
   SELECT c.id AS component_id, c.cname FROM components c
   WHERE EXISTS (SELECT 1 FROM owners o WHERE o.sla_type = 1 AND lower(rtrim(o.component_info)) = lower(rtrim(c.cname)))
-)
+),
+rledger AS (
 SELECT f.period_start, s.cname AS component, f.posted AS date_uid,
   (SELECT min(u.id) FROM users u WHERE lower(rtrim(u.username)) = lower(rtrim(f.responsible))) AS person_uid,
   'type of: ' || f.pkey AS issuetype_uid, 20 AS bonustype_uid, f.price AS bonus, f.issue_id AS issueid
-FROM final f JOIN sel s USING (component_id)"""
+FROM final f JOIN sel s USING (component_id)
+)"""
+
+REWARD_LEDGER = _reward_rows("2014-03-01", "2014-04-01") + _REWARD_LEDGER + "\nSELECT * FROM rledger"
+REWARD_BACKFILL = _reward_rows("2013-01-01", "2015-07-01") + _REWARD_LEDGER + "\nSELECT * FROM rledger"
 
 
 _ORDERED = """
@@ -715,6 +735,9 @@ ALL: dict[str, str] = {
     "assignee_piecework_summary": ASSIGNEE_PIECEWORK_SUMMARY,
     "component_month_grid": COMPONENT_MONTH_GRID,
     "period_steps": PERIOD_STEPS,
+    "penalty_backfill": PENALTY_BACKFILL,
+    "reward_backfill": REWARD_BACKFILL,
+    "fixed_backfill": FIXED_BACKFILL,
     "availability_report_interval": AVAILABILITY_REPORT_INTERVAL,
     "uptime_backfill": UPTIME_BACKFILL,
     "uptime_interval": UPTIME_INTERVAL,
