@@ -352,7 +352,11 @@ WITH g AS (SELECT DISTINCT id, issueid, created FROM change_groups),
 it AS (SELECT DISTINCT id, groupid, field, newvalue FROM change_items),
 ch AS (SELECT it.id, g.issueid, g.created AS ts, it.newvalue FROM it JOIN g ON it.groupid = g.id
        WHERE lower(rtrim(it.field)) = 'status'),
-last AS (SELECT issueid, arg_max(newvalue, (ts, id)) AS v, max(ts) AS ts FROM ch GROUP BY issueid)
+last AS (
+  SELECT issueid, newvalue AS v, ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY issueid ORDER BY ts DESC, id DESC) AS rn FROM ch
+  ) WHERE rn = 1
+)
 SELECT i.id AS issue_id, i.pkey, i.issuestatus, l.v AS last_status, l.ts AS last_change
 FROM issues i JOIN last l ON l.issueid = i.id
 WHERE CAST(i.issuestatus AS VARCHAR) IS DISTINCT FROM l.v"""

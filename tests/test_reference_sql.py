@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as it on the sf0.01 tables."""
+"""Every job that has reference SQL returns the same rows as it, on sf0.01 and on the dirty odd tables."""
 
 import pytest
 
@@ -7,13 +7,16 @@ from conftest import data_dir
 from slatally import jobs
 from slatally.plans.reference_sql import ALL
 
+SCALES = ("sf0.01", "odd")
+
 
 @pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+def cons():
+    return {s: duck(data_dir(s)) for s in SCALES}
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ALL))
-def test_matches_reference_sql(spark, con, name):
-    df = getattr(jobs, name)(spark, data_dir("sf0.01"))
-    assert_same(df, con, ALL[name])
+def test_matches_reference_sql(spark, cons, name, scale):
+    df = getattr(jobs, name)(spark, data_dir(scale))
+    assert_same(df, cons[scale], ALL[name])
