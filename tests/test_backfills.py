@@ -61,3 +61,11 @@ def test_ledger_refresh_is_repeatable(spark):
     schemes = {r.scheme for r in first}
     assert schemes == {"penalty", "reward", "fixed", "uptime"}
     assert {r.period_start.date() for r in first if r.scheme == "uptime"} >= {date(2013, 2, 1), date(2015, 7, 1)}
+
+
+def test_single_owner_ledgers_balance_to_payout(spark):
+    rows = jobs.ledger_reconciliation(spark, data_dir("sf0.01"))
+    one = rows.filter((F.col("divisor") == 1) & (F.col("owners") == 1)).collect()
+    assert one
+    for r in one:
+        assert math.isclose(r.ledger_total, r.expected, rel_tol=1e-9, abs_tol=1e-6), r
