@@ -148,11 +148,32 @@ def _change_stream(spark: SparkSession, groups: str, items: str, files_per_batch
     return g.unionByName(i, allowMissingColumns=True)
 
 
+BUCKETS = 64
+
+
+def _bucket(c: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
+
+
+def _bucket_filter(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` in the hash buckets ``keys`` falls in (at most BUCKETS values, read to prune partitions)."""
+    wanted = sorted({r[0] for r in keys.select("b").distinct().collect()})
+    return df.filter(F.col(column).isin(*wanted) if wanted else F.lit(False))
+
+
 class _ChangeState:
+    """Input logs of the change-log streams, hash-bucketed so a batch reads only what it touches.
+
+    Groups are logged by issue bucket, items by group bucket, and a small
+    group-to-issue index by group bucket; a batch then reads the buckets of the
+    issues and groups it touches instead of the whole history.
+    """
+
     def __init__(self, spark: SparkSession, location: str, state: str):
         self.src = Sources(spark, location)
         self.groups_path = f"{state}/change_groups"
         self.items_path = f"{state}/change_items"
+        self.index_path = f"{state}/group_index"
 
     def ingest(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Log the batch's groups and status items; return (groups, items, touched issue ids)."""
@@ -165,15 +186,28 @@ class _ChangeState:
             .withColumnRenamed("id", "_gid").withColumnRenamed("item_id", "id")
             .select(*icols)
         )
-        append_log(groups_new, self.groups_path, batch_id)
-        append_log(items_new, self.items_path, batch_id)
-        groups = read_log(spark, self.groups_path, ddl("change_groups"))
-        items = read_log(spark, self.items_path, ddl("change_items"))
+        append_log(groups_new.withColumn("ibucket", _bucket("issueid")), self.groups_path, batch_id, ("ibucket",))
+        append_log(groups_new.select("id", "issueid").withColumn("gbucket", _bucket("id")),
+                   self.index_path, batch_id, ("gbucket",))
+        append_log(items_new.withColumn("gbucket", _bucket("groupid")), self.items_path, batch_id, ("gbucket",))
+
+        groups = read_log(spark, self.groups_path, ddl("change_groups") + ", ibucket int")
+        index = read_log(spark, self.index_path, "id bigint, issueid bigint, gbucket int")
+        items = read_log(spark, self.items_path, ddl("change_items") + ", gbucket int")
+
         g_new = groups.filter(F.col(BATCH) == batch_id).select(F.col("issueid").alias("issue_id"))
-        i_new = items.filter(F.col(BATCH) == batch_id).select(F.col("groupid").alias("id"))
-        via_items = groups.join(i_new, "id", "left_semi").select(F.col("issueid").alias("issue_id"))
+        i_new = items.filter(F.col(BATCH) == batch_id).select(F.col("groupid").alias("id"), F.col("gbucket").alias("b"))
+        via_items = (
+            _bucket_filter(index, "gbucket", i_new)
+            .join(i_new.select("id"), "id", "left_semi")
+            .select(F.col("issueid").alias("issue_id"))
+        )
         touched = g_new.unionByName(via_items).distinct()
-        return groups.drop(BATCH), items.drop(BATCH), touched
+
+        mine = _bucket_filter(groups, "ibucket", touched.select(_bucket("issue_id").alias("b")))
+        mine = mine.join(touched.select(F.col("issue_id").alias("issueid")), "issueid", "left_semi")
+        their_items = _bucket_filter(items, "gbucket", mine.select(_bucket("id").alias("b")))
+        return mine.drop(BATCH, "ibucket"), their_items.drop(BATCH, "gbucket"), touched
 
     def sources_for(self, groups: DataFrame, items: DataFrame, issues: DataFrame) -> Sources:
         """Sources restricted to some issues, with the logged change history."""
@@ -201,7 +235,7 @@ def time_in_state_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         g, i, touched = st.ingest(batch, batch_id)
-        jobs = SlaJobs(st.sources_for(g, i, touched), cfg, checkpoint_steps=False)
+        jobs = SlaJobs(st.sources_for(g, i, touched), cfg)
         sink.write(jobs.charged(grid, (PENALTY,)), touched, batch_id)
 
     run_available(_change_stream(spark, groups, items, files_per_batch), f"{state}/checkpoint", process)
