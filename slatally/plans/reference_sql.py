@@ -694,6 +694,18 @@ WHERE state = 'open' AND numb = (SELECT max(numb) FROM inper q WHERE q.issue_id
 UNION ALL
 SELECT b, issue_id, CAST(NULL AS BIGINT), b, 'open', 0, true FROM inper WHERE numb = 1 AND state = 'close'"""
 
+
+OPEN_INCIDENT_STREAM = "WITH " + ",".join([_STEPS, _SCOPE]) + """
+, ppairs AS (SELECT DISTINCT p.issue_id, p.component_id FROM pairs p JOIN penalty USING (issue_id)),
+latest AS (
+  SELECT issue_id, max(ts) FILTER (WHERE state = 'open') AS o, max(ts) FILTER (WHERE state = 'close') AS c
+  FROM steps GROUP BY issue_id
+)
+SELECT pp.component_id, count(*) AS open_incidents, min(l.o) AS oldest_open
+FROM ppairs pp JOIN latest l USING (issue_id)
+WHERE l.o IS NOT NULL AND (l.c IS NULL OR l.o > l.c)
+GROUP BY pp.component_id"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -745,4 +757,9 @@ ALL: dict[str, str] = {
     "availability_report_interval": AVAILABILITY_REPORT_INTERVAL,
     "uptime_backfill": UPTIME_BACKFILL,
     "uptime_interval": UPTIME_INTERVAL,
+    # A stream's content after the whole input has arrived equals the batch result.
+    "outage_stream": OUTAGE_LIST,
+    "uptime_stream": UPTIME_BACKFILL,
+    "time_in_state_stream": time_in_state(),
+    "open_incident_stream": OPEN_INCIDENT_STREAM,
 }

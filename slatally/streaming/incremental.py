@@ -107,7 +107,8 @@ class SnapshotLog:
     def current(self, spark: SparkSession) -> DataFrame:
         log = read_log(spark, self.path, f"{self.ddl}, _marker boolean")
         latest = log.groupBy(*self.entity).agg(F.max(BATCH).alias(BATCH))
-        return log.join(latest, [*self.entity, BATCH]).filter(~F.col("_marker")).drop(BATCH, "_marker")
+        cols = [c.split(" ")[0].strip("`") for c in self.ddl.split(", ")]
+        return log.join(latest, [*self.entity, BATCH]).filter(~F.col("_marker")).select(*cols)
 
 
 def run_available(stream: DataFrame, checkpoint: str, process) -> None:

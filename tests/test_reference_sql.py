@@ -6,6 +6,7 @@ from compare import assert_same, duck
 from conftest import data_dir
 from slatally import jobs
 from slatally.plans.reference_sql import ALL
+from slatally.streaming import jobs as streams
 
 SCALES = ("sf0.01", "odd")
 
@@ -18,5 +19,6 @@ def cons():
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ALL))
 def test_matches_reference_sql(spark, cons, name, scale):
-    df = getattr(jobs, name)(spark, data_dir(scale))
+    df = getattr(jobs, name, None) or getattr(streams, name)
+    df = df(spark, data_dir(scale))
     assert_same(df, cons[scale], ALL[name])
