@@ -203,7 +203,7 @@ def _zero(c: str) -> Column:
 
 
 def time_in_state(active: DataFrame, counts: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
-    """Minutes in work per active (issue, month), counted the reference way.
+    """Minutes in work per active (issue, month), counted the way the schemes count them.
 
     ``minutes = (ΣM(closes) or M(E)) − (ΣM(opens) or M(B))`` over the month's kept
     steps plus synthetic edge steps; ``posted`` is the latest close, or

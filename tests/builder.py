@@ -45,7 +45,7 @@ class ChangeLog:
     def add(self, issue: int, when: datetime, value: str, field: str = "status"):
         gid = len(self.groups) + 1
         self.groups.append({"id": gid, "issueid": issue, "created": when})
-        self.items.append({"id": gid, "groupid": gid, "fieldtype": "jira", "field": field, "newvalue": value})
+        self.items.append({"id": gid, "groupid": gid, "fieldtype": "system", "field": field, "newvalue": value})
 
     def steps(self, issue: int, *spec: tuple[str, datetime]):
         for state, when in spec:
