@@ -706,6 +706,64 @@ FROM ppairs pp JOIN latest l USING (issue_id)
 WHERE l.o IS NOT NULL AND (l.c IS NULL OR l.o > l.c)
 GROUP BY pp.component_id"""
 
+
+_ALL_MONTHS = ("2013-01-01", "2015-07-01")
+
+
+def _nested() -> str:
+    """Whole-history penalty and reward ledgers and component availability as nested CTEs."""
+    return f"""WITH
+pl AS ({_penalty_ledger(*_ALL_MONTHS)} SELECT * FROM ledger),
+rl AS ({_reward_rows(*_ALL_MONTHS)}{_REWARD_LEDGER} SELECT * FROM rledger),
+ca AS ({_report_rows(*_ALL_MONTHS, False)} SELECT component_id, period_start, incidents, sum_ti, q, money FROM comp),
+mp AS ({MAX_PAYOUT}),
+oc AS ({OWNER_COUNTS})"""
+
+
+COMPONENT_SCORECARD = _nested() + """
+SELECT c.id AS component_id, m.range AS period_start, coalesce(ca.incidents, 0) AS incidents, ca.sum_ti, ca.q,
+       ca.money, mp.max_payout,
+       (SELECT sum(bonus) FROM rl WHERE rl.component = c.cname AND rl.period_start = m.range) AS reward_total,
+       (SELECT sum(bonus) FROM pl WHERE pl.component = c.cname AND pl.period_start = m.range) AS ledger_total
+FROM components c CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m
+LEFT JOIN ca ON ca.component_id = c.id AND ca.period_start = m.range
+JOIN mp ON mp.component_id = c.id"""
+
+LEDGER_RECONCILIATION = _nested() + """
+, o0 AS (SELECT * FROM owners WHERE sla_type = 0),
+sel AS (
+  SELECT DISTINCT c.id AS component_id, c.cname FROM components c
+  JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname))
+),
+tot AS (SELECT component, period_start, sum(bonus) AS ledger_total FROM pl GROUP BY component, period_start),
+exp AS (
+  SELECT s.cname AS component, m.range AS period_start,
+         sum(coalesce(ca.money, mp.max_payout)) AS expected,
+         max(oc.penalty_divisor) AS divisor, max(oc.penalty_owners) AS owners
+  FROM sel s CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m
+  LEFT JOIN ca ON ca.component_id = s.component_id AND ca.period_start = m.range
+  JOIN mp ON mp.component_id = s.component_id
+  JOIN oc ON oc.component_id = s.component_id
+  GROUP BY s.cname, m.range
+)
+SELECT t.component, t.period_start, t.ledger_total, e.expected, e.divisor, e.owners, t.ledger_total - e.expected AS diff
+FROM tot t LEFT JOIN exp e USING (component, period_start)"""
+
+LEDGER_REFRESH = f"""WITH
+pl AS ({PENALTY_BACKFILL}),
+rl AS ({REWARD_BACKFILL}),
+fl AS ({FIXED_BACKFILL}),
+ul AS ({UPTIME_BACKFILL})
+SELECT 'penalty' AS scheme, * FROM pl
+UNION ALL SELECT 'reward', * FROM rl
+UNION ALL SELECT 'fixed', * FROM fl
+UNION ALL SELECT 'uptime', period_start, component, date_uid, person_uid, issuetype_uid, bonustype_uid, bonus, issueid FROM ul"""
+
+PERSON_MONTH_TOTALS = f"""WITH l AS ({LEDGER_REFRESH})
+SELECT person_uid, period_start, scheme, sum(bonus) AS total, count(*) AS rows,
+       count(*) FILTER (WHERE bonus > 0) AS credits, count(*) FILTER (WHERE bonus < 0) AS debits
+FROM l GROUP BY person_uid, period_start, scheme"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -757,6 +815,10 @@ ALL: dict[str, str] = {
     "availability_report_interval": AVAILABILITY_REPORT_INTERVAL,
     "uptime_backfill": UPTIME_BACKFILL,
     "uptime_interval": UPTIME_INTERVAL,
+    "component_scorecard": COMPONENT_SCORECARD,
+    "ledger_reconciliation": LEDGER_RECONCILIATION,
+    "ledger_refresh": LEDGER_REFRESH,
+    "person_month_totals": PERSON_MONTH_TOTALS,
     # A stream's content after the whole input has arrived equals the batch result.
     "outage_stream": OUTAGE_LIST,
     "uptime_stream": UPTIME_BACKFILL,
