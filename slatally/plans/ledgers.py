@@ -76,7 +76,7 @@ def penalty_ledger(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
     owners_by_id = jobs.src.owners.filter(F.col("sla_type") == cfg.penalty_type).select(
         "component_id", "owner"
     )
-    rows = reports.availability_rows(jobs, grid).select("period_start", "component_id", "issue_id", "pkey", "ti", "posted")
+    rows = reports.penalty_rows(jobs, grid).select("period_start", "component_id", "issue_id", "pkey", "ti", "posted")
     debits = rows.join(comps.select("component_id", "cname", "a", "n"), "component_id").join(
         owners_by_id, "component_id"
     ).select(

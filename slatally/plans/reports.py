@@ -39,15 +39,20 @@ def _override_or(k: F.Column) -> F.Column:
     return F.coalesce(F.col("override"), k)
 
 
-def availability_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
-    """Penalty-scheme rows: weighted downtime ``k``/``ti`` with the component's ``q`` and ``money``."""
+def penalty_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+    """Penalty-scheme incident rows with weighted downtime ``k`` and ``ti`` (no component totals)."""
     tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
-    rows = (
+    return (
         _pairs_with_minutes(jobs, grid, PENALTY, tis)
         .join(jobs.weights, ["component_id", "priority"], "left")
         .withColumn("k", F.col("factor") * F.col("minutes"))
         .withColumn("ti", _override_or(F.col("k")))
     )
+
+
+def availability_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+    """Penalty-scheme rows: weighted downtime ``k``/``ti`` with the component's ``q`` and ``money``."""
+    rows = penalty_rows(jobs, grid)
     totals = component_totals(rows, jobs)
     return rows.join(totals.select("component_id", "period_start", "q", "money"), ["component_id", "period_start"]).select(
         "period_start", "component_id", "issue_id", *DETAIL, "factor", "k", "ti", "q", "money",
@@ -72,13 +77,7 @@ def component_totals(rows: DataFrame, jobs: SlaJobs) -> DataFrame:
 
 
 def component_availability(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
-    tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
-    rows = (
-        _pairs_with_minutes(jobs, grid, PENALTY, tis)
-        .join(jobs.weights, ["component_id", "priority"], "left")
-        .withColumn("ti", _override_or(F.col("factor") * F.col("minutes")))
-    )
-    return component_totals(rows, jobs)
+    return component_totals(penalty_rows(jobs, grid), jobs)
 
 
 def max_payout(jobs: SlaJobs) -> DataFrame:
