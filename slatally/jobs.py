@@ -50,11 +50,11 @@ def uptime_history(as_of: date = AS_OF, cfg: SlaConfig = DEFAULT) -> MonthGrid:
 # change log --------------------------------------------------------------------
 
 def status_steps(spark: SparkSession, location: str) -> DataFrame:
-    return _jobs(spark, location).steps
+    return SlaJobs(Sources(spark, location), checkpoint_steps=False).steps
 
 
 def lifecycle_bounds(spark: SparkSession, location: str) -> DataFrame:
-    return _jobs(spark, location).bounds
+    return SlaJobs(Sources(spark, location), checkpoint_steps=False).bounds
 
 
 def numbered_steps(spark: SparkSession, location: str) -> DataFrame:
