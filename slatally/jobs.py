@@ -165,6 +165,20 @@ def reward_report(spark: SparkSession, location: str, month: tuple[int, int] | N
     return reports.reward_rows(_jobs(spark, location), _month(month)).drop("period_start", "posted")
 
 
+def reward_report_interval(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
+    """Reward report priced from corrected interval minutes instead of the counted ones.
+
+    Same rows and pricing as :func:`reward_report`; comparing the two shows what
+    unbalanced step counts cost or earn each responsible person.
+    """
+    j = _jobs(spark, location)
+    grid = _month(month)
+    scope = scope_ids(j.pairs, REWARD, cfg=j.cfg).select("issue_id")
+    ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
+    mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), grid)
+    return reports.reward_rows(j, grid, minutes=mins).drop("period_start", "posted")
+
+
 def component_availability(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     return reports.component_availability(_jobs(spark, location), history(as_of))
 

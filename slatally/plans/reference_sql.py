@@ -764,6 +764,40 @@ SELECT person_uid, period_start, scheme, sum(bonus) AS total, count(*) AS rows,
        count(*) FILTER (WHERE bonus > 0) AS credits, count(*) FILTER (WHERE bonus < 0) AS debits
 FROM l GROUP BY person_uid, period_start, scheme"""
 
+
+def _reward_report_interval() -> str:
+    """The reward report with each row's minutes replaced by corrected interval minutes."""
+    rr = _reward_rows("2014-03-01", "2014-04-01")
+    corrected = _ORDERED + f"""
+, iv AS (
+  SELECT issue_id, ts AS s, next_ts AS e FROM kept_seq WHERE state = 'open'
+  UNION ALL
+  SELECT k.issue_id, i.created, k.ts FROM kept_seq k JOIN issues i ON i.id = k.issue_id WHERE k.rn = 1 AND k.state = 'close'
+),
+rmins AS (
+  SELECT iv.issue_id, m.b AS period_start,
+         sum(greatest({_m('least(coalesce(iv.e, m.e), m.e)')} - {_m('greatest(iv.s, m.b)')}, 0)) AS minutes
+  FROM iv JOIN (SELECT DISTINCT issue_id FROM reward) r USING (issue_id) CROSS JOIN months m
+  GROUP BY iv.issue_id, m.b
+)"""
+    steps = [
+        ("\n, base AS (", corrected + "\n, base AS ("),
+        ("t.minutes, t.posted,", "CAST(coalesce(rm.minutes, 0) AS BIGINT) AS minutes, t.posted,"),
+        ("JOIN tis t ON t.issue_id = i.id\n  WHERE ty.pname IN",
+         "JOIN tis t ON t.issue_id = i.id\n  LEFT JOIN rmins rm ON rm.issue_id = i.id AND rm.period_start = t.period_start"
+         "\n  WHERE ty.pname IN"),
+    ]
+    for old, new in steps:
+        if old not in rr:
+            raise ValueError(f"reward statement changed: {old!r}")
+        rr = rr.replace(old, new, 1)
+    return rr + """
+SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes, responsible, created, factor,
+       issue_max_price, k, ti, qn, price FROM final"""
+
+
+REWARD_REPORT_INTERVAL = _reward_report_interval()
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -819,6 +853,7 @@ ALL: dict[str, str] = {
     "ledger_reconciliation": LEDGER_RECONCILIATION,
     "ledger_refresh": LEDGER_REFRESH,
     "person_month_totals": PERSON_MONTH_TOTALS,
+    "reward_report_interval": REWARD_REPORT_INTERVAL,
     # A stream's content after the whole input has arrived equals the batch result.
     "outage_stream": OUTAGE_LIST,
     "uptime_stream": UPTIME_BACKFILL,

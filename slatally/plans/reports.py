@@ -92,10 +92,19 @@ def max_payout(jobs: SlaJobs) -> DataFrame:
     )
 
 
-def reward_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
-    """Reward-scheme rows: incidents priced by normalised availability, changes at a flat price."""
+def reward_rows(jobs: SlaJobs, grid: MonthGrid, minutes: DataFrame | None = None) -> DataFrame:
+    """Reward-scheme rows: incidents priced by normalised availability, changes at a flat price.
+
+    ``minutes`` (``issue_id, period_start, minutes``) replaces the counted
+    minutes of the same rows, for example by corrected interval minutes
+    (0 where it has no row).
+    """
     cfg = jobs.cfg
     tis = jobs.charged(grid, (REWARD,), defer_changes=True).drop("is_change")
+    if minutes is not None:
+        tis = tis.drop("minutes").join(minutes, ["issue_id", "period_start"], "left").withColumn(
+            "minutes", F.coalesce(F.col("minutes"), F.lit(0).cast("long"))
+        )
     is_change = F.col("type_name") == cfg.change_type
     rows = (
         _pairs_with_minutes(jobs, grid, REWARD, tis)

@@ -8,9 +8,9 @@ from datetime import date, datetime as dt
 import pytest
 
 from builder import ChangeLog, bundle
-from slatally.operators import outages
+from slatally.operators import intervals, outages
 from slatally.operators.periods import MonthGrid, single_month
-from slatally.operators.scope import PENALTY
+from slatally.operators.scope import PENALTY, REWARD, scope_ids
 from slatally.plans import ledgers, piecework, reports
 from slatally.plans.context import SlaJobs
 from slatally import jobs as job_mod
@@ -161,6 +161,21 @@ def test_reward_report_and_ledger(spark):
     assert {(r.person_uid, r.issuetype_uid) for r in led} == {(21, "type of: T-1"), (21, "type of: T-2"), (21, "type of: T-4")}
 
 
+def test_reward_report_interval_equals_counted_when_steps_pair_up(spark):
+    j = SlaJobs(_ledger_bundle(spark))
+    counted = {r.issue_id: (r.minutes, r.price) for r in reports.reward_rows(j, single_month(2013, 10)).collect()}
+    j2 = SlaJobs(_ledger_bundle(spark))
+    scope = scope_ids(j2.pairs, REWARD).select("issue_id")
+    ivs = intervals.open_intervals(j2.steps).unionByName(intervals.leading_close_intervals(j2.bounds, j2.src.issues))
+    mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), single_month(2013, 10))
+    corrected = {r.issue_id: (r.minutes, r.price)
+                 for r in reports.reward_rows(j2, single_month(2013, 10), minutes=mins).collect()}
+    assert corrected.keys() == counted.keys()
+    for k in counted:
+        assert corrected[k][0] == counted[k][0]
+        assert corrected[k][1] == pytest.approx(counted[k][1])
+
+
 def test_fixed_ledger_splits_fee(spark):
     rows = ledgers.fixed_ledger(SlaJobs(_ledger_bundle(spark)), single_month(2013, 10)).collect()
     assert [(r.person_uid, r.bonus, r.bonustype_uid) for r in rows] == [(11, 3000.0, 22)]
