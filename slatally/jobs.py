@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import from_epoch, month_start
+from slatally.functions.timefn import epoch_of, from_epoch, month_start
 from slatally.operators import intervals, lookups, outages, timeline
 from slatally.operators.periods import MonthGrid, month_grid, single_month
 from slatally.operators.scope import PENALTY, REWARD, scope_ids
@@ -537,6 +537,25 @@ def open_backlog(spark: SparkSession, location: str, as_of: date = AS_OF) -> Dat
     )
 
 
+AGE_BUCKETS = ((1, "under 1 day"), (7, "1 to 7 days"), (30, "7 to 30 days"))
+
+
+def backlog_age_buckets(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Incidents in work at each month end per component, by age of their latest open step."""
+    j = _jobs(spark, location)
+    latest = intervals.latest_open_at_month_end(j.steps, history(as_of))
+    e = F.add_months(F.to_date("period_start"), 1).cast("timestamp_ntz")
+    age_days = (epoch_of(e) - epoch_of("latest_open")) / F.lit(86400.0)
+    bucket = F.lit("over 30 days")
+    for limit, label in reversed(AGE_BUCKETS):
+        bucket = F.when(age_days < limit, F.lit(label)).otherwise(bucket)
+    return (
+        _penalty_pairs(j).join(latest, "issue_id")
+        .groupBy("component_id", "period_start", bucket.alias("age_bucket"))
+        .agg(F.count(F.lit(1)).alias("incidents"))
+    )
+
+
 def reopen_counts(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     j = _jobs(spark, location)
     grid = history(as_of)

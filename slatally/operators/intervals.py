@@ -11,7 +11,7 @@ with plain aggregates, without ordering any issue's history in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatally.functions.timefn import add_months_ntz, minute_index, month_start
@@ -89,3 +89,35 @@ def open_at_month_end(steps: DataFrame, grid: MonthGrid) -> DataFrame:
     return at_end.join(flagged, ["issue_id", "grp", "period_start"], "left").select(
         "issue_id", "period_start", F.coalesce("opened_in_month", F.lit(False)).alias("opened_in_month")
     )
+
+
+def latest_open_at_month_end(steps: DataFrame, grid: MonthGrid) -> DataFrame:
+    """``(issue_id, period_start, latest_open)`` for issues in work at E: their latest open step before E.
+
+    Within one open interval the latest open before E is the largest of the
+    per-month latest opens up to E's month, a running maximum over at most the
+    grid's months per interval.
+    """
+    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    opens = opens_with_close(steps).withColumn("grp", F.coalesce("next_close", far))
+    per_month = opens.groupBy("issue_id", "grp", month_start("ts").alias("m")).agg(F.max("ts").alias("last"))
+    at_end = open_month_ends(opens)
+    w = Window.partitionBy("issue_id", "grp").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_month.select("issue_id", "grp", "m", F.max("last").over(w).alias("latest"))
+    months = at_end.select(
+        "issue_id", "grp", grid.explode_between(month_start("start"), F.col("hi")).alias("period_start")
+    )
+    # the latest open before E is the running maximum of the last month with opens at or before E's month
+    joined = months.join(running, ["issue_id", "grp"]).filter(F.col("m") <= F.col("period_start"))
+    return joined.groupBy("issue_id", "period_start").agg(F.max("latest").alias("latest_open"))
+
+
+def open_month_ends(opens: DataFrame) -> DataFrame:
+    """Per open interval: its start and the last month start whose end it covers (null: still open)."""
+    groups = opens.groupBy("issue_id", "grp").agg(F.min("ts").alias("start"), F.max("next_close").alias("end"))
+    return groups.withColumn(
+        "hi",
+        F.when(F.col("end").isNull(), F.lit(None).cast("timestamp_ntz")).otherwise(
+            add_months_ntz(month_start("end"), -1)
+        ),
+    )

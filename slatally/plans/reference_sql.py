@@ -798,6 +798,15 @@ SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes
 
 REWARD_REPORT_INTERVAL = _reward_report_interval()
 
+
+BACKLOG_AGE_BUCKETS = OPEN_BACKLOG.split("\nSELECT component_id, b AS period_start, count(*) AS open_at_end")[0] + """
+, aged AS (SELECT component_id, b, (epoch(e) - epoch(t)) / 86400.0 AS age FROM open_end)
+SELECT component_id, b AS period_start,
+       CASE WHEN age < 1 THEN 'under 1 day' WHEN age < 7 THEN '1 to 7 days' WHEN age < 30 THEN '7 to 30 days'
+            ELSE 'over 30 days' END AS age_bucket,
+       count(*) AS incidents
+FROM aged GROUP BY ALL"""
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -854,6 +863,7 @@ ALL: dict[str, str] = {
     "ledger_refresh": LEDGER_REFRESH,
     "person_month_totals": PERSON_MONTH_TOTALS,
     "reward_report_interval": REWARD_REPORT_INTERVAL,
+    "backlog_age_buckets": BACKLOG_AGE_BUCKETS,
     # A stream's content after the whole input has arrived equals the batch result.
     "outage_stream": OUTAGE_LIST,
     "uptime_stream": UPTIME_BACKFILL,
