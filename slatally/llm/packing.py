@@ -27,7 +27,7 @@ from slatally.llm.common import stored, table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_PACKER = 50_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 PUNCTUATION = ".,;:!?%&*$#"
 LAST_LATIN = "\u017f"
 PIECES = "piece int, start long, length long, ids_crc32 long"

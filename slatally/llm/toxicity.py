@@ -62,15 +62,15 @@ def _labelled(docs: DataFrame, labels: DataFrame, trains: Column, max_rows: int)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch: how many toxic and other texts have each slot."""
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many toxic and other texts of a partition have each slot."""
+    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
     for b in batches:
-        toxic = b["toxic"].to_numpy() > 0
-        found = [np.unique(ngram_slots(t)) for t in b["text"]]
-        slots, place = np.unique(np.concatenate(found), return_inverse=True)
-        of_toxic = np.repeat(toxic, [len(f) for f in found])
-        yield pd.DataFrame({"slot": slots, "toxic": np.bincount(place[of_toxic], minlength=len(slots)),
-                            "other": np.bincount(place[~of_toxic], minlength=len(slots))})
+        for toxic, text in zip(b["toxic"] > 0, b["text"]):
+            counts[int(toxic), np.unique(ngram_slots(text))] += 1
+    slots = np.nonzero(counts.any(axis=0))[0]
+    for part in np.array_split(slots, len(slots) // 100_000 + 1):
+        yield pd.DataFrame({"slot": part, "toxic": counts[1, part], "other": counts[0, part]})
 
 
 def train(docs: DataFrame, labels: DataFrame, trains: Column | None = None, max_rows: int = MAX_TRAINING_ROWS) -> Model:
@@ -84,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, trains: Column | None = None, max_
     toxic, other = n.get(True, 0), n.get(False, 0)
     if not toxic:
         return Model(np.zeros(0, np.int64), np.zeros(0), -30.0)
-    counts = texts.mapInPandas(_rows, "slot long, toxic long, other long").groupBy("slot").agg(
+    counts = texts.mapInPandas(_counts, "slot long, toxic long, other long").groupBy("slot").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     odds = F.log((F.col("toxic") + 1) / F.lit(toxic + 2)) - F.log((F.col("other") + 1) / F.lit(other + 2))
     error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
