@@ -129,10 +129,10 @@ def _log_kt(zeros: Column, ones: Column) -> Column:
 
 
 def weighted_contexts(counts: DataFrame) -> DataFrame:
-    """(depth, context, node, zeros, ones, own) from counts (key, n) of bytes in context.
+    """(depth, key, seen, estimate, own) from counts (key, n) of bytes in context.
 
-    ``node`` is the decision within the byte: a one followed by the bits already known.
-    ``own`` is the share that the context's own estimate keeps against longer contexts.
+    ``key`` is that of ``Model.key``, ``estimate`` the context's own probability of a one, and
+    ``own`` the share that this estimate keeps against longer contexts.
     """
     rows = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")).select(
         F.expr("shiftright(key, 8)").alias("context"), F.expr("cast(shiftright(key & 255 | 256, 8 - k) as int)").alias("node"),
@@ -149,7 +149,9 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
             mixed = F.greatest("kt", "below") + F.log1p(F.exp(-F.abs(F.col("kt") - F.col("below")))) - math.log(2)
         level = stored(level.withColumn("kt", kt).withColumn("mixed", mixed))
         own = F.lit(1.0) if depth == DEPTH else F.exp(F.col("kt") - math.log(2) - F.col("mixed"))
-        levels.append(level.select(F.lit(depth).alias("depth"), "context", "node", "zeros", "ones", own.alias("own")))
+        seen = F.col("zeros") + F.col("ones")
+        levels.append(level.select(F.lit(depth).alias("depth"), Model.key(depth, F.col("context"), F.col("node")).alias("key"), seen.alias("seen"),
+                                   ((F.col("ones") + 0.5) / (seen + 1)).cast("float").alias("estimate"), own.cast("float").alias("own")))
         level = level.select("context", "node", "zeros", "ones", F.col("mixed").alias("below"))
     out = levels[0]
     for other in levels[1:]:
@@ -161,25 +163,24 @@ class Model:
     """For every kept context and decision, the probability of a one if no longer context is known."""
 
     def __init__(self, contexts: pd.DataFrame):
-        self.keys, self.ones, self.slots, self.cached = np.zeros(0, np.int64), np.zeros(0), None, None
-        rest, acc = {}, {}
+        self.keys, self.ones, self.slots, self.cached = np.zeros(0, np.int64), np.zeros(0, np.float32), None, None
+        before = left = last = None
         for depth in range(DEPTH + 1):
-            level = contexts[contexts["depth"] == depth]
-            keys = self.key(depth, level["context"].to_numpy(np.int64), level["node"].to_numpy(np.int64))
-            order = np.argsort(keys)
-            level, keys = level.iloc[order], keys[order]
-            estimate = (level["ones"].to_numpy(float) + 0.5) / (level["zeros"].to_numpy(float) + level["ones"].to_numpy(float) + 1)
-            own, before, left = level["own"].to_numpy(float), np.zeros(len(keys)), np.ones(len(keys))
-            if depth:
-                parent = self.key(depth - 1, level["context"].to_numpy(np.int64) & (1 << 8 * (depth - 1)) - 1, level["node"].to_numpy(np.int64))
-                at = np.searchsorted(last, parent)
-                before, left = acc[depth - 1][at], rest[depth - 1][at]
-            acc[depth], rest[depth], last = before + left * own * estimate, left * (1 - own), keys
-            self.keys, self.ones = np.concatenate([self.keys, keys]), np.concatenate([self.ones, before + left * estimate])
+            level = contexts[contexts["depth"] == depth].sort_values("key")
+            keys, estimate, own = level["key"].to_numpy(np.int64), level["estimate"].to_numpy(float), level["own"].to_numpy(float)
+            if depth:  # what the shorter contexts have settled, and the share they leave
+                context, node = keys >> 8 & (1 << 8 * (depth - 1)) - 1, keys & 255
+                at = np.searchsorted(last, self.key(depth - 1, context, node))
+                before, left = before[at], left[at]
+            else:
+                before, left = np.zeros(len(keys)), np.ones(len(keys))
+            self.keys, self.ones = np.concatenate([self.keys, keys]), np.concatenate([self.ones, (before + left * estimate).astype(np.float32)])
+            before, left, last = before + left * own * estimate, left * (1 - own), keys
 
     @staticmethod
-    def key(depth: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return depth << 56 | context << 8 | node
+    def key(depth: int, context: np.ndarray | Column, node: np.ndarray | Column) -> np.ndarray | Column:
+        """One number for a context of ``depth`` bytes and a decision: a one followed by the bits known of the byte."""
+        return context * 256 + node + (depth << 56)
 
     def _compute(self, found: np.ndarray) -> np.ndarray:
         """log2 of the probability of each byte in its context, decision by decision from the longest known context."""
@@ -228,9 +229,9 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bytes_ = counts.where(F.col("kind") == GRAM)
     least = max(1.0, RARE * (bytes_.agg(F.sum("n")).first()[0] or 0))
-    model = Model(weighted_contexts(bytes_).where(F.col("zeros") + F.col("ones") >= least).toPandas())
+    model = Model(weighted_contexts(bytes_).where(F.col("seen") >= least).select("depth", "key", "estimate", "own").toArrow().to_pandas())
     frequent = F.col("n") >= max(1.0, FREQUENT_WORD * total)
-    often = words.where(frequent).toPandas().sort_values("key")
+    often = words.where(frequent).toArrow().to_pandas().sort_values("key")
     often_keys, often_logs = often["key"].to_numpy(np.int64), np.log10(often["n"].to_numpy(float) + 0.5)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -110,7 +110,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_i
     rows = rows.where(F.size("vector") == sizes["size"])
     first = F.row_number().over(Window.partitionBy("same", "vector").orderBy("id"))
     distinct = stored(rows.withColumn("nth", first).where(F.col("nth") <= k + 1).select("id", "vector", "same", "nth"))
-    sample = distinct.where("nth = 1").orderBy(F.xxhash64("same", F.lit(SEED)), "id").limit(SAMPLE_ROWS).select("vector").toPandas()
+    sample = distinct.where("nth = 1").orderBy(F.xxhash64("same", F.lit(SEED)), "id").limit(SAMPLE_ROWS).select("vector").toArrow().to_pandas()
     forest = Forest(_matrix(sample["vector"]).astype(np.float32), trees)
     opened = max(int(searched * forest.leaves), min(forest.leaves, 20 * trees))
     parts = max(1, round(distinct.count() / ROWS_PER_TASK * trees / max(1, forest.leaves)))  # of a leaf

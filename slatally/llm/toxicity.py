@@ -89,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, trains: Column | None = None, max_
     odds = F.log((F.col("toxic") + 1) / F.lit(toxic + 2)) - F.log((F.col("other") + 1) / F.lit(other + 2))
     error = F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("other") + 1))
     best = (counts.select("slot", odds.alias("ratio"), (F.abs(odds) / error).alias("evidence"))
-            .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).toPandas().sort_values("slot"))
+            .where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "slot").limit(MAX_FEATURES).toArrow().to_pandas().sort_values("slot"))
     slots, ratio = best["slot"].to_numpy(np.int64), best["ratio"].to_numpy(float)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, trains: Column | None = None, max_
             found = [np.nonzero(np.isin(slots, ngram_slots(t)))[0].astype("<i4").tobytes() for t in b["text"]]
             yield pd.DataFrame({"toxic": b["toxic"] > 0, "found": found})
 
-    rows = texts.mapInPandas(features, "toxic boolean, found binary").toPandas()
+    rows = texts.mapInPandas(features, "toxic boolean, found binary").toArrow().to_pandas()
     found = [np.frombuffer(f, "<i4") for f in rows["found"]]
     weights, intercept = fit(found, rows["toxic"].to_numpy(float), ratio)
     return Model(slots, weights * ratio, intercept)
