@@ -27,7 +27,7 @@ from slatally.llm.common import stored, table
 DEPTH = 5
 RARE = 2.0**-20
 FREQUENT_WORD = 2.0**-18
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 SLOT_BITS = 20
 END = b"\n"
 WORD, GRAM = 0, 1

@@ -341,5 +341,7 @@ def personal_data_query(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter(matched, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined(matched).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    def number(kind):
+        return F.size(F.filter(matched, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, KINDS), F.sha2(joined(matched).cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -140,16 +140,16 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 def _written(call_id: str, calls: int, results: int, name: str | None, arguments: str | None, content: str | None, place: int, early: bool,
              schemas: dict[str, dict]) -> tuple[str | None, str]:
     found, value = None, arguments
+    try:
+        value = parsed(arguments) if calls else None
+    except ValueError:
+        found = "arguments: not JSON"
     if not calls:
         found = "result without a call"
     elif name not in schemas:
         found = "unknown tool"
-    else:
-        try:
-            value = parsed(arguments)
-            found = problem(value, schemas[name])
-        except ValueError:
-            found = "arguments: not JSON"
+    elif not found:
+        found = problem(value, schemas[name])
     if not found:
         found = "in a cycle" if place < 0 else "no result" if not results else "result before its call" if early else None
     return found, canonical({"id": call_id, "name": name, "arguments": value, "result": content})
