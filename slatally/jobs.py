@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import epoch_of, from_epoch, month_start
-from slatally.operators import intervals, lookups, outages, timeline
+from slatally.operators import intervals, lookups, outages, periods, timeline
 from slatally.operators.periods import MonthGrid, month_grid, single_month
 from slatally.operators.scope import PENALTY, REWARD, scope_ids
 from slatally.plans import ledgers, piecework, quality, reports
@@ -29,8 +29,13 @@ REPORT_MONTH = (2014, 3)
 AS_OF = date(2015, 6, 30)
 
 
-def _jobs(spark: SparkSession, location: str, cfg: SlaConfig = DEFAULT) -> SlaJobs:
-    return SlaJobs(Sources(spark, location), cfg)
+def _sources(spark: SparkSession, location: str | Sources) -> Sources:
+    """The source tables of a folder, or a bundle of tables that the caller supplies."""
+    return location if isinstance(location, Sources) else Sources(spark, location)
+
+
+def _jobs(spark: SparkSession, location: str | Sources, cfg: SlaConfig = DEFAULT) -> SlaJobs:
+    return SlaJobs(_sources(spark, location), cfg)
 
 
 def _month(month: tuple[int, int] | None) -> MonthGrid:
@@ -50,11 +55,11 @@ def uptime_history(as_of: date = AS_OF, cfg: SlaConfig = DEFAULT) -> MonthGrid:
 # change log --------------------------------------------------------------------
 
 def status_steps(spark: SparkSession, location: str) -> DataFrame:
-    return SlaJobs(Sources(spark, location), checkpoint_steps=False).steps
+    return SlaJobs(_sources(spark, location), checkpoint_steps=False).steps
 
 
 def lifecycle_bounds(spark: SparkSession, location: str) -> DataFrame:
-    return SlaJobs(Sources(spark, location), checkpoint_steps=False).bounds
+    return SlaJobs(_sources(spark, location), checkpoint_steps=False).bounds
 
 
 def numbered_steps(spark: SparkSession, location: str) -> DataFrame:
@@ -168,7 +173,8 @@ def reward_report(spark: SparkSession, location: str, month: tuple[int, int] | N
 def reward_report_interval(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
     """Reward report priced from corrected interval minutes instead of the counted ones.
 
-    Same rows and pricing as :func:`reward_report`; comparing the two shows what
+    Same pricing as :func:`reward_report`, over its rows and the incidents that it leaves
+    out although they were in work, such as reopened ones; comparing the two shows what
     unbalanced step counts cost or earn each responsible person.
     """
     j = _jobs(spark, location)
@@ -207,7 +213,7 @@ def uptime_ledger(spark: SparkSession, location: str, month: tuple[int, int] | N
 
 
 def _written(spark: SparkSession, rows: DataFrame, path: str, scheme: str, grid: MonthGrid) -> DataFrame:
-    write_ledger(rows, path, scheme)
+    write_ledger(rows, path, {scheme: grid}, scheme)
     t = read_ledger(spark, path).filter((F.col("scheme") == scheme) & grid.contains("period_start"))
     return t
 
@@ -265,7 +271,9 @@ def ledger_refresh(spark: SparkSession, location: str, ledger_path: str | None =
     returned rows are the table's content after the run.
     """
     path = ledger_path or ledger_location(spark, location)
-    write_ledger(all_ledgers(_jobs(spark, location), as_of), path)
+    grid = history(as_of)
+    covered = {"penalty": grid, "reward": grid, "fixed": grid, "uptime": uptime_history(as_of)}
+    write_ledger(all_ledgers(_jobs(spark, location), as_of), path, covered)
     return read_ledger(spark, path).select("scheme", *ledgers.LEDGER_COLUMNS)
 
 
@@ -310,7 +318,7 @@ def alert_audit(
     """Distinct subjects and times of one check's alerts in a period (inclusive), newest first."""
     lo = int((start - datetime(1970, 1, 1)).total_seconds())
     hi = int((end - datetime(1970, 1, 1)).total_seconds())
-    a = Sources(spark, location).alerts
+    a = _sources(spark, location).alerts
     return (
         a.filter(F.col("clock").between(lo, hi) & F.col("subject").contains(pattern))
         .select("subject", from_epoch("clock").alias("ts"))
@@ -331,7 +339,7 @@ def outage_duration_quantiles(spark: SparkSession, location: str, as_of: date =
 def alerting_checks_approx(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Alerts per month with estimated distinct subjects and recipients (HyperLogLog++, 1% rsd)."""
     grid = history(as_of)
-    a = Sources(spark, location).alerts.select(month_start(from_epoch("clock")).alias("period_start"), "subject", "sendto")
+    a = _sources(spark, location).alerts.select(month_start(from_epoch("clock")).alias("period_start"), "subject", "sendto")
     return (
         a.filter(grid.contains("period_start"))
         .groupBy("period_start")
@@ -348,28 +356,45 @@ def alerting_checks_approx(spark: SparkSession, location: str, as_of: date = AS_
 PIECEWORK_PERIOD = (datetime(2014, 3, 1), datetime(2014, 4, 1))
 
 
-def due_date_piecework(spark: SparkSession, location: str, assignee: str | None = None) -> DataFrame:
-    return piecework.due_date_piecework(Sources(spark, location), *PIECEWORK_PERIOD, assignee=assignee)
+def due_date_piecework(
+    spark: SparkSession, location: str, assignee: str | None = None, status: int | None = None,
+    period: tuple[datetime, datetime] = PIECEWORK_PERIOD, business_days: bool = False,
+) -> DataFrame:
+    """Closings of a period (both ends included) priced against the due date, for all persons and statuses or one."""
+    return piecework.due_date_piecework(
+        _sources(spark, location), *period, assignee=assignee, status=status, business_days=business_days
+    )
 
 
-def piecework_business_days(spark: SparkSession, location: str) -> DataFrame:
-    return piecework.due_date_piecework(Sources(spark, location), *PIECEWORK_PERIOD, business_days=True)
+def piecework_business_days(
+    spark: SparkSession, location: str, assignee: str | None = None, status: int | None = None,
+    period: tuple[datetime, datetime] = PIECEWORK_PERIOD,
+) -> DataFrame:
+    return due_date_piecework(spark, location, assignee, status, period, business_days=True)
 
 
-def late_closings(spark: SparkSession, location: str) -> DataFrame:
-    return piecework.late_closings(Sources(spark, location), *PIECEWORK_PERIOD)
+def late_closings(
+    spark: SparkSession, location: str, period: tuple[datetime, datetime] = PIECEWORK_PERIOD
+) -> DataFrame:
+    return piecework.late_closings(_sources(spark, location), *period)
 
 
 def assignee_piecework_summary(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    return piecework.assignee_summary(Sources(spark, location), history(as_of))
+    return piecework.assignee_summary(_sources(spark, location), history(as_of))
+
+
+def default_period(spark: SparkSession, location: str) -> DataFrame:
+    """The report period proposed on each day a ticket was created: the full month before."""
+    days = _sources(spark, location).issues.select(F.to_date("created").alias("as_of")).filter("as_of IS NOT NULL").distinct()
+    return periods.default_period(days, "as_of")
 
 
 def project_components(spark: SparkSession, location: str) -> DataFrame:
-    return piecework.project_components(Sources(spark, location))
+    return piecework.project_components(_sources(spark, location))
 
 
 def group_members(spark: SparkSession, location: str) -> DataFrame:
-    return piecework.group_members(Sources(spark, location))
+    return piecework.group_members(_sources(spark, location))
 
 
 # lookups ---------------------------------------------------------------------------
@@ -383,12 +408,12 @@ def issue_custom_fields(spark: SparkSession, location: str) -> DataFrame:
 
 
 def user_lookup(spark: SparkSession, location: str) -> DataFrame:
-    s = Sources(spark, location)
+    s = _sources(spark, location)
     return lookups.user_lookup(s.custom_fields, s.users)
 
 
 def location_flag(spark: SparkSession, location: str) -> DataFrame:
-    return quality.location_flag(Sources(spark, location))
+    return quality.location_flag(_sources(spark, location))
 
 
 def owner_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -418,27 +443,27 @@ def component_month_grid(spark: SparkSession, location: str, as_of: date = AS_OF
 # data quality ------------------------------------------------------------------------
 
 def status_drift(spark: SparkSession, location: str) -> DataFrame:
-    return quality.status_drift(Sources(spark, location))
+    return quality.status_drift(_sources(spark, location))
 
 
 def component_name_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return quality.component_name_conflicts(Sources(spark, location))
+    return quality.component_name_conflicts(_sources(spark, location))
 
 
 def owner_name_mismatches(spark: SparkSession, location: str) -> DataFrame:
-    return quality.owner_name_mismatches(Sources(spark, location))
+    return quality.owner_name_mismatches(_sources(spark, location))
 
 
 def repeated_change_rows(spark: SparkSession, location: str) -> DataFrame:
-    return quality.repeated_change_rows(Sources(spark, location))
+    return quality.repeated_change_rows(_sources(spark, location))
 
 
 def lookup_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return quality.lookup_conflicts(Sources(spark, location))
+    return quality.lookup_conflicts(_sources(spark, location))
 
 
 def reference_integrity(spark: SparkSession, location: str) -> DataFrame:
-    return quality.reference_integrity(Sources(spark, location))
+    return quality.reference_integrity(_sources(spark, location))
 
 
 # analyses over the history ---------------------------------------------------------------

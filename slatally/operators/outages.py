@@ -20,6 +20,7 @@ from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, mont
 from slatally.operators.lookups import services
 from slatally.operators.periods import MonthGrid
 from slatally.operators.sequence import next_at_or_after
+from slatally.session import materialize
 
 OLD, NEW = "old", "new"
 
@@ -80,7 +81,8 @@ def month_format(period_start: Column, cfg: SlaConfig = DEFAULT) -> Column:
 
 def paired_problems(signals: DataFrame) -> DataFrame:
     """Distinct PROBLEM times per (service, format) with the first OK at or after each (``next_ok``)."""
-    distinct = signals.select("service", "format", "clock", "is_ok").distinct()
+    # Pairing reads the signals twice; stored once, they cost one scan of the alerts.
+    distinct = materialize(signals.select("service", "format", "clock", "is_ok").distinct())
     paired = next_at_or_after(
         distinct, ["service", "format"], "clock", F.floor(F.col("clock") / 86400), F.col("is_ok"), out="next_ok"
     )
@@ -93,7 +95,8 @@ def outage_list(signals: DataFrame, grid: MonthGrid, cfg: SlaConfig = DEFAULT) -
     Columns ``service, period_start, start_time, end_time, seconds``; the OK is
     null when it falls after E.  Not sorted (see :func:`newest_first`).
     """
-    p = paired_problems(signals).withColumn("start_time", from_epoch("clock"))
+    span = [int((datetime(d.year, d.month, 1) - datetime(1970, 1, 1)).total_seconds()) for d in (grid.first, grid.after)]
+    p = paired_problems(signals.filter(F.col("clock").between(*span))).withColumn("start_time", from_epoch("clock"))
     p = p.select("*", F.explode(periods_holding("start_time")).alias("period_start")).filter(
         grid.contains("period_start") & (month_format(F.col("period_start"), cfg) == F.col("format"))
     )

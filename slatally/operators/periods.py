@@ -46,6 +46,11 @@ class MonthGrid:
             m = _shift(m, 1)
         return out
 
+    @property
+    def after(self) -> date:
+        """First day of the month after the last one."""
+        return _shift(self.last, 1)
+
     @property
     def first_ts(self) -> Column:
         return ntz(self.first)

@@ -44,14 +44,15 @@ def _micros(ts: Column) -> Column:
     )
 
 
-def status_changes(change_groups: DataFrame, change_items: DataFrame) -> DataFrame:
-    """Every status item (any value) with its group's issue and time, repeats removed.
+def status_changes(change_groups: DataFrame, change_items: DataFrame, values: tuple[str, ...] = ()) -> DataFrame:
+    """Every status item (of any value, or one of ``values``) with its group's issue and time, repeats removed.
 
     ``field`` is compared ignoring case and trailing spaces.  Rows that share an
     id are copies, so de-duplicating by id removes exact repeats.
     """
+    wanted = F.col("newvalue").isin(*values) if values else F.lit(True)
     items = (
-        change_items.filter(F.lower(F.rtrim("field")) == "status")
+        change_items.filter((F.lower(F.rtrim("field")) == "status") & wanted)
         .select(F.col("id").alias("item_id"), F.col("groupid").alias("group_id"), "newvalue")
         .dropDuplicates(["item_id"])
     )
@@ -63,9 +64,7 @@ def status_changes(change_groups: DataFrame, change_items: DataFrame) -> DataFra
 
 def status_steps(change_groups: DataFrame, change_items: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
     """Status changes to open or close: ``item_id, group_id, issue_id, ts, state``."""
-    changes = status_changes(change_groups, change_items).filter(
-        F.col("newvalue").isin(cfg.open_code, cfg.close_code)
-    )
+    changes = status_changes(change_groups, change_items, (cfg.open_code, cfg.close_code))
     return changes.select(
         "item_id", "group_id", "issue_id", "ts",
         F.when(F.col("newvalue") == cfg.open_code, F.lit(OPEN)).otherwise(F.lit(CLOSE)).alias("state"),

@@ -47,10 +47,10 @@ def piecework_tickets(
     )
 
 
-def closings(src: Sources, cfg: SlaConfig = DEFAULT) -> DataFrame:
-    """``(issue_id, closed)`` for every change group holding an item set to the close code."""
+def closings(src: Sources, start: Column, end: Column, cfg: SlaConfig = DEFAULT) -> DataFrame:
+    """``(issue_id, closed)`` for every change group from ``start`` to ``end`` holding an item set to the close code."""
     items = src.change_items.filter(F.col("newvalue") == cfg.close_code).select(F.col("groupid").alias("group_id"))
-    groups = src.change_groups.select(
+    groups = src.change_groups.filter(F.col("created").between(start, end)).select(
         F.col("id").alias("group_id"), F.col("issueid").alias("issue_id"), F.col("created").alias("closed")
     ).dropDuplicates(["group_id"])
     return groups.join(items, "group_id", "left_semi").select("issue_id", "closed")
@@ -67,16 +67,18 @@ def _price(days_late: Column, cfg: SlaConfig) -> Column:
 def priced_closings(
     src: Sources,
     periods: Column,
+    start: Column,
+    end: Column,
     cfg: SlaConfig = DEFAULT,
     assignee: str | None = None,
     business_days: bool = False,
     status: int | None = None,
 ) -> DataFrame:
-    """Distinct (pkey, closed) closings per period with days late and price.
+    """Distinct (pkey, closed) closings from ``start`` to ``end`` per period, with days late and price.
 
     ``periods`` maps a ``closed`` column to the array of period starts holding it.
     """
-    c = closings(src, cfg).select("issue_id", "closed", F.explode(periods).alias("period_start"))
+    c = closings(src, start, end, cfg).select("issue_id", "closed", F.explode(periods).alias("period_start"))
     rows = c.join(piecework_tickets(src, cfg, assignee, status), "issue_id")
     d = days_between("duedate", "closed")
     if business_days:
@@ -104,19 +106,19 @@ def due_date_piecework(
     ``assignee`` restricts to one person, ``status`` to tickets in one stored
     status (for example closed), ``business_days`` counts lateness in working days.
     """
-    rows = priced_closings(src, _one_period(start, end), cfg, assignee, business_days, status)
+    rows = priced_closings(src, _one_period(start, end), ntz(start), ntz(end), cfg, assignee, business_days, status)
     return rows.select(*COLUMNS).orderBy("pkey", "closed")
 
 
 def late_closings(src: Sources, start: datetime, end: datetime, cfg: SlaConfig = DEFAULT) -> DataFrame:
-    rows = priced_closings(src, _one_period(start, end), cfg)
+    rows = priced_closings(src, _one_period(start, end), ntz(start), ntz(end), cfg)
     return rows.filter(F.col("days_late") > 0).select(*COLUMNS).orderBy("pkey", "closed")
 
 
 def assignee_summary(src: Sources, grid: MonthGrid, cfg: SlaConfig = DEFAULT) -> DataFrame:
     """Monthly piecework totals per assignee; a closing at midnight of the 1st counts in both months."""
     periods = F.filter(periods_holding("closed"), lambda p: p.between(grid.first_ts, grid.last_ts))
-    rows = priced_closings(src, periods, cfg)
+    rows = priced_closings(src, periods, grid.first_ts, ntz(grid.after), cfg)
     return rows.groupBy("assignee", "period_start").agg(
         F.count(F.lit(1)).alias("closings"),
         F.count(F.when(F.col("price") == cfg.on_time_price, F.lit(1))).alias("on_time"),

@@ -61,17 +61,22 @@ def owner_name_mismatches(src: Sources, cfg: SlaConfig = DEFAULT) -> DataFrame:
 
 
 def repeated_change_rows(src: Sources) -> DataFrame:
-    """Change-log ids delivered more than once, and whether the copies agree in every column."""
+    """Change-log ids delivered more than once, and whether the copies agree in every column.
+
+    Ids are counted first, so that only the rows of repeated ones move with their texts.
+    """
     out = []
     for name in ("change_groups", "change_items"):
         t = src.table(name)
         cols = [c for c, _ in SCHEMAS[name]]
-        g = t.groupBy("id").agg(
+        repeated = t.groupBy("id").count().filter("count > 1").select(F.col("id").alias("repeated_id"))
+        copies = t.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
+        g = copies.groupBy("id").agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("variants"),
         )
         out.append(
-            g.filter(F.col("copies") > 1).select(
+            g.select(
                 F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "copies",
                 (F.col("variants") == 1).alias("all_equal"),
             )

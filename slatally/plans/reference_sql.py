@@ -9,13 +9,6 @@ with them.
 
 from __future__ import annotations
 
-# Minute index of a timestamp: whole minutes since 1900-01-01 00:00.
-_M = "(date_diff('day', DATE '1900-01-01', CAST({t} AS DATE)) * 1440 + hour({t}) * 60 + minute({t}))"
-
-
-def _m(t: str) -> str:
-    return _M.format(t=t)
-
 
 _STEPS = """
 g AS (SELECT DISTINCT id, issueid, created FROM change_groups),
@@ -27,11 +20,6 @@ steps AS (
   WHERE lower(rtrim(it.field)) = 'status' AND it.newvalue IN ('1', '5')
 )"""
 
-_MONTHS = """
-months AS (
-  SELECT range AS b, range + INTERVAL 1 MONTH AS e
-  FROM range(TIMESTAMP '{first}', TIMESTAMP '{stop}', INTERVAL 1 MONTH)
-)"""
 
 _SCOPE = """
 types AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'IssueType'),
@@ -56,153 +44,6 @@ SELECT issue_id,
        max(ts) FILTER (WHERE state = 'close') AS last_close
 FROM steps GROUP BY issue_id"""
 
-_NUMBERED = """
-numbered AS (
-  SELECT s.*, (SELECT count(*) FROM steps t WHERE t.issue_id = s.issue_id AND t.ts <= s.ts) AS numb
-  FROM steps s
-),
-kept AS (
-  SELECT n.*, NOT EXISTS (
-    SELECT 1 FROM numbered x WHERE x.issue_id = n.issue_id AND x.numb = n.numb - 1 AND x.state = n.state
-  ) AS kept
-  FROM numbered n
-)"""
-
-NUMBERED_STEPS = "WITH " + _STEPS + "," + _NUMBERED + "\nSELECT item_id, issue_id, ts, state, numb, kept FROM kept"
-
-
-_REWARD_SCOPE = """
-reward AS (
-  SELECT DISTINCT i.id AS issue_id, t.pname AS type_name FROM issues i
-  JOIN types t ON t.id = i.issuetype
-  JOIN pairs p ON p.issue_id = i.id
-  WHERE t.pname IN ('Инцидент', 'Изменение') AND i.resolution <> 2
-)"""
-
-
-def _tis_ctes(first: str, stop: str, scope: str = "penalty") -> str:
-    """CTEs ending in ``tis``: minutes in work per in-scope issue and month, counted step by step.
-
-    ``scope`` is ``penalty`` (incidents) or ``reward`` (incidents and changes; a
-    change first closed at or after E is left out of that month).
-    """
-    months = _MONTHS.format(first=first, stop=stop)
-    defer = ""
-    if scope == "reward":
-        defer = """
-    AND NOT (p.type_name = 'Изменение' AND coalesce(
-      (SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') >= m.e, false))"""
-    return "WITH " + ",".join([_STEPS, _NUMBERED, months, _SCOPE, _REWARD_SCOPE]) + f"""
-, active AS (
-  SELECT p.issue_id, m.b, m.e FROM {scope} p CROSS JOIN months m
-  WHERE NOT coalesce((SELECT max(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') < m.b, false)
-    AND NOT coalesce((SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'open') >= m.e, false){defer}
-),
-inper AS (
-  SELECT a.issue_id, a.b, a.e, k.ts, k.state, k.numb
-  FROM active a JOIN kept k ON k.issue_id = a.issue_id AND k.kept AND k.ts BETWEEN a.b AND a.e
-),
-padded AS (
-  SELECT issue_id, b, e, ts, state FROM inper
-  UNION ALL
-  SELECT issue_id, b, e, e, 'close' FROM inper p
-  WHERE state = 'open' AND numb = (SELECT max(numb) FROM inper q WHERE q.issue_id = p.issue_id AND q.b = p.b)
-  UNION ALL
-  SELECT issue_id, b, e, b, 'open' FROM inper WHERE numb = 1 AND state = 'close'
-),
-agg AS (
-  SELECT issue_id, b,
-         sum({_m('ts')}) FILTER (WHERE state = 'close') AS sc,
-         sum({_m('ts')}) FILTER (WHERE state = 'open') AS so,
-         max(ts) FILTER (WHERE state = 'close') AS posted,
-         count(*) FILTER (WHERE state = 'open') AS opens,
-         count(*) FILTER (WHERE state = 'close') AS closes
-  FROM padded GROUP BY issue_id, b
-),
-tis AS (
-  SELECT a.issue_id, a.b AS period_start,
-         CAST(coalesce(g.sc, {_m('a.e')}) - coalesce(g.so, {_m('a.b')}) AS BIGINT) AS minutes,
-         coalesce(g.posted, TIMESTAMP '1899-12-31 00:00:00') AS posted,
-         CAST(coalesce(g.opens, 0) AS BIGINT) AS opens,
-         CAST(coalesce(g.closes, 0) AS BIGINT) AS closes,
-         coalesce(g.opens, 0) <> coalesce(g.closes, 0) AS unbalanced
-  FROM active a LEFT JOIN agg g ON g.issue_id = a.issue_id AND g.b = a.b
-)"""
-
-
-def time_in_state(first: str = "2013-01-01", stop: str = "2015-07-01") -> str:
-    """Minutes in work per in-scope incident and month."""
-    return _tis_ctes(first, stop) + "\nSELECT * FROM tis"
-
-
-def _report_rows(first: str, stop: str, resolved_only: bool) -> str:
-    """CTEs ending in ``rows``: penalty-scope incident rows with minutes, names, weight, ``k`` and ``ti``."""
-    resolution = "i.resolution <> 2" if resolved_only else "(i.resolution IS NULL OR i.resolution <> 2)"
-    return _tis_ctes(first, stop) + f"""
-, base AS (
-  SELECT t.period_start, p.component_id, i.id AS issue_id, i.pkey, i.summary,
-    (SELECT min(pname) FROM issue_constants c WHERE c.kind = 'Priority' AND c.id = i.priority) AS priority_name,
-    t.minutes, t.posted, t.unbalanced,
-    (SELECT min(stringvalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 10510) AS responsible,
-    i.created,
-    (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = i.priority) AS factor,
-    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
-  FROM pairs p JOIN issues i ON i.id = p.issue_id JOIN types ty ON ty.id = i.issuetype
-  JOIN tis t ON t.issue_id = i.id
-  WHERE ty.pname = 'Инцидент' AND {resolution}
-),
-rows AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM base),
-ab AS (
-  SELECT c.id AS component_id,
-    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 996), 0) AS a,
-    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 995), 0) AS b
-  FROM components c
-),
-comp AS (
-  SELECT r.component_id, r.period_start, count(*) AS incidents, sum(r.ti) AS sum_ti,
-         1 - sum(r.ti) / 43200 AS q, ab.a * (1 - sum(r.ti) / 43200) + ab.b AS money
-  FROM rows r JOIN ab USING (component_id) GROUP BY r.component_id, r.period_start, ab.a, ab.b
-)"""
-
-
-INCIDENT_TIME_REPORT = _report_rows("2014-03-01", "2014-04-01", True) + """
-SELECT component_id, issue_id, pkey, summary, priority_name, minutes, responsible, created, factor FROM rows"""
-
-AVAILABILITY_REPORT = _report_rows("2014-03-01", "2014-04-01", False) + """
-SELECT r.component_id, r.issue_id, r.pkey, r.summary, r.priority_name, r.minutes, r.responsible, r.created,
-       r.factor, r.k, r.ti, c.q, c.money
-FROM rows r JOIN comp c USING (component_id, period_start)"""
-
-COMPONENT_AVAILABILITY = _report_rows("2013-01-01", "2015-07-01", False) + """
-SELECT component_id, period_start, incidents, sum_ti, q, money FROM comp"""
-
-def _penalty_ledger(first: str, stop: str) -> str:
-    """Penalty ledger rows for every month of ``[first, stop)``."""
-    return _report_rows(first, stop, False) + """
-, o0 AS (SELECT * FROM owners WHERE sla_type = 0),
-sel AS (
-  SELECT c.id AS component_id, c.cname, count(*) AS n FROM components c
-  JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname)) GROUP BY c.id, c.cname
-),
-ledger AS (
-SELECT m.b AS period_start, s.cname AS component, m.b AS date_uid,
-       o.owner AS person_uid, 'type of: month bonus' AS issuetype_uid, 20 AS bonustype_uid,
-       (ab.a + ab.b) / s.n AS bonus, CAST(-1 AS BIGINT) AS issueid
-FROM sel s JOIN ab USING (component_id)
-JOIN (SELECT DISTINCT c.id AS component_id, o0.owner FROM components c
-      JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname))) o USING (component_id)
-CROSS JOIN months m
-UNION ALL
-SELECT r.period_start, s.cname, r.posted, o.owner, 'type of:' || r.pkey, 20,
-       -ab.a * r.ti / 43200 / s.n, r.issue_id
-FROM rows r JOIN sel s USING (component_id) JOIN ab USING (component_id)
-JOIN o0 o ON o.component_id = r.component_id
-)"""
-
-
-PENALTY_LEDGER = _penalty_ledger("2014-03-01", "2014-04-01") + "\nSELECT * FROM ledger"
-PENALTY_BACKFILL = _penalty_ledger("2013-01-01", "2015-07-01") + "\nSELECT * FROM ledger"
-
 
 SCOPED_ISSUES = "WITH " + _SCOPE + """
 SELECT s.scheme, i.id AS issue_id, p.component_id, i.pkey, i.issuetype
@@ -246,37 +87,6 @@ PROJECT_COMPONENTS = "SELECT id AS component_id, cname FROM components WHERE pro
 GROUP_MEMBERS = "SELECT id AS membership_id, user_name FROM memberships WHERE group_name = 'infra-duty'"
 
 
-def _piecework(days: str, extra: str = "") -> str:
-    return f"""
-WITH t AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'IssueType'),
-     s AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'Status'),
-     rows AS (
-  SELECT DISTINCT j.pkey, t.pname AS type, s.pname AS status, j.created, g.created AS closed, j.duedate,
-         j.reporter, j.assignee, j.summary
-  FROM issues j
-  JOIN change_groups g ON g.issueid = j.id
-  JOIN change_items i ON i.groupid = g.id
-  JOIN t ON t.id = j.issuetype JOIN s ON s.id = j.issuestatus
-  WHERE g.created BETWEEN TIMESTAMP '2014-03-01' AND TIMESTAMP '2014-04-01'
-    AND i.newvalue = '5' AND j.issuetype IN (32, 38) AND j.project = 10070 AND j.resolution = 1
-    AND j.pkey NOT IN ('OPS-17', 'OPS-23')
-    AND EXISTS (SELECT 1 FROM links n WHERE n.source_node_id = j.id)
-), priced AS (
-  SELECT *, CAST({days} AS INTEGER) AS days_late FROM rows
-)
-SELECT pkey, type, status, created, closed, duedate, reporter, days_late,
-  CAST(CASE WHEN days_late <= 0 THEN 50 WHEN days_late > 0 THEN -500 END AS INTEGER) AS price, assignee, summary
-FROM priced {extra} ORDER BY pkey"""
-
-
-_DAYS = "date_diff('day', CAST(duedate AS DATE), CAST(closed AS DATE))"
-_WEEK = "floor(date_diff('day', DATE '1899-12-31', CAST({x} AS DATE)) / 7)"
-DUE_DATE_PIECEWORK = _piecework(_DAYS)
-LATE_CLOSINGS = _piecework(_DAYS, "WHERE days_late > 0")
-PIECEWORK_BUSINESS_DAYS = _piecework(
-    f"{_DAYS} - 2 * ({_WEEK.format(x='closed')} - {_WEEK.format(x='duedate')})"
-)
-
 _SIGNALS = """
 svc AS (SELECT DISTINCT component_info AS service FROM owners WHERE sla_type = 2),
 a AS (SELECT DISTINCT alertid, server, clock, subject, status FROM alerts),
@@ -379,118 +189,6 @@ FIXED_LEDGER = _fixed_ledger("2014-03-01", "2014-04-01")
 FIXED_BACKFILL = _fixed_ledger("2013-01-01", "2015-07-01")
 
 
-ACTIVE_ISSUE_MONTHS = _tis_ctes("2013-01-01", "2015-07-01", "reward") + """
-SELECT a.issue_id, a.b AS period_start, r.type_name FROM active a JOIN reward r USING (issue_id)"""
-
-def _reward_rows(first: str, stop: str) -> str:
-    return _tis_ctes(first, stop, "reward") + """
-, base AS (
-  SELECT t.period_start, p.component_id, i.id AS issue_id, i.pkey, i.summary, ty.pname AS issue_type,
-    (SELECT min(pname) FROM issue_constants c WHERE c.kind = 'Priority' AND c.id = i.priority) AS priority_name,
-    t.minutes, t.posted,
-    (SELECT min(stringvalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 10510) AS responsible,
-    i.created,
-    CASE WHEN ty.pname = 'Изменение' THEN CAST(0 AS DOUBLE)
-         ELSE (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = i.priority)
-    END AS factor,
-    coalesce(CASE WHEN ty.pname = 'Изменение'
-      THEN (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = 998)
-      ELSE (SELECT max(factor) FROM factors f WHERE f.component_id = p.component_id AND f.priority_id = 999) END,
-      0) AS issue_max_price,
-    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
-  FROM pairs p JOIN issues i ON i.id = p.issue_id JOIN types ty ON ty.id = i.issuetype
-  JOIN tis t ON t.issue_id = i.id
-  WHERE ty.pname IN ('Инцидент', 'Изменение') AND i.resolution <> 2
-),
-rows AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM base),
-comp AS (SELECT component_id, period_start, 1 - sum(ti) / 43200 AS q FROM rows GROUP BY component_id, period_start),
-qpl AS (
-  SELECT c.id AS component_id,
-    coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = c.id AND f.priority_id = 997), 0) AS qpl
-  FROM components c
-),
-priced AS (
-  SELECT r.*, CASE WHEN q.qpl = 1 THEN NULL ELSE (c.q - q.qpl) / (1 - q.qpl) END AS qn
-  FROM rows r JOIN comp c USING (component_id, period_start) JOIN qpl q USING (component_id)
-),
-final AS (
-  SELECT *, CASE WHEN issue_type = 'Изменение' THEN issue_max_price ELSE qn * issue_max_price END AS price
-  FROM priced WHERE issue_max_price <> 0
-)"""
-
-REWARD_REPORT = _reward_rows("2014-03-01", "2014-04-01") + """
-SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes, responsible, created, factor,
-       issue_max_price, k, ti, qn, price FROM final"""
-
-_REWARD_LEDGER = """
-, sel AS (
-  SELECT c.id AS component_id, c.cname FROM components c
-  WHERE EXISTS (SELECT 1 FROM owners o WHERE o.sla_type = 1 AND lower(rtrim(o.component_info)) = lower(rtrim(c.cname)))
-),
-rledger AS (
-SELECT f.period_start, s.cname AS component, f.posted AS date_uid,
-  (SELECT min(u.id) FROM users u WHERE lower(rtrim(u.username)) = lower(rtrim(f.responsible))) AS person_uid,
-  'type of: ' || f.pkey AS issuetype_uid, 20 AS bonustype_uid, f.price AS bonus, f.issue_id AS issueid
-FROM final f JOIN sel s USING (component_id)
-)"""
-
-REWARD_LEDGER = _reward_rows("2014-03-01", "2014-04-01") + _REWARD_LEDGER + "\nSELECT * FROM rledger"
-REWARD_BACKFILL = _reward_rows("2013-01-01", "2015-07-01") + _REWARD_LEDGER + "\nSELECT * FROM rledger"
-
-
-_ORDERED = """
-, ord AS (
-  SELECT issue_id, item_id, ts, state,
-         lag(state) OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS prev
-  FROM steps
-),
-kept_seq AS (
-  SELECT *, lead(ts) OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS next_ts,
-         row_number() OVER (PARTITION BY issue_id ORDER BY ts, CASE state WHEN 'open' THEN 0 ELSE 1 END, item_id) AS rn
-  FROM ord WHERE prev IS NULL OR prev <> state
-),
-ppairs AS (SELECT DISTINCT p.issue_id, p.component_id FROM pairs p JOIN penalty USING (issue_id))"""
-
-def _interval_ctes(first: str, stop: str) -> str:
-    """CTEs ending in ``imins``: corrected minutes per in-scope incident and month."""
-    return _tis_ctes(first, stop) + _ORDERED + f"""
-, iv AS (
-  SELECT issue_id, ts AS s, next_ts AS e FROM kept_seq WHERE state = 'open'
-  UNION ALL
-  SELECT k.issue_id, i.created, k.ts FROM kept_seq k JOIN issues i ON i.id = k.issue_id WHERE k.rn = 1 AND k.state = 'close'
-),
-mins AS (
-  SELECT iv.issue_id, m.b AS period_start,
-         sum(greatest({_m('least(coalesce(iv.e, m.e), m.e)')} - {_m('greatest(iv.s, m.b)')}, 0)) AS minutes
-  FROM iv JOIN penalty USING (issue_id) CROSS JOIN months m
-  GROUP BY iv.issue_id, m.b
-),
-imins AS (
-  SELECT coalesce(t.issue_id, n.issue_id) AS issue_id, coalesce(t.period_start, n.period_start) AS period_start,
-         CAST(coalesce(n.minutes, 0) AS BIGINT) AS minutes
-  FROM tis t FULL JOIN mins n ON n.issue_id = t.issue_id AND n.period_start = t.period_start
-  WHERE t.issue_id IS NOT NULL OR n.minutes > 0
-)"""
-
-
-TIME_IN_STATE_INTERVAL = _interval_ctes("2013-01-01", "2015-07-01") + "\nSELECT * FROM imins"
-
-AVAILABILITY_REPORT_INTERVAL = _interval_ctes("2014-03-01", "2014-04-01") + """
-, rows AS (
-  SELECT pp.component_id, i.id AS issue_id, i.pkey, n.minutes, n.period_start,
-    (SELECT max(factor) FROM factors f WHERE f.component_id = pp.component_id AND f.priority_id = i.priority) AS factor,
-    (SELECT max(numbervalue) FROM custom_fields f WHERE f.issue = i.id AND f.customfield = 11020) AS override
-  FROM ppairs pp JOIN issues i ON i.id = pp.issue_id JOIN imins n ON n.issue_id = i.id
-),
-k AS (SELECT *, factor * minutes AS k, coalesce(override, factor * minutes) AS ti FROM rows),
-comp AS (
-  SELECT component_id, period_start, 1 - sum(ti) / 43200 AS q FROM k GROUP BY component_id, period_start
-)
-SELECT k.component_id, k.issue_id, k.pkey, k.minutes, k.factor, k.k, k.ti, c.q,
-  coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = k.component_id AND f.priority_id = 996), 0) * c.q
-  + coalesce((SELECT max(factor) FROM factors f WHERE f.component_id = k.component_id AND f.priority_id = 995), 0) AS money
-FROM k JOIN comp c USING (component_id, period_start)"""
-
 UPTIME_BACKFILL = "WITH " + _SIGNALS + "," + _OUTAGES + """
 , grid AS (SELECT s.service, m.b FROM svc s CROSS JOIN months m),
 dm AS (
@@ -529,46 +227,6 @@ SELECT service, b AS period_start, coalesce(secs, 0) / 60.0 AS downtime_minutes,
        greatest(0, 7000 * ((1 - coalesce(secs, 0) / 60.0 / 43200) - 0.996::DOUBLE) / 0.004::DOUBLE) AS bonus
 FROM secs"""
 
-REOPEN_COUNTS = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + """
-SELECT pp.component_id, date_trunc('month', o.ts) AS period_start, count(*) AS reopens,
-       count(DISTINCT o.issue_id) AS issues
-FROM ord o JOIN ppairs pp USING (issue_id)
-WHERE o.state = 'open' AND o.prev = 'close'
-  AND o.ts >= TIMESTAMP '2013-01-01' AND o.ts < TIMESTAMP '2015-07-01'
-GROUP BY pp.component_id, date_trunc('month', o.ts)"""
-
-OPEN_BACKLOG = _tis_ctes("2013-01-01", "2015-07-01") + _ORDERED + """
-, last_step AS (
-  SELECT pp.issue_id, pp.component_id, m.b, m.e,
-         (SELECT max(ts) FROM steps s WHERE s.issue_id = pp.issue_id AND s.ts < m.e) AS t
-  FROM ppairs pp CROSS JOIN months m
-),
-open_end AS (
-  SELECT * FROM last_step l WHERE t IS NOT NULL
-    AND EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = l.issue_id AND s.ts = l.t AND s.state = 'open')
-    AND NOT EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = l.issue_id AND s.ts = l.t AND s.state = 'close')
-)
-SELECT component_id, b AS period_start, count(*) AS open_at_end, count(*) FILTER (WHERE t >= b) AS opened_in_month
-FROM open_end GROUP BY component_id, b"""
-
-UNBALANCED_ISSUES = _tis_ctes("2013-01-01", "2015-07-01") + """
-SELECT t.issue_id, i.pkey, t.period_start, t.minutes, t.opens, t.closes
-FROM tis t JOIN issues i ON i.id = t.issue_id WHERE t.unbalanced"""
-
-FULL_MONTH_CHARGES = _tis_ctes("2013-01-01", "2015-07-01") + """
-SELECT t.issue_id, t.period_start, i.pkey, i.created, t.minutes,
-       EXISTS (SELECT 1 FROM steps s WHERE s.issue_id = t.issue_id) AS has_history
-FROM tis t JOIN issues i ON i.id = t.issue_id WHERE t.opens = 0 AND t.closes = 0"""
-
-SLA_BREACHES = _report_rows("2013-01-01", "2015-07-01", False) + """
-, qp AS (SELECT component_id, max(factor) AS qpl FROM factors WHERE priority_id = 997 GROUP BY component_id)
-SELECT c.component_id, c.period_start, c.q, qp.qpl, qp.qpl - c.q AS shortfall, (qp.qpl - c.q) * 43200 AS lost_minutes
-FROM comp c JOIN qp USING (component_id) WHERE c.q IS NOT NULL AND c.q < qp.qpl"""
-
-PRIORITY_VOLUME = _report_rows("2013-01-01", "2015-07-01", False) + """
-SELECT component_id, period_start, priority_name, count(*) AS incidents, CAST(sum(minutes) AS BIGINT) AS minutes_total,
-       sum(ti) AS ti_total, count(*) FILTER (WHERE unbalanced) AS unbalanced
-FROM rows GROUP BY component_id, period_start, priority_name"""
 
 OWNER_NAME_MISMATCHES = """
 WITH o AS (
@@ -641,28 +299,6 @@ UNION ALL
 SELECT 'service_owner', component_info, count(DISTINCT owner)
 FROM owners WHERE sla_type = 2 GROUP BY component_info HAVING count(DISTINCT owner) > 1"""
 
-ASSIGNEE_PIECEWORK_SUMMARY = """
-WITH t AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'IssueType'),
-     s AS (SELECT DISTINCT id, pname FROM issue_constants WHERE kind = 'Status'),
-     months AS (SELECT range AS b, range + INTERVAL 1 MONTH AS e
-                FROM range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH)),
-     rows AS (
-  SELECT DISTINCT m.b, j.pkey, g.created AS closed, j.assignee,
-         date_diff('day', CAST(j.duedate AS DATE), CAST(g.created AS DATE)) AS d
-  FROM issues j
-  JOIN change_groups g ON g.issueid = j.id
-  JOIN change_items i ON i.groupid = g.id
-  JOIN t ON t.id = j.issuetype JOIN s ON s.id = j.issuestatus
-  JOIN months m ON g.created BETWEEN m.b AND m.e
-  WHERE i.newvalue = '5' AND j.issuetype IN (32, 38) AND j.project = 10070 AND j.resolution = 1
-    AND j.pkey NOT IN ('OPS-17', 'OPS-23')
-    AND EXISTS (SELECT 1 FROM links n WHERE n.source_node_id = j.id)
-)
-SELECT assignee, b AS period_start, count(*) AS closings,
-       count(*) FILTER (WHERE d <= 0) AS on_time, count(*) FILTER (WHERE d > 0) AS late,
-       count(*) FILTER (WHERE d IS NULL) AS no_due,
-       CAST(coalesce(sum(CASE WHEN d <= 0 THEN 50 WHEN d > 0 THEN -500 END), 0) AS BIGINT) AS pay
-FROM rows GROUP BY assignee, b"""
 
 COMPONENT_MONTH_GRID = """
 WITH o0 AS (SELECT * FROM owners WHERE sla_type = 0),
@@ -677,24 +313,6 @@ SELECT s.component_id, s.cname, m.range AS period_start,
 FROM sel s CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m"""
 
 
-PERIOD_STEPS = "WITH " + ",".join([_STEPS, _NUMBERED, _MONTHS.format(first="2013-01-01", stop="2015-07-01")]) + """
-, active AS (
-  SELECT p.issue_id, m.b, m.e FROM (SELECT DISTINCT issue_id FROM steps) p CROSS JOIN months m
-  WHERE NOT coalesce((SELECT max(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'close') < m.b, false)
-    AND NOT coalesce((SELECT min(ts) FROM steps s WHERE s.issue_id = p.issue_id AND s.state = 'open') >= m.e, false)
-),
-inper AS (
-  SELECT a.b, a.e, k.issue_id, k.item_id, k.ts, k.state, k.numb
-  FROM active a JOIN kept k ON k.issue_id = a.issue_id AND k.kept AND k.ts BETWEEN a.b AND a.e
-)
-SELECT b AS period_start, issue_id, item_id, ts, state, numb, false AS synthetic FROM inper
-UNION ALL
-SELECT b, issue_id, CAST(NULL AS BIGINT), e, 'close', 999, true FROM inper p
-WHERE state = 'open' AND numb = (SELECT max(numb) FROM inper q WHERE q.issue_id = p.issue_id AND q.b = p.b)
-UNION ALL
-SELECT b, issue_id, CAST(NULL AS BIGINT), b, 'open', 0, true FROM inper WHERE numb = 1 AND state = 'close'"""
-
-
 OPEN_INCIDENT_STREAM = "WITH " + ",".join([_STEPS, _SCOPE]) + """
 , ppairs AS (SELECT DISTINCT p.issue_id, p.component_id FROM pairs p JOIN penalty USING (issue_id)),
 latest AS (
@@ -707,111 +325,9 @@ WHERE l.o IS NOT NULL AND (l.c IS NULL OR l.o > l.c)
 GROUP BY pp.component_id"""
 
 
-_ALL_MONTHS = ("2013-01-01", "2015-07-01")
-
-
-def _nested() -> str:
-    """Whole-history penalty and reward ledgers and component availability as nested CTEs."""
-    return f"""WITH
-pl AS ({_penalty_ledger(*_ALL_MONTHS)} SELECT * FROM ledger),
-rl AS ({_reward_rows(*_ALL_MONTHS)}{_REWARD_LEDGER} SELECT * FROM rledger),
-ca AS ({_report_rows(*_ALL_MONTHS, False)} SELECT component_id, period_start, incidents, sum_ti, q, money FROM comp),
-mp AS ({MAX_PAYOUT}),
-oc AS ({OWNER_COUNTS})"""
-
-
-COMPONENT_SCORECARD = _nested() + """
-SELECT c.id AS component_id, m.range AS period_start, coalesce(ca.incidents, 0) AS incidents, ca.sum_ti, ca.q,
-       ca.money, mp.max_payout,
-       (SELECT sum(bonus) FROM rl WHERE rl.component = c.cname AND rl.period_start = m.range) AS reward_total,
-       (SELECT sum(bonus) FROM pl WHERE pl.component = c.cname AND pl.period_start = m.range) AS ledger_total
-FROM components c CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m
-LEFT JOIN ca ON ca.component_id = c.id AND ca.period_start = m.range
-JOIN mp ON mp.component_id = c.id"""
-
-LEDGER_RECONCILIATION = _nested() + """
-, o0 AS (SELECT * FROM owners WHERE sla_type = 0),
-sel AS (
-  SELECT DISTINCT c.id AS component_id, c.cname FROM components c
-  JOIN o0 ON lower(rtrim(o0.component_info)) = lower(rtrim(c.cname))
-),
-tot AS (SELECT component, period_start, sum(bonus) AS ledger_total FROM pl GROUP BY component, period_start),
-exp AS (
-  SELECT s.cname AS component, m.range AS period_start,
-         sum(coalesce(ca.money, mp.max_payout)) AS expected,
-         max(oc.penalty_divisor) AS divisor, max(oc.penalty_owners) AS owners
-  FROM sel s CROSS JOIN range(TIMESTAMP '2013-01-01', TIMESTAMP '2015-07-01', INTERVAL 1 MONTH) m
-  LEFT JOIN ca ON ca.component_id = s.component_id AND ca.period_start = m.range
-  JOIN mp ON mp.component_id = s.component_id
-  JOIN oc ON oc.component_id = s.component_id
-  GROUP BY s.cname, m.range
-)
-SELECT t.component, t.period_start, t.ledger_total, e.expected, e.divisor, e.owners, t.ledger_total - e.expected AS diff
-FROM tot t LEFT JOIN exp e USING (component, period_start)"""
-
-LEDGER_REFRESH = f"""WITH
-pl AS ({PENALTY_BACKFILL}),
-rl AS ({REWARD_BACKFILL}),
-fl AS ({FIXED_BACKFILL}),
-ul AS ({UPTIME_BACKFILL})
-SELECT 'penalty' AS scheme, * FROM pl
-UNION ALL SELECT 'reward', * FROM rl
-UNION ALL SELECT 'fixed', * FROM fl
-UNION ALL SELECT 'uptime', period_start, component, date_uid, person_uid, issuetype_uid, bonustype_uid, bonus, issueid FROM ul"""
-
-PERSON_MONTH_TOTALS = f"""WITH l AS ({LEDGER_REFRESH})
-SELECT person_uid, period_start, scheme, sum(bonus) AS total, count(*) AS rows,
-       count(*) FILTER (WHERE bonus > 0) AS credits, count(*) FILTER (WHERE bonus < 0) AS debits
-FROM l GROUP BY person_uid, period_start, scheme"""
-
-
-def _reward_report_interval() -> str:
-    """The reward report with each row's minutes replaced by corrected interval minutes."""
-    rr = _reward_rows("2014-03-01", "2014-04-01")
-    corrected = _ORDERED + f"""
-, iv AS (
-  SELECT issue_id, ts AS s, next_ts AS e FROM kept_seq WHERE state = 'open'
-  UNION ALL
-  SELECT k.issue_id, i.created, k.ts FROM kept_seq k JOIN issues i ON i.id = k.issue_id WHERE k.rn = 1 AND k.state = 'close'
-),
-rmins AS (
-  SELECT iv.issue_id, m.b AS period_start,
-         sum(greatest({_m('least(coalesce(iv.e, m.e), m.e)')} - {_m('greatest(iv.s, m.b)')}, 0)) AS minutes
-  FROM iv JOIN (SELECT DISTINCT issue_id FROM reward) r USING (issue_id) CROSS JOIN months m
-  GROUP BY iv.issue_id, m.b
-)"""
-    steps = [
-        ("\n, base AS (", corrected + "\n, base AS ("),
-        ("t.minutes, t.posted,", "CAST(coalesce(rm.minutes, 0) AS BIGINT) AS minutes, t.posted,"),
-        ("JOIN tis t ON t.issue_id = i.id\n  WHERE ty.pname IN",
-         "JOIN tis t ON t.issue_id = i.id\n  LEFT JOIN rmins rm ON rm.issue_id = i.id AND rm.period_start = t.period_start"
-         "\n  WHERE ty.pname IN"),
-    ]
-    for old, new in steps:
-        if old not in rr:
-            raise ValueError(f"reward statement changed: {old!r}")
-        rr = rr.replace(old, new, 1)
-    return rr + """
-SELECT component_id, issue_id, pkey, summary, issue_type, priority_name, minutes, responsible, created, factor,
-       issue_max_price, k, ti, qn, price FROM final"""
-
-
-REWARD_REPORT_INTERVAL = _reward_report_interval()
-
-
-BACKLOG_AGE_BUCKETS = OPEN_BACKLOG.split("\nSELECT component_id, b AS period_start, count(*) AS open_at_end")[0] + """
-, aged AS (SELECT component_id, b, (epoch(e) - epoch(t)) / 86400.0 AS age FROM open_end)
-SELECT component_id, b AS period_start,
-       CASE WHEN age < 1 THEN 'under 1 day' WHEN age < 7 THEN '1 to 7 days' WHEN age < 30 THEN '7 to 30 days'
-            ELSE 'over 30 days' END AS age_bucket,
-       count(*) AS incidents
-FROM aged GROUP BY ALL"""
-
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
-    "numbered_steps": NUMBERED_STEPS,
-    "time_in_state": time_in_state(),
     "scoped_issues": SCOPED_ISSUES,
     "component_params": COMPONENT_PARAMS,
     "max_payout": MAX_PAYOUT,
@@ -819,9 +335,6 @@ ALL: dict[str, str] = {
     "user_lookup": USER_LOOKUP,
     "project_components": PROJECT_COMPONENTS,
     "group_members": GROUP_MEMBERS,
-    "due_date_piecework": DUE_DATE_PIECEWORK,
-    "late_closings": LATE_CLOSINGS,
-    "piecework_business_days": PIECEWORK_BUSINESS_DAYS,
     "alert_signals": ALERT_SIGNALS,
     "outage_list": OUTAGE_LIST,
     "service_downtime": SERVICE_DOWNTIME,
@@ -831,42 +344,16 @@ ALL: dict[str, str] = {
     "component_name_conflicts": COMPONENT_NAME_CONFLICTS,
     "status_drift": STATUS_DRIFT,
     "fixed_ledger": FIXED_LEDGER,
-    "incident_time_report": INCIDENT_TIME_REPORT,
-    "availability_report": AVAILABILITY_REPORT,
-    "component_availability": COMPONENT_AVAILABILITY,
-    "penalty_ledger": PENALTY_LEDGER,
-    "active_issue_months": ACTIVE_ISSUE_MONTHS,
-    "reward_report": REWARD_REPORT,
-    "reward_ledger": REWARD_LEDGER,
-    "time_in_state_interval": TIME_IN_STATE_INTERVAL,
-    "reopen_counts": REOPEN_COUNTS,
-    "open_backlog": OPEN_BACKLOG,
-    "unbalanced_issues": UNBALANCED_ISSUES,
-    "full_month_charges": FULL_MONTH_CHARGES,
-    "sla_breaches": SLA_BREACHES,
-    "priority_volume": PRIORITY_VOLUME,
     "owner_name_mismatches": OWNER_NAME_MISMATCHES,
     "repeated_change_rows": REPEATED_CHANGE_ROWS,
     "reference_integrity": REFERENCE_INTEGRITY,
     "lookup_conflicts": LOOKUP_CONFLICTS,
-    "assignee_piecework_summary": ASSIGNEE_PIECEWORK_SUMMARY,
     "component_month_grid": COMPONENT_MONTH_GRID,
-    "period_steps": PERIOD_STEPS,
-    "penalty_backfill": PENALTY_BACKFILL,
-    "reward_backfill": REWARD_BACKFILL,
     "fixed_backfill": FIXED_BACKFILL,
-    "availability_report_interval": AVAILABILITY_REPORT_INTERVAL,
     "uptime_backfill": UPTIME_BACKFILL,
     "uptime_interval": UPTIME_INTERVAL,
-    "component_scorecard": COMPONENT_SCORECARD,
-    "ledger_reconciliation": LEDGER_RECONCILIATION,
-    "ledger_refresh": LEDGER_REFRESH,
-    "person_month_totals": PERSON_MONTH_TOTALS,
-    "reward_report_interval": REWARD_REPORT_INTERVAL,
-    "backlog_age_buckets": BACKLOG_AGE_BUCKETS,
     # A stream's content after the whole input has arrived equals the batch result.
     "outage_stream": OUTAGE_LIST,
     "uptime_stream": UPTIME_BACKFILL,
-    "time_in_state_stream": time_in_state(),
     "open_incident_stream": OPEN_INCIDENT_STREAM,
 }

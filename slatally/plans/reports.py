@@ -96,12 +96,19 @@ def reward_rows(jobs: SlaJobs, grid: MonthGrid, minutes: DataFrame | None = None
     """Reward-scheme rows: incidents priced by normalised availability, changes at a flat price.
 
     ``minutes`` (``issue_id, period_start, minutes``) replaces the counted
-    minutes of the same rows, for example by corrected interval minutes
-    (0 where it has no row).
+    minutes, for example by corrected interval minutes (0 where it has no
+    row), and adds incidents that it finds in work in months not counted.
     """
     cfg = jobs.cfg
     tis = jobs.charged(grid, (REWARD,), defer_changes=True).drop("is_change")
     if minutes is not None:
+        incidents = jobs.pairs.filter((F.col("scheme") == REWARD) & (F.col("type_name") != cfg.change_type))
+        added = (
+            minutes.filter(F.col("minutes") > 0)
+            .join(incidents, "issue_id", "left_semi")
+            .join(tis, ["issue_id", "period_start"], "left_anti")
+        )
+        tis = tis.unionByName(added, allowMissingColumns=True)
         tis = tis.drop("minutes").join(minutes, ["issue_id", "period_start"], "left").withColumn(
             "minutes", F.coalesce(F.col("minutes"), F.lit(0).cast("long"))
         )

@@ -1,7 +1,9 @@
 """The bonus ledger table: parquet partitioned by ``scheme`` and ``period_start``.
 
 Writes use dynamic partition overwrite, so a run replaces exactly the
-(scheme, month) partitions it recomputes and leaves the others.  A write is
+(scheme, month) partitions it recomputes and leaves the others.  Every month a run
+covers gets one marker row without an issue id, which readers leave out: a month
+recomputed to no rows is thereby replaced too.  A write is
 one Spark job whose output is committed at the end, so a run stopped part-way
 leaves the previous content and a rerun produces the same table as one
 uninterrupted run.  Rows are rebalanced by partition key before the write, so
@@ -17,6 +19,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatally.operators.periods import MonthGrid
+
 LEDGER_DDL = (
     "component string, date_uid timestamp_ntz, person_uid int, issuetype_uid string, bonustype_uid int, "
     "bonus double, issueid bigint, downtime_minutes double, scheme string, period_start timestamp_ntz"
@@ -26,8 +30,8 @@ LEDGER_COLUMNS = [
 ]
 
 
-def write_ledger(rows: DataFrame, path: str, scheme: str | None = None) -> None:
-    """Replace the (scheme, month) partitions present in ``rows``.
+def write_ledger(rows: DataFrame, path: str, covered: dict[str, MonthGrid], scheme: str | None = None) -> None:
+    """Replace the (scheme, month) partitions that ``covered`` names, with or without rows in ``rows``.
 
     ``rows`` holds the ledger columns and either a ``scheme`` column or the
     ``scheme`` argument; ``downtime_minutes`` is optional.
@@ -36,8 +40,12 @@ def write_ledger(rows: DataFrame, path: str, scheme: str | None = None) -> None:
     if "downtime_minutes" not in df.columns:
         df = df.withColumn("downtime_minutes", F.lit(None).cast("double"))
     cols = [c.split(" ")[0] for c in LEDGER_DDL.split(", ")]
+    df = df.select(*cols)
+    for name, grid in covered.items():
+        markers = grid.frame(rows.sparkSession).select("period_start", F.lit(name).alias("scheme"))
+        df = df.unionByName(markers, allowMissingColumns=True)
     (
-        df.select(*cols)
+        df
         .hint("rebalance", "scheme", "period_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -47,7 +55,7 @@ def write_ledger(rows: DataFrame, path: str, scheme: str | None = None) -> None:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LEDGER_DDL).parquet(path)
+    return spark.read.schema(LEDGER_DDL).parquet(path).filter(F.col("issueid").isNotNull())
 
 
 def ledger_location(spark: SparkSession, source: str, name: str = "ledger") -> str:

@@ -66,11 +66,6 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
-TRACKER_TABLES = (
-    "issues", "links", "components", "change_groups", "change_items", "custom_fields",
-    "issue_constants", "factors",
-)
-
 
 class MissingColumnError(ValueError):
     """A source table lacks a column its declared schema requires."""
@@ -133,6 +128,3 @@ class Sources:
         other._cache[name] = conform(df, name)
         return other
 
-
-def load_sources(spark: SparkSession, location: str) -> Sources:
-    return Sources(spark, location)

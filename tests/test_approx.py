@@ -9,7 +9,10 @@ from compare import duck
 from conftest import data_dir
 from slatally import jobs
 from slatally.plans import quality
-from slatally.plans.reference_sql import OUTAGE_LIST, _report_rows
+from slatally.plans import reports
+from slatally.plans.context import SlaJobs
+from slatally.plans.reference_sql import OUTAGE_LIST
+from slatally.sources.tables import Sources
 
 
 @pytest.fixture(scope="module")
@@ -56,12 +59,12 @@ def test_outage_quantiles_rank_error(spark, con):
             assert _rank_ok(values, v, q), (svc, q, v)
 
 
-def test_time_in_work_quantiles_rank_error(spark, con):
+def test_time_in_work_quantiles_rank_error(spark):
     got = {(r.component_id, r.period_start): r for r in jobs.time_in_work_quantiles(spark, data_dir("sf0.01")).collect()}
-    sql = _report_rows("2013-01-01", "2015-07-01", False) + "\nSELECT component_id, period_start, minutes FROM rows"
+    j = SlaJobs(Sources(spark, data_dir("sf0.01")))
     per: dict[tuple, list] = {}
-    for comp, month, minutes in con.execute(sql).fetchall():
-        per.setdefault((comp, month), []).append(minutes)
+    for r in reports.penalty_rows(j, jobs.history()).select("component_id", "period_start", "minutes").collect():
+        per.setdefault((r.component_id, r.period_start), []).append(r.minutes)
     assert set(got) == set(per)
     for key, values in per.items():
         values.sort()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builder import frame
 from slatally.functions.timefn import from_epoch
-from slatally.operators.periods import month_grid
+from slatally.operators.periods import MonthGrid, month_grid, single_month
 from slatally.operators.sequence import next_at_or_after
 from slatally.operators.timeline import numbered_steps
 from slatally.sources.ledger_table import read_ledger, write_ledger
@@ -101,10 +101,11 @@ def test_ledger_rewrite_replaces_only_its_partitions(spark, tmp_path):
         t = datetime(2014, month, 1)
         return spark.createDataFrame([(t, "c", t, 1, "x", 20, bonus, -1)], cols)
 
-    write_ledger(rows(1, 1.0).unionByName(rows(2, 2.0)), path, "penalty")
-    write_ledger(rows(1, 5.0), path, "fixed")
-    write_ledger(rows(2, 7.0), path, "penalty")
-    write_ledger(rows(2, 7.0), path, "penalty")
+    one = lambda month: single_month(2014, month)
+    write_ledger(rows(1, 1.0).unionByName(rows(2, 2.0)), path, {"penalty": MonthGrid(one(1).first, one(2).first)}, "penalty")
+    write_ledger(rows(1, 5.0), path, {"fixed": one(1)}, "fixed")
+    write_ledger(rows(2, 7.0), path, {"penalty": one(2)}, "penalty")
+    write_ledger(rows(2, 7.0), path, {"penalty": one(2)}, "penalty")
     got = sorted((r.scheme, r.period_start.month, r.bonus) for r in read_ledger(spark, path).collect())
     assert got == [("fixed", 1, 5.0), ("penalty", 1, 1.0), ("penalty", 2, 7.0)]
     assert {f.name: f.dataType.simpleString() for f in read_ledger(spark, path).schema}["period_start"] == "timestamp_ntz"
