@@ -11,6 +11,8 @@ Shards hold disjoint blocks and shuffle their documents locally.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MAX_PASSES = 3
 BLOCK_DOCS = 1000
-TREE_DEPTH = 4
+BLOCKS_PER_SHARD = 16
 SEED = 17
 
 
@@ -96,7 +98,7 @@ def block_plan(keys: DataFrame) -> DataFrame:
                   .select("source", "block", (F.col("full") + whole.cast("int")).cast("int").alias("passes"), "only"))
 
 
-def split_tree(plan: DataFrame, depth: int = TREE_DEPTH) -> DataFrame:
+def split_tree(plan: DataFrame, depth: int) -> DataFrame:
     """(source, block, pass, shard, only): every drawn block with one of 2**depth output shards.
 
     ``only`` limits a partial pass to the listed documents.
@@ -135,15 +137,20 @@ def mixing_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        depth: int = TREE_DEPTH) -> DataFrame:
+        depth: int | None = None) -> DataFrame:
     """The mixed data: rows of ``docs`` as often as they are drawn, all columns as they were.
 
-    A shard's documents lie together, shuffled.  Documents without words weigh nothing in
+    A shard's documents lie together, shuffled.  There are 2**depth shards, by default one
+    for about ``BLOCKS_PER_SHARD`` blocks, so that shards keep their size as the data grows.  Documents without words weigh nothing in
     the mix and go in as often as their block is drawn.
     """
     sized = _sized(docs, id_col, text_col, source_col)
     targets = stored(source_targets(sized))
-    drawn = split_tree(block_plan(_with_block(sized, targets)), depth).withColumnsRenamed(
+    plan = block_plan(_with_block(sized, targets))
+    if depth is None:
+        blocks = plan.agg(F.sum("passes")).first()[0] or 1
+        depth = max(0, math.ceil(math.log2(blocks / BLOCKS_PER_SHARD)))
+    drawn = split_tree(plan, depth).withColumnsRenamed(
         {"source": "of_source", "block": "of_block"})
     rows = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), doc_key(id_col, text_col).alias("key"))
     rows = _with_block(rows, targets).select("doc", "source", "key", "block")
