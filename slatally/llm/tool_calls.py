@@ -97,7 +97,9 @@ def _places(calls: DataFrame) -> DataFrame:
     groups = connected_components(links)
     members = calls.join(groups, calls["key"] == groups["node"]).select(
         "root", "key", "turn", F.transform("after", lambda a: F.xxhash64("conv_id", a)).alias("after"))
-    return members.groupBy("root").applyInPandas(ordered, "key long, place int")
+    # Many small groups: dealt out in full, as they cost time rather than bytes.
+    parts = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(parts, "root").groupBy("root").applyInPandas(ordered, "key long, place int")
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
