@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import epoch_of, from_epoch, month_start
 from slatally.operators import intervals, lookups, outages, periods, timeline
-from slatally.operators.periods import MonthGrid, month_grid, single_month
+from slatally.operators.periods import MonthGrid, Period, month_grid, single_month
 from slatally.operators.scope import PENALTY, REWARD, scope_ids
 from slatally.plans import ledgers, piecework, quality, reports
 from slatally.plans.context import SlaJobs
 from slatally.sources.ledger_table import ledger_location, read_ledger, write_ledger
+from slatally.session import materialize
 from slatally.sources.tables import Sources
 
 REPORT_MONTH = (2014, 3)
@@ -42,6 +43,11 @@ def _month(month: tuple[int, int] | None) -> MonthGrid:
     return single_month(*(month or REPORT_MONTH))
 
 
+def _period(period: tuple[int, int] | Period | None) -> MonthGrid | Period:
+    """What a report covers: a (year, month) or any other period."""
+    return period if isinstance(period, Period) else _month(period)
+
+
 def history(as_of: date = AS_OF, cfg: SlaConfig = DEFAULT) -> MonthGrid:
     """Months of the penalty, reward and fixed-fee histories."""
     return month_grid(cfg.backfill_start, as_of)
@@ -113,7 +119,7 @@ def time_in_state_interval(spark: SparkSession, location: str, as_of: date = AS_
     return _interval_minutes(_jobs(spark, location), history(as_of))
 
 
-def _interval_minutes(j: SlaJobs, grid: MonthGrid) -> DataFrame:
+def _interval_minutes(j: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     """Corrected minutes per in-scope incident and month: overlap of open intervals with the month."""
     tis = j.charged(grid, (PENALTY,)).select("issue_id", "period_start", F.lit(True).alias("charged"))
     scope = scope_ids(j.pairs, PENALTY, cfg=j.cfg).select("issue_id")
@@ -128,30 +134,28 @@ def _interval_minutes(j: SlaJobs, grid: MonthGrid) -> DataFrame:
 
 # reports -----------------------------------------------------------------------
 
-def incident_time_report(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
-    rows = reports.incident_rows(_jobs(spark, location), _month(month))
+def incident_time_report(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
+    rows = reports.incident_rows(_jobs(spark, location), _period(period))
     return rows.select(
         "component_id", "issue_id", "pkey", "summary", "priority_name", "minutes", "responsible", "created", "factor"
     ).orderBy(F.col("responsible").asc_nulls_first(), "issue_id", "component_id")
 
 
-def availability_report(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
-    rows = reports.availability_rows(_jobs(spark, location), _month(month))
+def availability_report(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
+    rows = reports.availability_rows(_jobs(spark, location), _period(period))
     return rows.select(
         "component_id", "issue_id", "pkey", "summary", "priority_name", "minutes", "responsible", "created",
         "factor", "k", "ti", "q", "money",
     )
 
 
-def availability_report_interval(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
+def availability_report_interval(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
     j = _jobs(spark, location)
-    mins = _interval_minutes(j, _month(month))
+    mins = _interval_minutes(j, _period(period))
     pairs = j.pairs.filter(F.col("scheme") == PENALTY).select("issue_id", "component_id", "pkey")
-    issues = j.src.issues.select(F.col("id").alias("issue_id"), "priority")
-    rows = (
+    rows = materialize(
         pairs.join(mins, "issue_id")
-        .join(issues, "issue_id")
-        .join(j.fields.select("issue_id", "override"), "issue_id", "left")
+        .join(j.priorities, "issue_id")
         .join(j.weights, ["component_id", "priority"], "left")
         .withColumn("k", F.col("factor") * F.col("minutes"))
         .withColumn("ti", F.coalesce("override", "k"))
@@ -166,11 +170,11 @@ def max_payout(spark: SparkSession, location: str) -> DataFrame:
     return reports.max_payout(_jobs(spark, location))
 
 
-def reward_report(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
-    return reports.reward_rows(_jobs(spark, location), _month(month)).drop("period_start", "posted")
+def reward_report(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
+    return reports.reward_rows(_jobs(spark, location), _period(period)).drop("period_start", "posted")
 
 
-def reward_report_interval(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
+def reward_report_interval(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
     """Reward report priced from corrected interval minutes instead of the counted ones.
 
     Same pricing as :func:`reward_report`, over its rows and the incidents that it leaves
@@ -178,7 +182,7 @@ def reward_report_interval(spark: SparkSession, location: str, month: tuple[int,
     unbalanced step counts cost or earn each responsible person.
     """
     j = _jobs(spark, location)
-    grid = _month(month)
+    grid = _period(period)
     scope = scope_ids(j.pairs, REWARD, cfg=j.cfg).select("issue_id")
     ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
     mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), grid)
@@ -528,7 +532,8 @@ def sla_breaches(spark: SparkSession, location: str, as_of: date = AS_OF) -> Dat
 
 
 def priority_volume(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    rows = reports.availability_rows(_jobs(spark, location), history(as_of))
+    j = _jobs(spark, location)
+    rows = reports.penalty_rows(j, history(as_of)).join(j.priority_names, "priority", "left")
     return rows.groupBy("component_id", "period_start", "priority_name").agg(
         F.count(F.lit(1)).alias("incidents"),
         F.sum("minutes").cast("long").alias("minutes_total"),
@@ -538,7 +543,7 @@ def priority_volume(spark: SparkSession, location: str, as_of: date = AS_OF) ->
 
 
 def time_in_work_quantiles(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    rows = reports.availability_rows(_jobs(spark, location), history(as_of))
+    rows = reports.penalty_rows(_jobs(spark, location), history(as_of))
     q = F.percentile_approx("minutes", [0.5, 0.9], 10000)
     return rows.groupBy("component_id", "period_start").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "component_id", "period_start", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")

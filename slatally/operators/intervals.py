@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatally.functions.timefn import add_months_ntz, minute_index, month_start
-from slatally.operators.periods import MonthGrid
+from slatally.operators.periods import MonthGrid, Period
 from slatally.operators.sequence import next_at_or_after
 from slatally.operators.timeline import CLOSE
 
@@ -46,13 +46,13 @@ def leading_close_intervals(bounds: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def interval_minutes(intervals: DataFrame, grid: MonthGrid) -> DataFrame:
+def interval_minutes(intervals: DataFrame, grid: MonthGrid | Period) -> DataFrame:
     """Per (issue, month): Σ M(min(end, E)) − M(max(start, B)) over intervals, positive parts only."""
     months = intervals.select(
         "issue_id", "start", "end",
-        grid.explode_between(month_start("start"), month_start("end")).alias("period_start"),
+        grid.overlapping(F.col("start"), F.col("end")).alias("period_start"),
     )
-    e = add_months_ntz("period_start", 1)
+    e = grid.end_of("period_start")
     part = minute_index(F.least(F.coalesce("end", e), e)) - minute_index(F.greatest("start", "period_start"))
     return months.groupBy("issue_id", "period_start").agg(
         F.sum(F.when(part > 0, part).otherwise(F.lit(0))).alias("minutes")

@@ -1,4 +1,4 @@
-"""Reporting periods: calendar months ``[B, E]`` as a small generated table.
+"""Reporting periods ``[B, E]``: calendar months as a small generated table, or one period of any length.
 
 A backfill is one plan over a grid of months instead of a loop of per-month
 runs.  The grid is generated from two dates, so its size is bounded by the
@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatally.functions.timefn import add_months_ntz, ntz
+from slatally.functions.timefn import add_months_ntz, month_start, ntz, periods_holding
 
 
 def _month_floor(d: date | datetime) -> date:
@@ -85,6 +85,46 @@ class MonthGrid:
             )
         )
 
+    def overlapping(self, first: Column, last: Column) -> Column:
+        """Months that end after ``first`` and start no later than ``last`` (null bounds are open), exploded."""
+        return self.explode_between(month_start(first), month_start(last))
+
+    def holding(self, ts: str) -> Column:
+        """Starts of the months ``[B, E]`` that hold ``ts``, as an array."""
+        return F.filter(periods_holding(ts), self.contains)
+
+    def end_of(self, period_start: str) -> Column:
+        return add_months_ntz(period_start, 1)
+
+
+@dataclass(frozen=True)
+class Period:
+    """One report period of any length, from ``start`` to ``end``, both included."""
+
+    start: datetime
+    end: datetime
+
+    def __post_init__(self):
+        if self.end <= self.start:
+            raise ValueError(f"empty period {self.start}..{self.end}")
+
+    def _when(self, met: Column) -> Column:
+        return F.when(met, F.array(ntz(self.start))).otherwise(F.array().cast("array<timestamp_ntz>"))
+
+    def overlapping(self, first: Column, last: Column) -> Column:
+        """The period's start if it ends after ``first`` and starts no later than ``last`` (null bounds are open), exploded."""
+        open_bound = F.lit(True)
+        return F.explode(self._when(
+            F.coalesce(first < ntz(self.end), open_bound) & F.coalesce(last >= ntz(self.start), open_bound)
+        ))
+
+    def holding(self, ts: str) -> Column:
+        """The period's start if it holds ``ts``, as an array."""
+        return self._when(F.col(ts).between(ntz(self.start), ntz(self.end)))
+
+    def end_of(self, period_start: str) -> Column:
+        return ntz(self.end)
+
 
 def single_month(year: int, month: int) -> MonthGrid:
     d = date(year, month, 1)

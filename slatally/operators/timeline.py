@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import minute_index, month_start, ntz, periods_holding
-from slatally.operators.periods import MonthGrid
+from slatally.functions.timefn import minute_index, ntz
+from slatally.operators.periods import MonthGrid, Period
 
 OPEN, CLOSE = "open", "close"
 
@@ -141,7 +141,7 @@ def numbered_steps(steps: DataFrame) -> DataFrame:
     )
 
 
-def period_counts(numbered: DataFrame, grid: MonthGrid) -> DataFrame:
+def period_counts(numbered: DataFrame, grid: MonthGrid | Period) -> DataFrame:
     """Kept steps inside each month ``[B, E]`` reduced per (issue, month).
 
     Columns: ``issue_id, period_start, n_open, n_close, sum_open_m, sum_close_m,
@@ -151,8 +151,8 @@ def period_counts(numbered: DataFrame, grid: MonthGrid) -> DataFrame:
     """
     kept = numbered.filter("kept").select(
         "issue_id", "ts", "state", "numb",
-        F.explode(periods_holding("ts")).alias("period_start"),
-    ).filter(grid.contains("period_start"))
+        F.explode(grid.holding("ts")).alias("period_start"),
+    )
     is_open = F.col("state") == OPEN
     is_close = F.col("state") == CLOSE
     per_ts = kept.groupBy("issue_id", "period_start", "ts").agg(
@@ -174,7 +174,7 @@ def period_counts(numbered: DataFrame, grid: MonthGrid) -> DataFrame:
 def active_months(
     issues: DataFrame,
     bounds: DataFrame,
-    grid: MonthGrid,
+    grid: MonthGrid | Period,
     defer_changes: bool = False,
 ) -> DataFrame:
     """Months each issue is charged: not closed for good before B, not first opened at or after E.
@@ -183,32 +183,29 @@ def active_months(
     ``is_change``: a change first closed at or after E is also left out.  A
     missing bound never prunes, so an issue without steps is active in every
     month.  For month periods the rules become a contiguous range of months,
-    generated per issue, so no issue-by-month comparison is made.
+    generated per issue, so no issue-by-month comparison is made.  The same rules
+    hold for a single period of any length.
     """
     joined = issues.join(bounds, "issue_id", "left")
-    lo = month_start("first_open")
+    first = F.col("first_open")
     if defer_changes:
-        lo = F.when(
-            F.col("is_change") & F.col("first_close").isNotNull(),
-            F.greatest(F.coalesce(lo, month_start("first_close")), month_start("first_close")),
-        ).otherwise(lo)
-    hi = month_start("last_close")
+        first = F.when(F.col("is_change"), F.greatest("first_open", "first_close")).otherwise(first)
     extra = [c for c in issues.columns if c != "issue_id"]
-    return joined.select("issue_id", *extra, grid.explode_between(lo, hi).alias("period_start"))
+    return joined.select("issue_id", *extra, grid.overlapping(first, F.col("last_close")).alias("period_start"))
 
 
 def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast("long"))
 
 
-def time_in_state(active: DataFrame, counts: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
+def time_in_state(active: DataFrame, counts: DataFrame, grid: MonthGrid | Period, cfg: SlaConfig = DEFAULT) -> DataFrame:
     """Minutes in work per active (issue, month), counted the way the schemes count them.
 
     ``minutes = (ΣM(closes) or M(E)) − (ΣM(opens) or M(B))`` over the month's kept
     steps plus synthetic edge steps; ``posted`` is the latest close, or
     1899-12-31 without one.
     """
-    e = F.add_months(F.to_date("period_start"), 1).cast("timestamp_ntz")
+    e = grid.end_of("period_start")
     m_b, m_e = minute_index("period_start"), minute_index(e)
     opens = _zero("n_open") + _zero("synth_open")
     closes = _zero("n_close") + _zero("synth_close")
@@ -234,15 +231,14 @@ def period_steps(numbered: DataFrame, bounds: DataFrame, grid: MonthGrid) -> Dat
     active = active_months(bounds.select("issue_id"), bounds, grid)
     kept = (
         numbered.filter("kept")
-        .select("issue_id", "item_id", "ts", "state", "numb", F.explode(periods_holding("ts")).alias("period_start"))
-        .filter(grid.contains("period_start"))
+        .select("issue_id", "item_id", "ts", "state", "numb", F.explode(grid.holding("ts")).alias("period_start"))
         .join(active, ["issue_id", "period_start"], "left_semi")
     )
     real = kept.select(
         "period_start", "issue_id", "item_id", "ts", "state", "numb", F.lit(False).alias("synthetic")
     )
     counts = period_counts(numbered, grid).join(active, ["issue_id", "period_start"], "left_semi")
-    e = F.add_months(F.to_date("period_start"), 1).cast("timestamp_ntz")
+    e = grid.end_of("period_start")
     closes = counts.filter(F.col("synth_close") > 0).select(
         "period_start", "issue_id", F.lit(None).cast("bigint").alias("item_id"), e.alias("ts"),
         F.lit(CLOSE).alias("state"), F.lit(999).cast("bigint").alias("numb"), F.lit(True).alias("synthetic"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.operators import lookups, scope, timeline
-from slatally.operators.periods import MonthGrid
+from slatally.operators.periods import MonthGrid, Period
 from slatally.session import materialize
 from slatally.sources.tables import Sources
 
@@ -26,7 +26,7 @@ class SlaJobs:
         self.cfg = cfg
         self.checkpoint_steps = checkpoint_steps
         self.spark = src.spark
-        self._counts: dict[MonthGrid, DataFrame] = {}
+        self._counts: dict[MonthGrid | Period, DataFrame] = {}
 
     # change log -------------------------------------------------------------
     @cached_property
@@ -43,7 +43,7 @@ class SlaJobs:
     def numbered(self) -> DataFrame:
         return timeline.numbered_steps(self.steps)
 
-    def counts(self, grid: MonthGrid) -> DataFrame:
+    def counts(self, grid: MonthGrid | Period) -> DataFrame:
         if grid not in self._counts:
             self._counts[grid] = timeline.period_counts(self.numbered, grid)
         return self._counts[grid]
@@ -72,19 +72,23 @@ class SlaJobs:
             F.col("id").alias("priority"), F.col("pname").alias("priority_name")
         )
 
+    @cached_property
+    def priorities(self) -> DataFrame:
+        """What weighs an issue's minutes: its priority and the manual override."""
+        i = self.src.issues.select(F.col("id").alias("issue_id"), "priority")
+        return i.join(self.fields.select("issue_id", "override"), "issue_id", "left")
+
     @cached_property
     def issue_details(self) -> DataFrame:
-        """Issue attributes the reports show, with priority name and custom fields."""
-        i = self.src.issues.select(
-            F.col("id").alias("issue_id"), "summary", "priority", "created"
-        )
-        return i.join(self.priority_names, "priority", "left").join(self.fields, "issue_id", "left")
+        """Issue attributes that reports only show."""
+        i = self.src.issues.select(F.col("id").alias("issue_id"), "summary", "created")
+        return i.join(self.fields.select("issue_id", "responsible"), "issue_id", "left")
 
     # time in state ------------------------------------------------------------
-    def charged(self, grid: MonthGrid, schemes: tuple[str, ...], defer_changes: bool = False) -> DataFrame:
-        """Time-in-state rows of the scoped issues of ``schemes`` for every month of ``grid``."""
+    def charged(self, grid: MonthGrid | Period, schemes: tuple[str, ...], defer_changes: bool = False) -> DataFrame:
+        """Time-in-state rows of the scoped issues of ``schemes`` for every period of ``grid``."""
         ids = scope.scope_ids(self.pairs, *schemes, cfg=self.cfg)
         if not defer_changes:
             ids = ids.select("issue_id").distinct()
         active = timeline.active_months(ids, self.bounds, grid, defer_changes=defer_changes)
-        return timeline.time_in_state(active, self.counts(grid), self.cfg)
+        return timeline.time_in_state(active, self.counts(grid), grid, self.cfg)

@@ -1,10 +1,12 @@
 """Service-level reports: minutes in work, availability, payout and reward prices.
 
 Every function works on a :class:`MonthGrid`, so a one-month report and a
-multi-year history are the same plan.  Per-component totals (availability
-``q``) are partial aggregates joined back to the detail rows; the total table
-is bounded by components × months, so the join back is a broadcast and a
-component holding many incidents never lands in one task.
+multi-year history are the same plan, or on a single :class:`Period`.  Reports
+first compute narrow rows (issue, component, period, weighted minutes) and store
+them once.  Per-component totals (availability ``q``) are partial aggregates of
+them, joined back; the total table is bounded by components × periods, so the
+join back is a broadcast and a component holding many incidents never lands in
+one task.  Summaries, names and dates are joined last.
 """
 
 from __future__ import annotations
@@ -12,25 +14,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatally.operators.periods import MonthGrid
+from slatally.operators.periods import MonthGrid, Period
 from slatally.operators.scope import INCIDENT_REPORT, PENALTY, REWARD
 from slatally.plans.context import SlaJobs
+from slatally.session import materialize
 
 DETAIL = ["pkey", "summary", "priority_name", "minutes", "responsible", "created"]
 
 
-def _pairs_with_minutes(jobs: SlaJobs, grid: MonthGrid, scheme: str, tis: DataFrame) -> DataFrame:
+def _weighted(jobs: SlaJobs, scheme: str, tis: DataFrame) -> DataFrame:
+    """A scheme's issues per component and period with minutes, priority and weight, without details."""
     pairs = jobs.pairs.filter(F.col("scheme") == scheme).select(
         "issue_id", "component_id", "pkey", "type_name"
     )
-    return pairs.join(tis, "issue_id").join(jobs.issue_details, "issue_id", "left")
+    return (
+        pairs.join(tis, "issue_id")
+        .join(jobs.priorities, "issue_id", "left")
+        .join(jobs.weights, ["component_id", "priority"], "left")
+    )
+
 
+def _with_details(jobs: SlaJobs, rows: DataFrame) -> DataFrame:
+    return rows.join(jobs.issue_details, "issue_id", "left").join(jobs.priority_names, "priority", "left")
 
-def incident_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+
+def incident_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     """Resolved incidents with minutes in work and priority weight, per component and month."""
     tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
-    rows = _pairs_with_minutes(jobs, grid, INCIDENT_REPORT, tis)
-    return rows.join(jobs.weights, ["component_id", "priority"], "left").select(
+    return _with_details(jobs, _weighted(jobs, INCIDENT_REPORT, tis)).select(
         "period_start", "component_id", "issue_id", *DETAIL, "factor", "posted", "unbalanced"
     )
 
@@ -39,22 +50,21 @@ def _override_or(k: F.Column) -> F.Column:
     return F.coalesce(F.col("override"), k)
 
 
-def penalty_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+def penalty_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     """Penalty-scheme incident rows with weighted downtime ``k`` and ``ti`` (no component totals)."""
     tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
     return (
-        _pairs_with_minutes(jobs, grid, PENALTY, tis)
-        .join(jobs.weights, ["component_id", "priority"], "left")
+        _weighted(jobs, PENALTY, tis)
         .withColumn("k", F.col("factor") * F.col("minutes"))
         .withColumn("ti", _override_or(F.col("k")))
     )
 
 
-def availability_rows(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+def availability_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     """Penalty-scheme rows: weighted downtime ``k``/``ti`` with the component's ``q`` and ``money``."""
-    rows = penalty_rows(jobs, grid)
-    totals = component_totals(rows, jobs)
-    return rows.join(totals.select("component_id", "period_start", "q", "money"), ["component_id", "period_start"]).select(
+    rows = materialize(penalty_rows(jobs, grid))
+    totals = component_totals(rows, jobs).select("component_id", "period_start", "q", "money")
+    return _with_details(jobs, rows.join(totals, ["component_id", "period_start"])).select(
         "period_start", "component_id", "issue_id", *DETAIL, "factor", "k", "ti", "q", "money",
         "posted", "unbalanced",
     )
@@ -76,7 +86,7 @@ def component_totals(rows: DataFrame, jobs: SlaJobs) -> DataFrame:
     )
 
 
-def component_availability(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
+def component_availability(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     return component_totals(penalty_rows(jobs, grid), jobs)
 
 
@@ -92,7 +102,7 @@ def max_payout(jobs: SlaJobs) -> DataFrame:
     )
 
 
-def reward_rows(jobs: SlaJobs, grid: MonthGrid, minutes: DataFrame | None = None) -> DataFrame:
+def reward_rows(jobs: SlaJobs, grid: MonthGrid | Period, minutes: DataFrame | None = None) -> DataFrame:
     """Reward-scheme rows: incidents priced by normalised availability, changes at a flat price.
 
     ``minutes`` (``issue_id, period_start, minutes``) replaces the counted
@@ -113,9 +123,8 @@ def reward_rows(jobs: SlaJobs, grid: MonthGrid, minutes: DataFrame | None = None
             "minutes", F.coalesce(F.col("minutes"), F.lit(0).cast("long"))
         )
     is_change = F.col("type_name") == cfg.change_type
-    rows = (
-        _pairs_with_minutes(jobs, grid, REWARD, tis)
-        .join(jobs.weights, ["component_id", "priority"], "left")
+    rows = materialize(
+        _weighted(jobs, REWARD, tis)
         .join(jobs.params.select("component_id", "qpl", "change_price", "incident_price"), "component_id", "left")
         .withColumn("factor", F.when(is_change, F.lit(0.0)).otherwise(F.col("factor")))
         .withColumn(
@@ -137,7 +146,7 @@ def reward_rows(jobs: SlaJobs, grid: MonthGrid, minutes: DataFrame | None = None
         )
         .filter(F.col("issue_max_price") != 0)
     )
-    return priced.select(
+    return _with_details(jobs, priced).select(
         "period_start", "component_id", "issue_id", "pkey", "summary",
         F.col("type_name").alias("issue_type"), "priority_name", "minutes", "responsible", "created",
         "factor", "issue_max_price", "k", "ti", "qn", "price", "posted",

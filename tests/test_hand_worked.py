@@ -6,7 +6,7 @@ import pytest
 
 from builder import ChangeLog, bundle
 from slatally import jobs
-from slatally.operators.periods import MonthGrid
+from slatally.operators.periods import MonthGrid, Period
 from slatally.sources.ledger_table import read_ledger, write_ledger
 
 FACTORS = [(1, 1.0), (995, 100.0), (996, 1000.0), (997, 0.9), (998, 50.0), (999, 200.0)]
@@ -81,6 +81,19 @@ def test_piecework_for_a_period_person_and_status(spark, src):
     assert rows(jobs.late_closings(spark, src), *columns) == [late]
 
 
+def test_reports_for_a_period_across_months(spark, src):
+    day = 1440
+    spring, days = Period(dt(2014, 3, 10), dt(2014, 4, 20)), Period(dt(2014, 3, 10), dt(2014, 3, 20))
+    # incident 1 is open from 10 March to 1 April; incident 3 has no steps and is charged throughout
+    assert rows(jobs.availability_report(spark, src, spring), "issue_id", "minutes") == [(1, 22 * day), (3, 41 * day)]
+    assert rows(jobs.availability_report(spark, src, days), "issue_id", "minutes") == [(1, 10 * day), (3, 10 * day)]
+    late = Period(dt(2014, 3, 20), dt(2014, 4, 20))
+    assert rows(jobs.availability_report_interval(spark, src, late), "issue_id", "minutes") == [(1, 12 * day), (3, 0)]
+    # change 2 is left out until the period in which it was first closed
+    assert 2 in {i for i, in rows(jobs.reward_report(spark, src, spring), "issue_id")}
+    assert 2 not in {i for i, in rows(jobs.reward_report(spark, src, days), "issue_id")}
+
+
 def test_default_period(spark, src):
     assert rows(jobs.default_period(spark, src), "as_of", "def_ddate", "def_ddatee") == [
         (date(2014, 1, 1), date(2013, 12, 1), date(2014, 1, 1)), (date(2014, 3, 3), date(2014, 2, 1), date(2014, 3, 1))]
