@@ -26,23 +26,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from slatally.sources.tables import MissingColumnError
+
 BATCH = "_batch"
 
 
-def stream_path(path: str) -> str:
-    """A file-stream source path: a folder as is, a single file as a glob matching only it."""
-    p = path.rstrip("/")
-    if p.endswith(".parquet") and not os.path.isdir(p):
-        head, tail = os.path.split(p)
-        return f"{head}/[{tail[0]}]{tail[1:]}"
-    return p
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as that file system takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over a folder, or over a single file by a glob that matches only it.
+
+    Fails if files are there that lack a declared column, which would read as nulls.
+    """
+    source = path.rstrip("/")
+    files = f"{source}/*.parquet"
+    if source.endswith(".parquet") and not _is_folder(spark, source):
+        head, tail = os.path.split(source)
+        source = files = f"{head}/[{tail[0]}]{tail[1:]}"
+    fs, pattern = _file_system(spark, files)
+    if fs.globStatus(pattern):
+        found = {c.lower() for c in spark.read.parquet(files).columns}
+        missing = [c for c in (part.split(" ")[0].strip("`") for part in ddl.split(", ")) if c.lower() not in found]
+        if missing:
+            raise MissingColumnError(f"{path} lacks declared columns {missing}")
     reader: DataStreamReader = spark.readStream.schema(ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(source)
 
 
 # Version of the state layout and of what the streaming jobs store; a change of
@@ -63,13 +87,6 @@ def state_location(spark: SparkSession, job: str, source: str, params: str = "")
     return f"{base.rstrip('/')}/streams/{job}/{digest}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def append_log(rows: DataFrame, path: str, batch_id: int, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write a batch's rows to a log partitioned by batch id (idempotent on replay)."""
     (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from slatally import jobs
+from slatally.sources.tables import MissingColumnError
 from slatally.streaming import jobs as streams
 
 
@@ -89,3 +90,10 @@ def test_change_log_streams_equal_batch(spark):
         F.count(F.lit(1)).alias("open_incidents"), F.min("o").alias("oldest_open")
     )
     _same(open_now, want)
+
+
+def test_a_source_without_a_declared_column_fails(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spark.read.parquet(os.path.join(data_dir("sf0.001"), "alerts.parquet")).drop("subject").limit(5).write.parquet(inbox)
+    with pytest.raises(MissingColumnError, match="subject"):
+        streams.outage_stream(spark, data_dir("sf0.001"), source=inbox, state=str(tmp_path / "state"))
