@@ -3,9 +3,11 @@
 from datetime import date, datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from builder import ChangeLog, bundle
 from slatally import jobs
+from slatally.functions.timefn import ntz
 from slatally.operators.periods import MonthGrid, Period
 from slatally.sources.ledger_table import read_ledger, write_ledger
 
@@ -71,6 +73,30 @@ def test_backlog_and_reopens(spark, src):
     assert rows(jobs.reopen_counts(spark, src), "component_id", "period_start", "reopens", "issues") == [(100, dt(2014, 3, 1), 1, 1)]
 
 
+def test_history_of_a_component(spark, src):
+    march, april = dt(2014, 3, 1), dt(2014, 4, 1)
+    # March: incident 1 in work for 2 hours and 22 days, incident 3 for the whole month; April: only the close of incident 1
+    used, spring = 120 + 22 * 1440 + 31 * 1440, F.col("period_start").isin(ntz(march), ntz(april))
+    volume = jobs.priority_volume(spark, src).filter(spring)
+    assert rows(volume, "period_start", "priority_name", "incidents", "minutes_total", "ti_total", "unbalanced") == [
+        (march, "P1", 2, used, float(used), 0), (april, "P1", 2, 30 * 1440, 30.0 * 1440, 1)]
+    in_work = jobs.time_in_work_quantiles(spark, src).filter(F.col("period_start") == ntz(march))
+    assert rows(in_work, "n", "p50", "p90") == [(2, 120 + 22 * 1440, 31 * 1440)]
+    breach = jobs.sla_breaches(spark, src).filter(F.col("period_start") == ntz(march)).first()
+    assert breach.lost_minutes == pytest.approx(used - 0.1 * 43_200)
+    card = jobs.component_scorecard(spark, src).filter(F.col("period_start") == ntz(march))
+    assert rows(card, "incidents", "sum_ti", "max_payout", "reward_total", "ledger_total") == [(2, float(used), 1100.0, None, None)]
+    assert rows(jobs.backlog_age_buckets(spark, src), "period_start", "age_bucket", "incidents") == [(march, "7 to 30 days", 1)]
+
+
+def test_owners_of_a_component(spark):
+    src = bundle(spark, components=[{"id": 100, "project": 10070, "cname": "alpha"}, {"id": 101, "project": 10070, "cname": "beta"}],
+                 owners=[{"owner": 1, "component_info": "Alpha ", "sla_type": 0}, {"owner": 2, "component_info": "alpha", "sla_type": 0},
+                         {"owner": 1, "component_id": 101, "component_info": "beta", "sla_type": 3}])
+    assert rows(jobs.owner_counts(spark, src), "component_id", "penalty_divisor", "penalty_owners", "fixed_divisor") == [
+        (100, 2, 2, 1), (101, 1, 0, 1)]
+
+
 def test_piecework_for_a_period_person_and_status(spark, src):
     spring = (dt(2014, 3, 1), dt(2014, 4, 30))
     columns = "pkey", "closed", "days_late", "price"
