@@ -4,8 +4,9 @@ A byte is eight binary decisions, each with a tree of contexts: the bytes before
 nearest first, up to ``DEPTH``.  Every context holds the Krichevsky-Trofimov estimate of
 its decisions and is mixed with the longer contexts below it, half and half before seeing
 data, by how well they told the training texts apart afterwards.  Contexts are counted
-over all training texts with Spark; those that make up less than ``RARE`` of all bytes
-count for the shorter contexts but are not sent to the executors, which bounds the model.
+over all training texts with Spark, and every one of them takes part in the scores.  What
+the most frequent bytes in context score is sent to the executors; the others, of which
+each makes up less than ``RARE`` of all bytes, are looked up by a shuffled join.
 
 Texts are read as tokens: words with A-Z in lower case, one blank between them, and an end.
 """
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from slatally.llm.common import stored, table
+from slatally.llm.simhash import whole_groups
 
 DEPTH = 5
-RARE = 2.0**-20
+SHARED = 3  # contexts that agree in so many of the nearest bytes are kept in one task
+RARE = 2.0**-22
 FREQUENT_WORD = 2.0**-18
 BYTES_AT_ONCE = 1_000_000
 SLOT_BITS = 20
@@ -129,7 +132,7 @@ def _log_kt(zeros: Column, ones: Column) -> Column:
 
 
 def weighted_contexts(counts: DataFrame) -> DataFrame:
-    """(depth, key, seen, estimate, own) from counts (key, n) of bytes in context.
+    """(depth, key, estimate, own) from counts (key, n) of bytes in context.
 
     ``key`` is that of ``Model.key``, ``estimate`` the context's own probability of a one, and
     ``own`` the share that this estimate keeps against longer contexts.
@@ -150,7 +153,7 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
         level = stored(level.withColumn("kt", kt).withColumn("mixed", mixed))
         own = F.lit(1.0) if depth == DEPTH else F.exp(F.col("kt") - math.log(2) - F.col("mixed"))
         seen = F.col("zeros") + F.col("ones")
-        levels.append(level.select(F.lit(depth).alias("depth"), Model.key(depth, F.col("context"), F.col("node")).alias("key"), seen.alias("seen"),
+        levels.append(level.select(F.lit(depth).alias("depth"), Model.key(depth, F.col("context"), F.col("node")).alias("key"),
                                    ((F.col("ones") + 0.5) / (seen + 1)).cast("float").alias("estimate"), own.cast("float").alias("own")))
         level = level.select("context", "node", "zeros", "ones", F.col("mixed").alias("below"))
     out = levels[0]
@@ -160,10 +163,10 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
 
 
 class Model:
-    """For every kept context and decision, the probability of a one if no longer context is known."""
+    """For every given context and decision, the probability of a one if no longer context is known."""
 
     def __init__(self, contexts: pd.DataFrame):
-        self.keys, self.ones, self.slots, self.cached = np.zeros(0, np.int64), np.zeros(0, np.float32), None, None
+        self.keys, self.ones = np.zeros(0, np.int64), np.zeros(0, np.float32)
         before = left = last = None
         for depth in range(DEPTH + 1):
             level = contexts[contexts["depth"] == depth].sort_values("key")
@@ -182,7 +185,7 @@ class Model:
         """One number for a context of ``depth`` bytes and a decision: a one followed by the bits known of the byte."""
         return context * 256 + node + (depth << 56)
 
-    def _compute(self, found: np.ndarray) -> np.ndarray:
+    def log2(self, found: np.ndarray) -> np.ndarray:
         """log2 of the probability of each byte in its context, decision by decision from the longest known context."""
         total, context, byte = np.zeros(len(found)), found >> 8, found & 255
         for k in range(8):
@@ -197,21 +200,51 @@ class Model:
             total += np.log2(np.where(byte >> 7 - k & 1, p, 1 - p))
         return total
 
-    def log2(self, found: np.ndarray) -> np.ndarray:
-        """As ``_compute``; what was computed before is remembered."""
-        if self.slots is None:
-            self.slots, self.cached = Slots(), np.zeros(1 << SLOT_BITS)
-        at, own = self.slots.find(found)
-        out = self.cached[at]
-        if not own.all():
-            new, where = np.unique(found[~own], return_inverse=True)
-            values = self._compute(new)
-            out[~own] = values[where]
-            place, _ = self.slots.find(new)
-            self.slots.add(new, place)
-            mine = self.slots.keys[place] == new
-            self.cached[place[mine]] = values[mine]
-        return out
+
+class Scores:
+    """The log2 probabilities of bytes in context (key, bits), given from the rarest to the most frequent."""
+
+    def __init__(self, keys: np.ndarray, bits: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.bits = keys[order], bits[order]
+        self.slots, self.cached = Slots(), np.zeros(1 << SLOT_BITS)
+        at, _ = self.slots.find(keys)
+        self.slots.add(keys, at)  # the last, most frequent one gets the place
+        mine = self.slots.keys[at] == keys
+        self.cached[at[mine]] = bits[mine]
+
+    def find(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(log2 probability or 0, whether it is known)."""
+        at, known = self.slots.find(found)
+        out = np.where(known, self.cached[at], 0.0)
+        rest = np.nonzero(~known)[0]
+        if len(rest) and len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, found[rest]), len(self.keys) - 1)
+            own = self.keys[at] == found[rest]
+            out[rest[own]], known[rest[own]] = self.bits[at[own]], True
+        return out, known
+
+
+def byte_scores(contexts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(key, bits): the log2 probability of each wanted byte in context (key) under all contexts.
+
+    Contexts that share their nearest ``SHARED`` bytes meet the bytes wanted behind them in
+    one task.  Shorter contexts, whose number the alphabet bounds, go to every task.
+    """
+    short = contexts.where(F.col("depth") < SHARED).toArrow().to_pandas()
+    none = F.lit(0).cast("float")
+    both = contexts.where(F.col("depth") >= SHARED).unionByName(
+        wanted.select(F.lit(-1).alias("depth"), "key", none.alias("estimate"), none.alias("own")))
+    both = both.withColumn("shared", F.expr("shiftright(key, 8)").bitwiseAND((1 << 8 * SHARED) - 1))
+
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, "shared"):
+            asked = group["depth"] < 0
+            found = group.loc[asked, "key"].to_numpy(np.int64)
+            if len(found):
+                yield pd.DataFrame({"key": found, "bits": Model(pd.concat([short, group[~asked]])).log2(found)})
+
+    return both.repartition("shared").sortWithinPartitions("shared").mapInPandas(compute, "key long, bits double")
 
 
 def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,6 +254,7 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     whole text under the context trees, ``base_score`` that under smoothed token frequencies.
     Null and empty texts consist of an end.  Token counts of any number are joined by a
     64-bit hash of the token: frequent tokens are counted where they are read, the others shuffled.
+    Bytes in context are scored in the same two ways.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trains, F.lit(True)).alias("trained"))
     counted = docs.where("trained").select("text").mapInPandas(_count, "kind int, key long, n long")
@@ -229,7 +263,10 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bytes_ = counts.where(F.col("kind") == GRAM)
     least = max(1.0, RARE * (bytes_.agg(F.sum("n")).first()[0] or 0))
-    model = Model(weighted_contexts(bytes_).where(F.col("seen") >= least).select("depth", "key", "estimate", "own").toArrow().to_pandas())
+    contexts = weighted_contexts(bytes_)
+    common = bytes_.where(F.col("n") >= least).select("key", "n")
+    common = byte_scores(contexts, common).join(common, "key").toArrow().to_pandas().sort_values(["n", "key"])
+    scores = Scores(common["key"].to_numpy(np.int64), common["bits"].to_numpy(float))
     frequent = F.col("n") >= max(1.0, FREQUENT_WORD * total)
     often = words.where(frequent).toArrow().to_pandas().sort_values("key")
     often_keys, often_logs = often["key"].to_numpy(np.int64), np.log10(often["n"].to_numpy(float) + 0.5)
@@ -238,7 +275,9 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
         for rows, texts in _groups(batches):
             found, sizes = grams(texts)
             ends = np.cumsum(sizes)
-            bits = np.add.reduceat(model.log2(found), ends - sizes)
+            each, scored = scores.find(found)
+            bits = np.add.reduceat(each, ends - sizes)
+            unscored = np.nonzero(~scored)[0]
             own = [Counter(t) for t in texts]
             ns = np.fromiter((n for c in own for n in c.values()), np.int64)
             keys = np.fromiter((word_key(w) for c in own for w in c), np.int64, len(ns))
@@ -249,21 +288,25 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
             cut = np.searchsorted(of[~known], np.arange(1, len(own)))
             yield pd.DataFrame({"id": rows["id"].to_numpy(), "trained": rows["trained"].to_numpy(), "n_tokens": [len(t) for t in texts],
                                 "n_known": np.bincount(of[known], ns[known], len(own)).astype(np.int64), "logs": logs,
-                                "score": bits * math.log10(2), "bits_per_byte": -bits / sizes,
+                                "bits": bits, "size": sizes, "grams": np.split(found[unscored], np.searchsorted(unscored, ends[:-1])),
                                 "keys": np.split(keys[~known], cut), "ns": np.split(ns[~known], cut)})
 
     kind = docs.schema["id"].dataType.simpleString()
-    rows = stored(docs.mapInPandas(read, f"id {kind}, trained boolean, n_tokens long, n_known long, logs double, score double, "
-                                         "bits_per_byte double, keys array<long>, ns array<long>")
+    rows = stored(docs.mapInPandas(read, f"id {kind}, trained boolean, n_tokens long, n_known long, logs double, bits double, "
+                                         "size long, grams array<long>, keys array<long>, ns array<long>")
                   .withColumn("row", F.monotonically_increasing_id()))
     others = rows.select("row", F.explode(F.arrays_zip("keys", "ns")).alias("w")).select("row", F.col("w.keys").alias("key"), F.col("w.ns").alias("times"))
     c = F.coalesce("n", F.lit(0))
     rare = others.join(words.where(~frequent), "key", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(c + 0.5)).alias("rare_logs"), F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("rare_known"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))
-    return rows.drop("keys", "ns").join(rare, "row", "left").select(
+    wanted = rows.select("row", F.explode("grams").alias("key"))
+    late = wanted.join(byte_scores(contexts, wanted.select("key").distinct()), "key").groupBy("row").agg(F.sum("bits").alias("late_bits"))
+    bits = F.col("bits") + F.coalesce("late_bits", F.lit(0.0))
+    return rows.drop("keys", "ns", "grams").join(rare, "row", "left").join(late, "row", "left").select(
         F.col("id").alias(id_col), "trained", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score", "bits_per_byte")
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (bits * math.log10(2)).alias("score"), (-bits / F.col("size")).alias("bits_per_byte"))
 
 
 def context_tree_query(spark: SparkSession, folder: str) -> DataFrame:

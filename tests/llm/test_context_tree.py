@@ -56,7 +56,9 @@ def textbook(texts, scored):
     return out
 
 
-def test_scores_equal_the_textbook(spark):
+@pytest.mark.parametrize("rare", [ct.RARE, 0.06, 1.0])
+def test_scores_equal_the_textbook(spark, monkeypatch, rare):
+    monkeypatch.setattr(ct, "RARE", rare)  # however few contexts count as frequent, all of them score
     train, held = ["Abra cadabra", "abra abra\tcab", "a é"], ["abra cab", "", "zq"]
     rows = [(i, t) for i, t in enumerate(train + held)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
