@@ -12,11 +12,13 @@ Shards hold disjoint blocks and shuffle their documents locally.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slatally.llm.common import stored, table
+from slatally.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -125,15 +127,24 @@ def mixing_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """One row per row of ``docs``: id, size, source_size, target (its source's) and taken, in words.
 
     taken counts repeats and is at most ``MAX_PASSES`` times the size.  Null and empty texts
-    have size 0; a null source is a source of its own, the last.
+    have size 0; a null source is a source of its own, the last.  The mix is written to the
+    folder of ``spark.checkpoint.dir``, and taken is what it holds of each document.
     """
     sized = _sized(docs, id_col, text_col, source_col)
-    keys = _with_block(sized, source_targets(sized))
-    plan = block_plan(keys).withColumnsRenamed({"source": "of_source", "block": "of_block"})
-    extra = F.coalesce(F.array_contains("only", F.col("key")), F.lit(False)).cast("int")
-    return (keys.join(plan, keys["source"].eqNullSafe(plan["of_source"]) & (keys["block"] == plan["of_block"]))
+    targets = stored(source_targets(sized))
+    path = f"{checkpoint_dir(docs.sparkSession)}/mix-{uuid.uuid4().hex}"
+    mixed = _mixed(docs, sized, targets, id_col, text_col, source_col)
+    mixed.write.parquet(path)
+    drawn = docs.sparkSession.read.schema(mixed.schema).parquet(path).groupBy(
+        F.col(source_col).alias("of_source"), doc_key(id_col, text_col).alias("of_key")).agg(F.count("*").alias("drawn"))
+    rows = sized.groupBy(F.col("source").alias("in_source"), F.col("key").alias("in_key")).agg(F.count("*").alias("rows"))
+    times = rows.join(drawn, rows["in_source"].eqNullSafe(drawn["of_source"]) & (rows["in_key"] == drawn["of_key"]))
+    times = times.select("in_source", "in_key", F.expr("drawn div rows").alias("times"))  # repeated rows are drawn together
+    named = targets.select(F.col("source").alias("of_source"), "source_size", "target")
+    return (sized.join(named, sized["source"].eqNullSafe(named["of_source"]))
+            .join(times, sized["source"].eqNullSafe(times["in_source"]) & (sized["key"] == times["in_key"]), "left")
             .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    (F.col("size") * (F.col("passes") + extra)).alias("taken")))
+                    (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -145,7 +156,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     the mix and go in as often as their block is drawn.
     """
     sized = _sized(docs, id_col, text_col, source_col)
-    targets = stored(source_targets(sized))
+    return _mixed(docs, sized, stored(source_targets(sized)), id_col, text_col, source_col, depth)
+
+
+def _mixed(docs: DataFrame, sized: DataFrame, targets: DataFrame, id_col: str, text_col: str, source_col: str,
+           depth: int | None = None) -> DataFrame:
     plan = block_plan(_with_block(sized, targets))
     if depth is None:
         blocks = plan.agg(F.sum("passes")).first()[0] or 1

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from slatally.llm import mixing
 from slatally.llm.mixing import block_plan, mix, mixing_report, source_targets, split_tree
 
 SCHEMA = "doc_id long, text string, source string, target string"
@@ -65,6 +66,13 @@ def test_mix_draws_what_the_report_says(spark):
     assert +words == +want
 
 
+def test_report_counts_the_rows_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "split_tree", lambda plan, depth: split_tree(plan, depth).where("source = 's1'"))
+    docs = documents(spark)
+    sources = {r.doc_id: r.source for r in docs.collect()}
+    assert {sources[r.doc_id] for r in mixing_report(docs).collect() if r.taken} == {"s1"}
+
+
 def test_tree_splits_quotas_exactly_and_disjointly(spark):
     plan = spark.createDataFrame([(s, b, 2, None) for s, n in (("a", 61), ("b", 33), (None, 4)) for b in range(n)],
                                  "source string, block long, passes int, only array<long>")
