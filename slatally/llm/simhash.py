@@ -159,12 +159,13 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per row of ``docs``: id, text_key, fp, component_id.
+    """One row per row of ``docs``: id, text_key, fp, root, component_id.
 
     component_id is the smallest id reachable over links of at most ``max_bits`` differing
     bits.  Null and empty texts have fingerprint 0 and are linked like any other.  Null ids
     never name a component unless it has no other.  Repeated rows share their component.
-    ``text_key`` is a 64-bit hash of the text as it stands.
+    ``text_key`` is a 64-bit hash of the text as it stands.  ``root`` is a fingerprint that
+    tells components apart even where their ids don't, as ids may be null or occur in several.
     """
     keyed = with_fingerprint(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", "fp", shingle_words)
     keys = stored(keyed.select("id", F.xxhash64("text").alias("text_key"), "fp"))
@@ -172,8 +173,8 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     lows = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    return keys.join(rooted.select("fp", "root").join(lows, "root").select("fp", "component_id"), "fp").select(
-        F.col("id").alias(id_col), "text_key", "fp", "component_id")
+    return keys.join(rooted.select("fp", "root").join(lows, "root").select("fp", "root", "component_id"), "fp").select(
+        F.col("id").alias(id_col), "text_key", "fp", "root", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -184,7 +185,7 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     marked = mark_near_copies(docs, id_col, text_col, shingle_words, max_bits)
     key, rank = free_name(docs, "text_key"), free_name(docs, "rank")
-    best = (marked.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("component_id")
+    best = (marked.where(F.col(id_col).eqNullSafe(F.col("component_id"))).groupBy("root", "component_id")
             .agg(F.min("text_key").alias(key)))
     keyed = docs.withColumn(key, F.xxhash64(text_col))
     found = keyed.join(best, (keyed[key] == best[key]) & keyed[id_col].eqNullSafe(best["component_id"]), "left_semi")

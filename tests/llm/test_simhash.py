@@ -75,3 +75,10 @@ def test_documents(spark):
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == [3, 20, 30]
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_groups_that_share_an_id_or_have_none_keep_a_document_each(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(300)) for name in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (1, texts[2]), (2, texts[2]), (1, texts[3]), (3, texts[3])]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == sorted(zip(texts, [None, None, 1, 1]))
