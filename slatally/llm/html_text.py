@@ -63,8 +63,8 @@ EXAMPLES = [Example(*row) for row in (
     (3, 0.0, 2, 1.0, 4, 1.0, 1, 1), (20, 0.5, 1, 0.0, 2, 0.0, 1, 1), (5, 0.0, 9, 0.0, 0, 0.0, 1, 1), (200, 0.0, 0, 0.0, 0, 0.0, 1, 1),
     (5, 0.4, 5, 0.0, 1, 0.0, 1, 1), (7, 0.3, 30, 0.0, 40, 0.0, 1, 1), (9, 0.5, 60, 0.1, 8, 0.0, 1, 1), (4, 0.2, 3, 0.0, 6, 0.0, 1, 1),
     (8, 0.1, 3, 0.0, 50, 0.0, 1, 1), (10, 0.6, 45, 0.0, 20, 0.3, 1, 1),
-    # lists of links inside articles: further reading, tags
-    (5, 1.0, 6, 1.0, 7, 1.0, 1, 0), (3, 1.0, 4, 1.0, 2, 1.0, 1, 0), (9, 1.0, 8, 1.0, 5, 1.0, 1, 0),
+    # lists of links inside articles: sources, references
+    (5, 1.0, 6, 1.0, 7, 1.0, 1, 1), (3, 1.0, 4, 1.0, 2, 1.0, 1, 1), (9, 1.0, 8, 1.0, 5, 1.0, 1, 1),
     # menus, footers, notices, adverts, forms, comments
     (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (2, 1.0, 0, 0.0, 2, 1.0, -1, 0), (8, 0.0, 1, 1.0, 10, 0.0, -1, 0), (12, 0.1, 60, 0.0, 0, 0.0, -1, 0),
     (35, 0.1, 0, 0.0, 4, 1.0, -1, 0), (60, 0.0, 5, 0.0, 55, 0.0, -1, 0),

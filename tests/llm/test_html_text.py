@@ -28,6 +28,12 @@ def test_page_without_telling_elements():
     assert main_text(f"{menu}<div>{text}</div><div>Short line.</div><div>{text}</div>{menu}", TREE) == f"{text.strip()}\nShort line.\n{text.strip()}"
 
 
+def test_lists_of_links_belong_to_the_article_unless_marked():
+    items = "".join(f"<li><a href=/{i}>Source number {i}</a></li>" for i in range(4))
+    page = f"<article><p>{'long ' * 50}</p><h2>Sources</h2><ul>{items}</ul><ul class=related-links>{items}</ul></article>"
+    assert main_text(page, TREE).split("\n")[1:] == ["Sources", *(f"Source number {i}" for i in range(4))]
+
+
 def test_links_count_words():
     block = blocks("<p>see <a>these three words</a> now</p>")[0]
     assert (block.words, block.linked) == (5, 3)
