@@ -31,6 +31,8 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "brea
                 "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "form", "gdpr", "login", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "replies", "search", "share",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# As part of a name, as in has-sidebar, these may also tell the layout of an element that holds the article.
+LAYOUT_WORDS = {"ad", "ads", "banner", "footer", "form", "header", "menu", "nav", "navbar", "navigation", "search", "sidebar", "toolbar", "widget"}
 ARTICLE = {"article", "main"}
 ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 
@@ -80,21 +82,50 @@ EXAMPLES = [Example(*row) for row in (
 )]
 
 
-def _role(tag: str, attributes: str, outer: int) -> int:
-    """The role that an element gives to what it holds, or that of the element around it."""
+class Element(NamedTuple):
+    """An element by what its tag and names say; ``parent`` is its place in the list of elements."""
+    parent: int
+    article: bool = False
+    around: bool = False
+    header: bool = False  # surroundings unless in an article
+    layout: bool = False  # if surroundings, then by a form or a layout word only
+
+
+def _element(tag: str, attributes: str, parent: int) -> Element:
     if tag in ("html", "body"):
-        return outer
-    words = {w for names in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", names.lower())} if attributes else set()
-    if outer < 0 or tag in AROUND or words & AROUND_WORDS or (tag == "header" or "header" in words) and outer < 1:
-        return -1
-    return 1 if tag in ARTICLE or words & ARTICLE_WORDS else outer
+        return Element(parent)
+    names = [re.findall(r"[a-z]+", n) for found in NAMES.findall(attributes) for n in found.lower().split()] if attributes else []
+    words = {w for name in names for w in name}
+    telling = words & (AROUND_WORDS | {"header"})
+    alone = {name[0] for name in names if len(name) == 1} - {"form"}
+    layout = tag not in (AROUND | {"header"}) - {"form"} and telling <= LAYOUT_WORDS - alone
+    return Element(parent, tag in ARTICLE or bool(words & ARTICLE_WORDS), tag in AROUND or bool(words & AROUND_WORDS),
+                   tag == "header" or "header" in words, layout)
+
+
+def _roles(elements: list[Element], holders: set[int], words: list[int]) -> list[int]:
+    """The role that each element gives to what it holds, or that of the element around it.
+
+    ``holders`` hold the article, and so does a form or layout element with most of the page's
+    ``words`` outside links; these are no surroundings, whatever their names.
+    """
+    words = words.copy()
+    for i in range(len(elements) - 1, 0, -1):
+        words[elements[i].parent] += words[i]
+    roles = [0]
+    for i, e in enumerate(elements[1:], 1):
+        outer = roles[e.parent]
+        around = (e.around or e.header and outer < 1) and i not in holders and not (e.layout and 2 * words[i] > words[0])
+        roles.append(-1 if outer < 0 or around else 1 if e.article else outer)
+    return roles
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order: character references decoded, white space as one blank, none empty."""
-    out: list[Block] = []
+    out: list[Block] = []  # with the place of their element first, then with its role
     text, linked, in_link, at, skip = [], 0, False, 0, ""
     path: list[tuple[str, int]] = [("", 0)]
+    elements, holders = [Element(0)], set()
 
     def end() -> None:
         nonlocal linked
@@ -130,13 +161,24 @@ def blocks(page: str) -> list[Block]:
                 at = close.end() if close else len(page)
         elif tag not in VOID and tag != "p" and tag not in INLINE:
             if not m[1]:
-                path.append((tag, _role(tag, m[3], path[-1][1])))
+                elements.append(e := _element(tag, m[3], path[-1][1]))
+                path.append((tag, len(elements) - 1))
+                if tag == "main" or tag == "article" and (e.layout or not e.around):
+                    for outer, i in reversed(path):  # a page has one main element, but also comments and teasers can be articles
+                        if tag == "article" and elements[i].around and not elements[i].layout:
+                            break
+                        if tag == "main" or outer in ("article", "form"):
+                            holders.add(i)
             elif any(t == tag for t, _ in path):
                 while path.pop()[0] != tag:
                     pass
     text.append(html.unescape(page[at:]))
     end()
-    return out
+    words = [0] * len(elements)
+    for b in out:
+        words[b.role] += b.words - min(b.words, b.linked)
+    roles = _roles(elements, holders, words)
+    return [b._replace(role=roles[b.role]) for b in out]
 
 
 def features(found: list[Block]) -> np.ndarray:

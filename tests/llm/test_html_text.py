@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from slatally.llm.html_text import blocks, main_text, trained_tree, with_main_text
 
 TREE = trained_tree()
@@ -34,6 +36,17 @@ def test_lists_of_links_belong_to_the_article_unless_marked():
     assert main_text(page, TREE).split("\n")[1:] == ["Sources", *(f"Source number {i}" for i in range(4))]
 
 
+@pytest.mark.parametrize("wrapped", [
+    "<form id=form1><nav>Menu</nav><article>{}</article></form>", "<form id=form1><nav>Menu</nav><div>{}</div></form>",
+    "<div class='content-sidebar-wrap'><article>{}</article><div class=sidebar>Aside</div></div>", "<main class='has-sidebar'>{}</main>",
+    "<div class='modal-open'><main>{}</main></div>", "<div class='page has-sidebar'><div>{}</div><aside>Other things</aside></div>"])
+def test_elements_around_the_article_do_not_hide_it(wrapped):
+    text = ("long " * 60).strip()
+    comments = "<section class=comments><article><p>I read all of this and liked it.</p></article></section>"
+    page = wrapped.format(f"<p>{text}</p>{comments}<form>Your name</form>")
+    assert main_text(f"<body>{page}<div class=left-sidebar><article>A teaser of something else</article></div></body>", TREE) == text
+
+
 def test_links_count_words():
     block = blocks("<p>see <a>these three words</a> now</p>")[0]
     assert (block.words, block.linked) == (5, 3)
