@@ -23,7 +23,7 @@ MIN_LENGTH = 5
 MIN_COUNT = 3
 LETTER_GROUPS = 16
 CELL_WORDS = 30_000  # most words whose trie is built in one task
-SEARCHED = 20_000  # words searched together
+SEARCHED = 100_000  # words searched together
 COMPARED = 200_000  # pairs compared together
 
 
@@ -39,7 +39,7 @@ class Spelled:
         self.counts = np.bincount(places, minlength=len(words) * LETTER_GROUPS).reshape(-1, LETTER_GROUPS)
 
     def letters(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        front, back = np.zeros((2, len(self.length), width), np.uint32)
+        front, back = np.zeros((2, len(self.length), width), np.min_scalar_type(self.codes.max(initial=0)))
         front[self.row, self.at] = self.codes
         back[self.row, self.length[self.row] - 1 - self.at] = self.codes
         return front, back
@@ -90,6 +90,12 @@ def one_edit_apart(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> np.n
     return differ.any(axis=1) & (abs(length - other) <= 1) & (same_start + same_end >= longer - 1)
 
 
+def _keys(letters: np.ndarray) -> np.ndarray:
+    """One number per row; equal rows get equal ones."""
+    factors = np.random.default_rng(0).integers(1, 2 ** 63, letters.shape[1], dtype=np.uint64) | np.uint64(1)
+    return (letters * factors).sum(axis=1, dtype=np.uint64)
+
+
 def cell_moves(depth: int) -> np.ndarray:
     """How the counts of the first ``depth`` groups and of all the rest can change by one edit."""
     units = np.vstack([np.zeros(depth + 1, int), np.eye(depth + 1, dtype=int)])
@@ -112,6 +118,9 @@ def _near_in_cell(rows: pd.DataFrame) -> pd.DataFrame:
         longer = have.length[0] - want.length  # all words of a cell have one length
         for difference, surplus, deficit in (0, 1, 1), (1, 1, 0), (-1, 0, 1):
             asking = np.flatnonzero(longer == difference)
+            # one edit leaves at least one half of the word as it is
+            half = (have.length[0] + (difference < 0)) // 2
+            start, end, asked_start, asked_end = (_keys(letters[:, :half]) for letters in (front, back, asked_front, asked_back))
             for some in np.array_split(asking, len(asking) // SEARCHED + 1):
                 for who, leaf in trie.search(want.counts[some], surplus, deficit):
                     sizes = trie.starts[leaf + 1] - trie.starts[leaf]
@@ -121,8 +130,10 @@ def _near_in_cell(rows: pd.DataFrame) -> pd.DataFrame:
                         which = np.searchsorted(ends, pair, side="right")
                         q = some[who[which]]
                         t = trie.words[trie.starts[leaf[which]] + pair - ends[which] + sizes[which]]
+                        likely = (asked_start[q] == start[t]) | (asked_end[q] == end[t])
+                        q, t = q[likely], t[likely]
                         hit = one_edit_apart((want.length[q], asked_front[q], asked_back[q]), (have.length[t], front[t], back[t]))
-                        near += np.bincount(q[hit], minlength=len(rows))
+                        np.add.at(near, q[hit], 1)
                         np.minimum.at(best, q[hit], t[hit])
     keep = rows["home"].to_numpy() | (near > 0)
     found = here.reset_index(drop=True).reindex(best[keep])
