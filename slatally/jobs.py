@@ -10,21 +10,22 @@ plain parameters.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import epoch_of, from_epoch, month_start
-from slatally.operators import intervals, lookups, outages, periods, timeline
-from slatally.operators.periods import MonthGrid, Period, month_grid, single_month
+from slatally.operators import histories, intervals, lookups, outages, periods, timeline
+from slatally.operators.periods import MonthGrid, Period, Periods, month_grid, single_month
 from slatally.operators.scope import PENALTY, REWARD, scope_ids
-from slatally.plans import ledgers, piecework, quality, reports
+from slatally.plans import catch_up, ledgers, payroll, piecework, quality, reports
 from slatally.plans.context import SlaJobs
 from slatally.sources.ledger_table import ledger_location, read_ledger, write_ledger
 from slatally.session import materialize
 from slatally.sources.tables import Sources
+from slatally.sources.tracker_load import load
 
 REPORT_MONTH = (2014, 3)
 AS_OF = date(2015, 6, 30)
@@ -119,12 +120,17 @@ def time_in_state_interval(spark: SparkSession, location: str, as_of: date = AS_
     return _interval_minutes(_jobs(spark, location), history(as_of))
 
 
+def _open_intervals(j: SlaJobs, scheme: str) -> DataFrame:
+    """When each issue of a scheme was in work: from every open, or from its creation if closed first, to the next close."""
+    scope = scope_ids(j.pairs, scheme, cfg=j.cfg).select("issue_id")
+    ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
+    return ivs.join(scope, "issue_id", "left_semi")
+
+
 def _interval_minutes(j: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     """Corrected minutes per in-scope incident and month: overlap of open intervals with the month."""
     tis = j.charged(grid, (PENALTY,)).select("issue_id", "period_start", F.lit(True).alias("charged"))
-    scope = scope_ids(j.pairs, PENALTY, cfg=j.cfg).select("issue_id")
-    ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
-    mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), grid)
+    mins = intervals.interval_minutes(_open_intervals(j, PENALTY), grid)
     return (
         tis.join(mins, ["issue_id", "period_start"], "full")
         .filter(F.col("charged").isNotNull() | (F.col("minutes") > 0))
@@ -132,6 +138,21 @@ def _interval_minutes(j: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     )
 
 
+# ticket histories ------------------------------------------------------------------
+
+def ticket_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every ticket's status, priority, resolution and assignee over time."""
+    s = _sources(spark, location)
+    return histories.ticket_history(s.issues, s.change_groups, s.change_items)
+
+
+def assignee_work_time(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Incidents and minutes in work per month and person, credited to whoever was assigned at the time."""
+    j = _jobs(spark, location)
+    assignees = histories.ticket_history(j.src.issues, j.src.change_groups, j.src.change_items, ("assignee",))
+    return histories.work_by_assignee(histories.assigned_minutes(_open_intervals(j, PENALTY), assignees, history(as_of)))
+
+
 # reports -----------------------------------------------------------------------
 
 def incident_time_report(spark: SparkSession, location: str, period: tuple[int, int] | Period | None = None) -> DataFrame:
@@ -183,18 +204,38 @@ def reward_report_interval(spark: SparkSession, location: str, period: tuple[int
     """
     j = _jobs(spark, location)
     grid = _period(period)
-    scope = scope_ids(j.pairs, REWARD, cfg=j.cfg).select("issue_id")
-    ivs = intervals.open_intervals(j.steps).unionByName(intervals.leading_close_intervals(j.bounds, j.src.issues))
-    mins = intervals.interval_minutes(ivs.join(scope, "issue_id", "left_semi"), grid)
+    mins = intervals.interval_minutes(_open_intervals(j, REWARD), grid)
     return reports.reward_rows(j, grid, minutes=mins).drop("period_start", "posted")
 
 
+REPORT_PERIODS = (
+    Period(datetime(2014, 3, 10), datetime(2014, 4, 20)),
+    Period(datetime(2014, 1, 1), datetime(2014, 4, 1)),
+    Period(datetime(2013, 1, 1), datetime(2014, 1, 1)),
+)
+
+
+def report_any_period(spark: SparkSession, location: str, report_periods: tuple[Period, ...] = REPORT_PERIODS) -> DataFrame:
+    """Penalty and reward reports for any number of periods, which may overlap, in one run."""
+    return reports.period_report(_jobs(spark, location), Periods(tuple(report_periods)))
+
+
 def component_availability(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     return reports.component_availability(_jobs(spark, location), history(as_of))
 
 
 # ledgers -------------------------------------------------------------------------
 
+def _ledger_path(spark: SparkSession, location: str | Sources, path: str | None, name: str = "ledger") -> str:
+    """``path``, or the default folder for results from the tables of a location."""
+    if path:
+        return path
+    src = _sources(spark, location)
+    if src.supplied:
+        raise ValueError("tables supplied by the caller have no default folder for results: give its path")
+    return ledger_location(spark, src.location, name)
+
+
 def penalty_ledger(spark: SparkSession, location: str, month: tuple[int, int] | None = None) -> DataFrame:
     return ledgers.penalty_ledger(_jobs(spark, location), _month(month))
 
@@ -225,21 +266,21 @@ def _written(spark: SparkSession, rows: DataFrame, path: str, scheme: str, grid:
 def penalty_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Penalty ledger of every finished month, written to the ledger table and read back."""
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark, location)
+    path = _ledger_path(spark, location, ledger_path)
     rows = ledgers.penalty_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "penalty", grid).select(*ledgers.LEDGER_COLUMNS)
 
 
 def reward_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark, location)
+    path = _ledger_path(spark, location, ledger_path)
     rows = ledgers.reward_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "reward", grid).select(*ledgers.LEDGER_COLUMNS)
 
 
 def fixed_backfill(spark: SparkSession, location: str, ledger_path: str | None = None, as_of: date = AS_OF) -> DataFrame:
     grid = history(as_of)
-    path = ledger_path or ledger_location(spark, location)
+    path = _ledger_path(spark, location, ledger_path)
     rows = ledgers.fixed_ledger(_jobs(spark, location), grid)
     return _written(spark, rows, path, "fixed", grid).select(*ledgers.LEDGER_COLUMNS)
 
@@ -248,7 +289,7 @@ def uptime_backfill(spark: SparkSession, location: str, ledger_path: str | None
     """Uptime history across both monitoring servers, routed by month to a subject format."""
     j = _jobs(spark, location)
     grid = uptime_history(as_of, j.cfg)
-    path = ledger_path or ledger_location(spark, location)
+    path = _ledger_path(spark, location, ledger_path)
     rows = outages.uptime_ledger(_signals(j), j.src.owners, grid, j.cfg)
     return _written(spark, rows, path, "uptime", grid).select(*ledgers.LEDGER_COLUMNS, "downtime_minutes")
 
@@ -274,7 +315,7 @@ def ledger_refresh(spark: SparkSession, location: str, ledger_path: str | None =
     One write job: partitions it recomputes are replaced, others are left.  The
     returned rows are the table's content after the run.
     """
-    path = ledger_path or ledger_location(spark, location)
+    path = _ledger_path(spark, location, ledger_path)
     grid = history(as_of)
     covered = {"penalty": grid, "reward": grid, "fixed": grid, "uptime": uptime_history(as_of)}
     write_ledger(all_ledgers(_jobs(spark, location), as_of), path, covered)
@@ -291,6 +332,49 @@ def person_month_totals(spark: SparkSession, location: str, ledger_path: str | N
     )
 
 
+PAID_UNTIL = (date(2014, 6, 30), datetime(2014, 7, 1))
+
+
+def ledger_restatement(
+    spark: SparkSession, location: str, as_of: date = PAID_UNTIL[0], closing: datetime = PAID_UNTIL[1]
+) -> DataFrame:
+    """What edits after the ``closing`` date change in the bonuses of the months up to ``as_of``."""
+    src = _sources(spark, location)
+    return ledgers.restatement(SlaJobs(src.known_before(closing)), SlaJobs(src), history(as_of))
+
+
+LAST_RUN = date(2015, 5, 31)
+
+
+def ledger_catch_up(
+    spark: SparkSession, location: str, ledger_path: str | None = None, last_run: date = LAST_RUN, as_of: date = AS_OF
+) -> DataFrame:
+    """Update a ledger table written at the end of ``last_run`` and list the rows that changed.
+
+    The table then equals one that :func:`ledger_refresh` writes, but only partitions with
+    changed rows are replaced.
+    """
+    since = datetime(last_run.year, last_run.month, last_run.day) + timedelta(days=1)
+    path = _ledger_path(spark, location, ledger_path)
+    return catch_up.catch_up(_sources(spark, location), path, since, history(last_run), history(as_of), uptime_history(as_of))
+
+
+def pay_sheet(
+    spark: SparkSession, location: str, ledger_path: str | None = None, unpaid_path: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """What each person gets per month from all ledgers and from piecework.
+
+    Amounts that belong to nobody in the user table are written to ``unpaid_path``.
+    """
+    unpaid_path = _ledger_path(spark, location, unpaid_path, "unpaid")
+    src = _sources(spark, location)
+    amounts = materialize(payroll.amounts(
+        ledger_refresh(spark, location, ledger_path, as_of), assignee_piecework_summary(spark, location, as_of), src.users
+    ))
+    payroll.unpaid(amounts).write.mode("overwrite").parquet(unpaid_path)
+    return payroll.pay_sheet(amounts)
+
+
 # uptime --------------------------------------------------------------------------
 
 def alert_signals(spark: SparkSession, location: str) -> DataFrame:
@@ -315,6 +399,12 @@ def uptime_interval(spark: SparkSession, location: str, as_of: date = AS_OF) ->
     return outages.uptime_interval(_signals(j), j.src.owners, uptime_history(as_of, j.cfg), j.cfg)
 
 
+def alarm_history(spark: SparkSession, location: str) -> DataFrame:
+    """When every monitored check failed, for how long, and whether anybody was reached."""
+    j = _jobs(spark, location)
+    return outages.alarm_history(j.src.alerts, j.cfg)
+
+
 def alert_audit(
     spark: SparkSession, location: str, pattern: str = ": pos-gw",
     start: datetime = datetime(2014, 3, 1), end: datetime = datetime(2014, 4, 1),
@@ -377,6 +467,18 @@ def piecework_business_days(
     return due_date_piecework(spark, location, assignee, status, period, business_days=True)
 
 
+GROUP_PERIOD = (datetime(2014, 3, 10), datetime(2014, 4, 20))
+CLOSED = 6
+
+
+def group_piecework(
+    spark: SparkSession, location: str, persons: list[str] | None = None, status: int | None = CLOSED,
+    period: tuple[datetime, datetime] = GROUP_PERIOD,
+) -> DataFrame:
+    """Piecework report of several persons, by default the on-call group; no ``status`` means any."""
+    return piecework.group_piecework(_sources(spark, location), *period, persons=persons, status=status)
+
+
 def late_closings(
     spark: SparkSession, location: str, period: tuple[datetime, datetime] = PIECEWORK_PERIOD
 ) -> DataFrame:
@@ -401,6 +503,13 @@ def group_members(spark: SparkSession, location: str) -> DataFrame:
     return piecework.group_members(_sources(spark, location))
 
 
+# loading -----------------------------------------------------------------------------
+
+def tracker_load(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write clean copies of the tracker's tables under ``target``, set orphaned rows aside, and count both."""
+    return load(_sources(spark, location), _ledger_path(spark, location, target, "tracker"))
+
+
 # lookups ---------------------------------------------------------------------------
 
 def component_params(spark: SparkSession, location: str) -> DataFrame:

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatally.functions.timefn import add_months_ntz, minute_index, month_start
-from slatally.operators.periods import MonthGrid, Period
-from slatally.operators.sequence import next_at_or_after
+from slatally.operators.periods import Grid, MonthGrid
+from slatally.operators.sequence import bucket_of, next_at_or_after
 from slatally.operators.timeline import CLOSE
 
 
 def opens_with_close(steps: DataFrame) -> DataFrame:
     """Distinct open times per issue with ``next_close``: the first close at or after them."""
-    distinct = steps.select("issue_id", "ts", (F.col("state") == CLOSE).alias("is_close")).distinct()
-    paired = next_at_or_after(distinct, ["issue_id"], "ts", F.to_date("ts"), F.col("is_close"), out="next_close")
+    bucket = bucket_of(steps, F.to_date("ts")).alias("bucket")
+    distinct = steps.select("issue_id", "ts", (F.col("state") == CLOSE).alias("is_close"), bucket).distinct()
+    paired = next_at_or_after(distinct, ["issue_id"], "ts", F.col("bucket"), F.col("is_close"), out="next_close")
     return paired.filter(~F.col("is_close")).select("issue_id", "ts", "next_close")
 
 
@@ -46,14 +47,14 @@ def leading_close_intervals(bounds: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
-def interval_minutes(intervals: DataFrame, grid: MonthGrid | Period) -> DataFrame:
+def interval_minutes(intervals: DataFrame, grid: Grid) -> DataFrame:
     """Per (issue, month): Σ M(min(end, E)) − M(max(start, B)) over intervals, positive parts only."""
     months = intervals.select(
         "issue_id", "start", "end",
         grid.overlapping(F.col("start"), F.col("end")).alias("period_start"),
     )
     e = grid.end_of("period_start")
-    part = minute_index(F.least(F.coalesce("end", e), e)) - minute_index(F.greatest("start", "period_start"))
+    part = minute_index(F.least(F.coalesce("end", e), e)) - minute_index(F.greatest("start", grid.start_of("period_start")))
     return months.groupBy("issue_id", "period_start").agg(
         F.sum(F.when(part > 0, part).otherwise(F.lit(0))).alias("minutes")
     )

@@ -19,8 +19,7 @@ from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, month_start, ntz, periods_holding
 from slatally.operators.lookups import services
 from slatally.operators.periods import MonthGrid
-from slatally.operators.sequence import next_at_or_after
-from slatally.session import materialize
+from slatally.operators.sequence import bucket_of, in_stretches, next_at_or_after
 
 OLD, NEW = "old", "new"
 
@@ -82,10 +81,9 @@ def month_format(period_start: Column, cfg: SlaConfig = DEFAULT) -> Column:
 def paired_problems(signals: DataFrame) -> DataFrame:
     """Distinct PROBLEM times per (service, format) with the first OK at or after each (``next_ok``)."""
     # Pairing reads the signals twice; stored once, they cost one scan of the alerts.
-    distinct = materialize(signals.select("service", "format", "clock", "is_ok").distinct())
-    paired = next_at_or_after(
-        distinct, ["service", "format"], "clock", F.floor(F.col("clock") / 86400), F.col("is_ok"), out="next_ok"
-    )
+    distinct = in_stretches(signals.select("service", "format", "clock", "is_ok").distinct(), ["service", "format"], "clock")
+    bucket = bucket_of(distinct, F.floor(F.col("clock") / 86400))
+    paired = next_at_or_after(distinct, ["service", "format"], "clock", bucket, F.col("is_ok"), out="next_ok")
     return paired.filter(~F.col("is_ok")).select("service", "format", "clock", "next_ok")
 
 
@@ -186,3 +184,36 @@ def uptime_interval(signals: DataFrame, owners: DataFrame, grid: MonthGrid, cfg:
         "service", "period_start", dm.alias("downtime_minutes"),
         uptime_bonus(dm, cfg, margin=1.0 - cfg.uptime_target).alias("bonus"),
     )
+
+
+def alarm_history(alerts: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
+    """Every alarm of every check, host checks included, with the notices sent while it lasted.
+
+    PROBLEM alerts that share the first OK at or after them are one alarm, which starts with
+    the earliest of them; without a later OK it never ended.  ``recipients`` counts who was
+    written to, ``reached`` those among them who got at least one notice.
+    """
+    subject, reading = F.col("subject"), F.lit(None)
+    for affix, is_ok in ((cfg.old_ok_suffix, True), (cfg.old_problem_suffix, False)):
+        check = F.struct(F.expr(f"substring(subject, 1, length(subject) - {len(affix)})").alias("check_name"), F.lit(is_ok).alias("is_ok"))
+        reading = F.when(subject.endswith(affix), check).otherwise(reading)
+    for affix, is_ok in ((cfg.new_ok_prefix, True), (cfg.new_problem_prefix, False)):
+        check = F.struct(F.substring(subject, len(affix) + 1, 1 << 30).alias("check_name"), F.lit(is_ok).alias("is_ok"))
+        reading = F.when(subject.startswith(affix), check).otherwise(reading)
+    read = alerts.select("server", "alertid", "clock", "sendto", "status", reading.alias("r")).filter("r IS NOT NULL")
+    notices = read.dropDuplicates(["server", "alertid"]).groupBy("r.check_name", "r.is_ok", "clock", "sendto").agg(
+        F.count(F.lit(1)).alias("notices"), F.max((F.col("status") == 1).cast("int")).alias("sent")
+    )
+    notices = in_stretches(notices, ["check_name"], "clock")
+    bucket = bucket_of(notices, F.floor(F.col("clock") / 86400))
+    problems = next_at_or_after(notices, ["check_name"], "clock", bucket, F.col("is_ok"), out="over").filter(~F.col("is_ok"))
+    per_person = problems.groupBy("check_name", "over", "sendto").agg(
+        F.min("clock").alias("began"), F.sum("notices").alias("notices"), F.max("sent").alias("sent")
+    )
+    return per_person.groupBy("check_name", "over").agg(
+        F.min("began").alias("began"), F.sum("notices").alias("notices"), F.count("sendto").alias("recipients"),
+        F.count(F.when(F.col("sent") == 1, F.col("sendto"))).alias("reached"),
+    ).select(
+        "check_name", from_epoch("began").alias("start_time"), from_epoch("over").alias("end_time"),
+        (F.col("over") - F.col("began")).alias("seconds"), "notices", "recipients", "reached",
+    )

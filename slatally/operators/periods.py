@@ -1,4 +1,4 @@
-"""Reporting periods ``[B, E]``: calendar months as a small generated table, or one period of any length.
+"""Reporting periods ``[B, E]``: calendar months as a small generated table, or periods of any length.
 
 A backfill is one plan over a grid of months instead of a loop of per-month
 runs.  The grid is generated from two dates, so its size is bounded by the
@@ -93,6 +93,9 @@ class MonthGrid:
         """Starts of the months ``[B, E]`` that hold ``ts``, as an array."""
         return F.filter(periods_holding(ts), self.contains)
 
+    def start_of(self, period: str) -> Column:
+        return F.col(period)
+
     def end_of(self, period_start: str) -> Column:
         return add_months_ntz(period_start, 1)
 
@@ -122,10 +125,47 @@ class Period:
         """The period's start if it holds ``ts``, as an array."""
         return self._when(F.col(ts).between(ntz(self.start), ntz(self.end)))
 
+    def start_of(self, period: str) -> Column:
+        return F.col(period)
+
     def end_of(self, period_start: str) -> Column:
         return ntz(self.end)
 
 
+@dataclass(frozen=True)
+class Periods:
+    """Several periods of any length, which may overlap and share their starts.
+
+    Rows name their period by both of its bounds, a struct in the column ``period_start``.
+    """
+
+    periods: tuple[Period, ...]
+
+    def _where(self, met) -> Column:
+        bounds = F.array(*[F.struct(ntz(p.start).alias("start"), ntz(p.end).alias("end")) for p in dict.fromkeys(self.periods)])
+        return F.filter(bounds, met)
+
+    def overlapping(self, first: Column, last: Column) -> Column:
+        """The periods that end after ``first`` and start no later than ``last`` (null bounds are open), exploded."""
+        open_bound = F.lit(True)
+        return F.explode(self._where(
+            lambda p: F.coalesce(first < p["end"], open_bound) & F.coalesce(last >= p["start"], open_bound)
+        ))
+
+    def holding(self, ts: str) -> Column:
+        """The periods that hold ``ts``, both bounds included, as an array."""
+        return self._where(lambda p: F.col(ts).between(p["start"], p["end"]))
+
+    def start_of(self, period: str) -> Column:
+        return F.col(period)["start"]
+
+    def end_of(self, period: str) -> Column:
+        return F.col(period)["end"]
+
+
+Grid = MonthGrid | Period | Periods
+
+
 def single_month(year: int, month: int) -> MonthGrid:
     d = date(year, month, 1)
     return MonthGrid(d, d)

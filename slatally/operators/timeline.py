@@ -13,8 +13,8 @@ Pipeline (all DataFrame operators, one plan for every issue and month):
    the 1900-epoch artefact, which ``unbalanced`` flags).
 
 Skew: one ticket may hold a large share of all steps.  Nothing here gathers an
-issue's whole history in one task: numbering runs in windows per (issue, day)
-with per-day offsets carried by a small per-issue window over day totals, and
+issue's whole history in one task: numbering runs in windows per (issue, stretch
+of time) with offsets carried by a small per-issue window over stretch totals, and
 every per-issue or per-month reduction is a partial (map-side) aggregate.
 """
 
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import minute_index, ntz
-from slatally.operators.periods import MonthGrid, Period
+from slatally.operators.periods import Grid, MonthGrid
+from slatally.operators.sequence import bucket_of
 
 OPEN, CLOSE = "open", "close"
 
@@ -89,35 +90,36 @@ def numbered_steps(steps: DataFrame) -> DataFrame:
     ``numb - 1`` has the same state; that can only happen for a step alone at
     its time, whose previous time group then holds a step of the same state.
 
-    Both are computed per (issue, day): a day's offset is the count of the
-    issue's steps on earlier days, and the state flags of the previous day's
-    last time group are carried in for the first group of a day.
+    Both are computed per issue and stretch of time (see
+    :mod:`slatally.operators.sequence`): a stretch's offset is the count of the
+    issue's steps in earlier ones, and the state flags of the previous stretch's
+    last time group are carried in for the first group of a stretch.
     """
-    s = steps.withColumn("day", F.to_date("ts")).withColumn("us", _micros(F.col("ts")))
+    s = steps.withColumn("bucket", bucket_of(steps, F.to_date("ts"))).withColumn("us", _micros(F.col("ts")))
     is_open = (F.col("state") == OPEN).cast("int")
     is_close = (F.col("state") == CLOSE).cast("int")
 
-    days = s.groupBy("issue_id", "day").agg(
-        F.count(F.lit(1)).alias("n_day"),
+    buckets = s.groupBy("issue_id", "bucket").agg(
+        F.count(F.lit(1)).alias("n_bucket"),
         F.max("us").alias("last_us"),
         F.max(F.when(is_open == 1, F.col("us"))).alias("last_open_us"),
         F.max(F.when(is_close == 1, F.col("us"))).alias("last_close_us"),
     )
-    by_issue = Window.partitionBy("issue_id").orderBy("day")
-    days = days.select(
-        "issue_id", "day",
+    by_issue = Window.partitionBy("issue_id").orderBy("bucket")
+    buckets = buckets.select(
+        "issue_id", "bucket",
         F.coalesce(
-            F.sum("n_day").over(by_issue.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("n_bucket").over(by_issue.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("offset"),
         F.lag(F.col("last_open_us") == F.col("last_us")).over(by_issue).alias("carry_open"),
         F.lag(F.col("last_close_us") == F.col("last_us")).over(by_issue).alias("carry_close"),
     )
 
-    in_day = Window.partitionBy("issue_id", "day").orderBy("us")
-    upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
-    here = in_day.rangeBetween(0, 0)
-    before = in_day.rangeBetween(Window.unboundedPreceding, -1)
-    w = s.join(days, ["issue_id", "day"]).select(
+    in_bucket = Window.partitionBy("issue_id", "bucket").orderBy("us")
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, 0)
+    here = in_bucket.rangeBetween(0, 0)
+    before = in_bucket.rangeBetween(Window.unboundedPreceding, -1)
+    w = s.join(buckets, ["issue_id", "bucket"]).select(
         "item_id", "issue_id", "ts", "state", "offset", "carry_open", "carry_close",
         F.count(F.lit(1)).over(upto).alias("local_numb"),
         F.count(F.lit(1)).over(here).alias("n_here"),
@@ -141,7 +143,7 @@ def numbered_steps(steps: DataFrame) -> DataFrame:
     )
 
 
-def period_counts(numbered: DataFrame, grid: MonthGrid | Period) -> DataFrame:
+def period_counts(numbered: DataFrame, grid: Grid) -> DataFrame:
     """Kept steps inside each month ``[B, E]`` reduced per (issue, month).
 
     Columns: ``issue_id, period_start, n_open, n_close, sum_open_m, sum_close_m,
@@ -174,7 +176,7 @@ def period_counts(numbered: DataFrame, grid: MonthGrid | Period) -> DataFrame:
 def active_months(
     issues: DataFrame,
     bounds: DataFrame,
-    grid: MonthGrid | Period,
+    grid: Grid,
     defer_changes: bool = False,
 ) -> DataFrame:
     """Months each issue is charged: not closed for good before B, not first opened at or after E.
@@ -198,7 +200,7 @@ def _zero(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0).cast("long"))
 
 
-def time_in_state(active: DataFrame, counts: DataFrame, grid: MonthGrid | Period, cfg: SlaConfig = DEFAULT) -> DataFrame:
+def time_in_state(active: DataFrame, counts: DataFrame, grid: Grid, cfg: SlaConfig = DEFAULT) -> DataFrame:
     """Minutes in work per active (issue, month), counted the way the schemes count them.
 
     ``minutes = (ΣM(closes) or M(E)) − (ΣM(opens) or M(B))`` over the month's kept
@@ -206,7 +208,7 @@ def time_in_state(active: DataFrame, counts: DataFrame, grid: MonthGrid | Period
     1899-12-31 without one.
     """
     e = grid.end_of("period_start")
-    m_b, m_e = minute_index("period_start"), minute_index(e)
+    m_b, m_e = minute_index(grid.start_of("period_start")), minute_index(e)
     opens = _zero("n_open") + _zero("synth_open")
     closes = _zero("n_close") + _zero("synth_close")
     close_sum = _zero("sum_close_m") + _zero("synth_close") * m_e

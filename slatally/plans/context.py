@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.operators import lookups, scope, timeline
-from slatally.operators.periods import MonthGrid, Period
-from slatally.session import materialize
+from slatally.operators.periods import Grid
+from slatally.operators.sequence import in_stretches
 from slatally.sources.tables import Sources
 
 
@@ -26,14 +26,14 @@ class SlaJobs:
         self.cfg = cfg
         self.checkpoint_steps = checkpoint_steps
         self.spark = src.spark
-        self._counts: dict[MonthGrid | Period, DataFrame] = {}
+        self._counts: dict[Grid, DataFrame] = {}
 
     # change log -------------------------------------------------------------
     @cached_property
     def steps(self) -> DataFrame:
         """Status steps, materialised once: bounds, numbering and day totals all read them."""
         steps = timeline.status_steps(self.src.change_groups, self.src.change_items, self.cfg)
-        return materialize(steps) if self.checkpoint_steps else steps
+        return in_stretches(steps, ["issue_id"], "ts") if self.checkpoint_steps else steps
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -43,7 +43,7 @@ class SlaJobs:
     def numbered(self) -> DataFrame:
         return timeline.numbered_steps(self.steps)
 
-    def counts(self, grid: MonthGrid | Period) -> DataFrame:
+    def counts(self, grid: Grid) -> DataFrame:
         if grid not in self._counts:
             self._counts[grid] = timeline.period_counts(self.numbered, grid)
         return self._counts[grid]
@@ -85,7 +85,7 @@ class SlaJobs:
         return i.join(self.fields.select("issue_id", "responsible"), "issue_id", "left")
 
     # time in state ------------------------------------------------------------
-    def charged(self, grid: MonthGrid | Period, schemes: tuple[str, ...], defer_changes: bool = False) -> DataFrame:
+    def charged(self, grid: Grid, schemes: tuple[str, ...], defer_changes: bool = False) -> DataFrame:
         """Time-in-state rows of the scoped issues of ``schemes`` for every period of ``grid``."""
         ids = scope.scope_ids(self.pairs, *schemes, cfg=self.cfg)
         if not defer_changes:

@@ -141,3 +141,19 @@ def fixed_ledger(jobs: SlaJobs, grid: MonthGrid) -> DataFrame:
         (F.col("fee") / F.col("n")).alias("bonus"), F.lit(-1).alias("issueid"),
     )
     return to_ledger(out)
+
+
+def restatement(paid: SlaJobs, due: SlaJobs, grid: MonthGrid) -> DataFrame:
+    """What each person was paid per scheme, month and component, what is due now, and the difference.
+
+    ``paid`` holds the tickets and edits known when the months were paid, ``due`` all of them.
+    """
+    def amounts(jobs: SlaJobs, column: str) -> DataFrame:
+        ledgers = (("penalty", penalty_ledger(jobs, grid)), ("reward", reward_ledger(jobs, grid)))
+        rows = [rows.select(F.lit(scheme).alias("scheme"), *key, F.col("bonus").alias(column)) for scheme, rows in ledgers]
+        return rows[0].unionByName(rows[1])
+
+    key = ["period_start", "component", "person_uid"]
+    both = amounts(paid, "paid").unionByName(amounts(due, "due"), allowMissingColumns=True)
+    sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("paid", "due")]
+    return both.groupBy("scheme", *key).agg(*sums).withColumn("correction", F.col("due") - F.col("paid"))

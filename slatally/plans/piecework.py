@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import days_between, ntz, periods_holding, week_index
-from slatally.operators.lookups import constants
+from slatally.operators.lookups import constants, name_key
 from slatally.operators.periods import MonthGrid
 from slatally.sources.tables import Sources
 
@@ -64,6 +64,13 @@ def _price(days_late: Column, cfg: SlaConfig) -> Column:
     )
 
 
+def _priced(rows: DataFrame, cfg: SlaConfig, business_days: bool = False) -> DataFrame:
+    d = days_between("duedate", "closed")
+    if business_days:
+        d = d - 2 * (week_index("closed") - week_index("duedate"))
+    return rows.withColumn("days_late", d.cast("int")).withColumn("price", _price(F.col("days_late"), cfg))
+
+
 def priced_closings(
     src: Sources,
     periods: Column,
@@ -79,11 +86,7 @@ def priced_closings(
     ``periods`` maps a ``closed`` column to the array of period starts holding it.
     """
     c = closings(src, start, end, cfg).select("issue_id", "closed", F.explode(periods).alias("period_start"))
-    rows = c.join(piecework_tickets(src, cfg, assignee, status), "issue_id")
-    d = days_between("duedate", "closed")
-    if business_days:
-        d = d - 2 * (week_index("closed") - week_index("duedate"))
-    rows = rows.withColumn("days_late", d.cast("int")).withColumn("price", _price(F.col("days_late"), cfg))
+    rows = _priced(c.join(piecework_tickets(src, cfg, assignee, status), "issue_id"), cfg, business_days)
     return rows.select("period_start", *COLUMNS).dropDuplicates(["period_start", "pkey", "closed"])
 
 
@@ -110,6 +113,24 @@ def due_date_piecework(
     return rows.select(*COLUMNS).orderBy("pkey", "closed")
 
 
+def group_piecework(
+    src: Sources, start: datetime, end: datetime, persons: list[str] | None = None, status: int | None = None, cfg: SlaConfig = DEFAULT
+) -> DataFrame:
+    """Closings between ``start`` and ``end`` (inclusive) of several persons' tickets, by default the on-call group's.
+
+    Names compare ignoring case and trailing spaces.
+    """
+    if persons is None:
+        names = group_members(src, cfg)
+    else:
+        names = src.spark.createDataFrame([(p,) for p in persons], "user_name string")
+    tickets = piecework_tickets(src, cfg, status=status).withColumn("person", name_key("assignee")).join(
+        names.select(name_key("user_name").alias("person")), "person", "left_semi"
+    )
+    rows = _priced(closings(src, ntz(start), ntz(end), cfg).distinct().join(tickets, "issue_id"), cfg)
+    return rows.select("person", "issue_id", *[c for c in COLUMNS if c != "assignee"]).orderBy("person", "pkey", "closed")
+
+
 def late_closings(src: Sources, start: datetime, end: datetime, cfg: SlaConfig = DEFAULT) -> DataFrame:
     rows = priced_closings(src, _one_period(start, end), ntz(start), ntz(end), cfg)
     return rows.filter(F.col("days_late") > 0).select(*COLUMNS).orderBy("pkey", "closed")

@@ -1,7 +1,7 @@
 """Service-level reports: minutes in work, availability, payout and reward prices.
 
-Every function works on a :class:`MonthGrid`, so a one-month report and a
-multi-year history are the same plan, or on a single :class:`Period`.  Reports
+Every function works on a grid of months, so a one-month report and a
+multi-year history are the same plan, or on one or several periods of any length.  Reports
 first compute narrow rows (issue, component, period, weighted minutes) and store
 them once.  Per-component totals (availability ``q``) are partial aggregates of
 them, joined back; the total table is bounded by components × periods, so the
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatally.operators.periods import MonthGrid, Period
+from slatally.operators.periods import Grid, Periods
 from slatally.operators.scope import INCIDENT_REPORT, PENALTY, REWARD
 from slatally.plans.context import SlaJobs
 from slatally.session import materialize
@@ -38,7 +38,7 @@ def _with_details(jobs: SlaJobs, rows: DataFrame) -> DataFrame:
     return rows.join(jobs.issue_details, "issue_id", "left").join(jobs.priority_names, "priority", "left")
 
 
-def incident_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
+def incident_rows(jobs: SlaJobs, grid: Grid) -> DataFrame:
     """Resolved incidents with minutes in work and priority weight, per component and month."""
     tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
     return _with_details(jobs, _weighted(jobs, INCIDENT_REPORT, tis)).select(
@@ -50,7 +50,7 @@ def _override_or(k: F.Column) -> F.Column:
     return F.coalesce(F.col("override"), k)
 
 
-def penalty_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
+def penalty_rows(jobs: SlaJobs, grid: Grid) -> DataFrame:
     """Penalty-scheme incident rows with weighted downtime ``k`` and ``ti`` (no component totals)."""
     tis = jobs.charged(grid, (PENALTY, INCIDENT_REPORT))
     return (
@@ -60,7 +60,7 @@ def penalty_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
     )
 
 
-def availability_rows(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
+def availability_rows(jobs: SlaJobs, grid: Grid) -> DataFrame:
     """Penalty-scheme rows: weighted downtime ``k``/``ti`` with the component's ``q`` and ``money``."""
     rows = materialize(penalty_rows(jobs, grid))
     totals = component_totals(rows, jobs).select("component_id", "period_start", "q", "money")
@@ -86,7 +86,7 @@ def component_totals(rows: DataFrame, jobs: SlaJobs) -> DataFrame:
     )
 
 
-def component_availability(jobs: SlaJobs, grid: MonthGrid | Period) -> DataFrame:
+def component_availability(jobs: SlaJobs, grid: Grid) -> DataFrame:
     return component_totals(penalty_rows(jobs, grid), jobs)
 
 
@@ -102,8 +102,8 @@ def max_payout(jobs: SlaJobs) -> DataFrame:
     )
 
 
-def reward_rows(jobs: SlaJobs, grid: MonthGrid | Period, minutes: DataFrame | None = None) -> DataFrame:
-    """Reward-scheme rows: incidents priced by normalised availability, changes at a flat price.
+def reward_prices(jobs: SlaJobs, grid: Grid, minutes: DataFrame | None = None) -> DataFrame:
+    """Reward-scheme incidents priced by normalised availability and changes at a flat price, without details.
 
     ``minutes`` (``issue_id, period_start, minutes``) replaces the counted
     minutes, for example by corrected interval minutes (0 where it has no
@@ -137,7 +137,7 @@ def reward_rows(jobs: SlaJobs, grid: MonthGrid | Period, minutes: DataFrame | No
     totals = rows.groupBy("component_id", "period_start").agg(F.sum("ti").alias("sum_ti"))
     q = F.lit(1.0) - F.col("sum_ti") / F.lit(float(cfg.month_minutes))
     qpl = F.coalesce(F.col("qpl"), F.lit(0.0))
-    priced = (
+    return (
         rows.join(totals, ["component_id", "period_start"])
         .withColumn("qn", F.try_divide(q - qpl, F.lit(1.0) - qpl))
         .withColumn(
@@ -146,8 +146,29 @@ def reward_rows(jobs: SlaJobs, grid: MonthGrid | Period, minutes: DataFrame | No
         )
         .filter(F.col("issue_max_price") != 0)
     )
-    return _with_details(jobs, priced).select(
+
+
+def reward_rows(jobs: SlaJobs, grid: Grid, minutes: DataFrame | None = None) -> DataFrame:
+    """Rows of :func:`reward_prices` with summaries, names and dates."""
+    return _with_details(jobs, reward_prices(jobs, grid, minutes)).select(
         "period_start", "component_id", "issue_id", "pkey", "summary",
         F.col("type_name").alias("issue_type"), "priority_name", "minutes", "responsible", "created",
         "factor", "issue_max_price", "k", "ti", "qn", "price", "posted",
     )
+
+
+def period_report(jobs: SlaJobs, periods: Periods) -> DataFrame:
+    """Penalty and reward report rows of several periods in one plan.
+
+    Each period is a grouping key of its own, so overlapping periods don't mix.
+    ``quality`` is the component's availability (normalised for rewards), ``amount`` its
+    payout under the penalty scheme and the issue's price under the reward scheme.
+    """
+    penalty = materialize(penalty_rows(jobs, periods))
+    totals = component_totals(penalty, jobs).select("component_id", "period_start", F.col("q").alias("quality"), F.col("money").alias("amount"))
+    penalty = penalty.join(totals, ["component_id", "period_start"]).withColumn("scheme", F.lit(PENALTY))
+    reward = reward_prices(jobs, periods).withColumnsRenamed({"qn": "quality", "price": "amount"}).withColumn("scheme", F.lit(REWARD))
+    columns = ["component_id", "issue_id", "minutes", "ti", "quality", "amount"]
+    return penalty.select("scheme", "period_start", *columns).unionByName(reward.select("scheme", "period_start", *columns)).select(
+        "scheme", periods.start_of("period_start").alias("period_start"), periods.end_of("period_start").alias("period_end"), *columns
+    )

@@ -30,9 +30,11 @@ LEDGER_COLUMNS = [
 ]
 
 
-def write_ledger(rows: DataFrame, path: str, covered: dict[str, MonthGrid], scheme: str | None = None) -> None:
+def write_ledger(rows: DataFrame, path: str, covered: dict[str, MonthGrid] | DataFrame, scheme: str | None = None) -> None:
     """Replace the (scheme, month) partitions that ``covered`` names, with or without rows in ``rows``.
 
+    ``covered`` gives a grid of months per scheme, or single months as ``scheme, period_start`` rows.
+
     ``rows`` holds the ledger columns and either a ``scheme`` column or the
     ``scheme`` argument; ``downtime_minutes`` is optional.
     """
@@ -41,9 +43,12 @@ def write_ledger(rows: DataFrame, path: str, covered: dict[str, MonthGrid], sche
         df = df.withColumn("downtime_minutes", F.lit(None).cast("double"))
     cols = [c.split(" ")[0] for c in LEDGER_DDL.split(", ")]
     df = df.select(*cols)
-    for name, grid in covered.items():
-        markers = grid.frame(rows.sparkSession).select("period_start", F.lit(name).alias("scheme"))
-        df = df.unionByName(markers, allowMissingColumns=True)
+    if isinstance(covered, dict):
+        markers = [grid.frame(rows.sparkSession).select("period_start", F.lit(name).alias("scheme")) for name, grid in covered.items()]
+    else:
+        markers = [covered.select("scheme", "period_start")]
+    for months in markers:
+        df = df.unionByName(months, allowMissingColumns=True)
     (
         df
         .hint("rebalance", "scheme", "period_start")

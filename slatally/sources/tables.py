@@ -9,9 +9,13 @@ columns a plan selects reach the scan: Catalyst prunes the rest.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatally.functions.timefn import ntz
+
 # Declared column types of every source table, in storage order.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "issues": [
@@ -105,6 +109,7 @@ class Sources:
     def __init__(self, spark: SparkSession, location: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
+        self.supplied = bool(overrides)  # some tables are not those of the location
         self._cache: dict[str, DataFrame] = {}
         for name, df in (overrides or {}).items():
             self._cache[name] = conform(df, name)
@@ -123,8 +128,14 @@ class Sources:
 
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy of this bundle with one table replaced (used by incremental jobs)."""
-        other = Sources(self.spark, self.location)
-        other._cache = dict(self._cache)
-        other._cache[name] = conform(df, name)
-        return other
+        return Sources(self.spark, self.location, self._cache | {name: df})
+
+    def known_before(self, when: datetime) -> "Sources":
+        """This bundle without the tickets, edits and alerts that came later; everything else is as it is now."""
+        early, clock = F.col("created") < ntz(when), F.lit(int((when - datetime(1970, 1, 1)).total_seconds()))
+        return (
+            self.with_table("issues", self.issues.filter(early))
+            .with_table("change_groups", self.change_groups.filter(early))
+            .with_table("alerts", self.alerts.filter(F.col("clock") < clock))
+        )
 
