@@ -325,6 +325,73 @@ WHERE l.o IS NOT NULL AND (l.c IS NULL OR l.o > l.c)
 GROUP BY pp.component_id"""
 
 
+TICKET_HISTORY = """
+WITH g AS (SELECT DISTINCT id, issueid, created FROM change_groups),
+it AS (SELECT DISTINCT id, groupid, lower(rtrim(field)) AS field, oldvalue, newvalue FROM change_items),
+changes AS (
+  SELECT i.id AS issue_id, it.field, g.created AS ts, it.id AS item_id, it.oldvalue, it.newvalue, i.created
+  FROM it JOIN g ON g.id = it.groupid JOIN issues i ON i.id = g.issueid
+  WHERE it.field IN ('status', 'priority', 'resolution', 'assignee')
+),
+points AS (
+  SELECT issue_id, field, ts, newvalue AS value FROM changes
+  QUALIFY row_number() OVER (PARTITION BY issue_id, field, ts ORDER BY item_id DESC) = 1
+  UNION ALL
+  SELECT issue_id, field, created, oldvalue FROM (
+    SELECT * FROM changes QUALIFY row_number() OVER (PARTITION BY issue_id, field ORDER BY ts, item_id) = 1
+  ) WHERE ts > created
+  UNION ALL
+  SELECT i.id, f.field, i.created,
+         CASE f.field WHEN 'status' THEN i.issuestatus::VARCHAR WHEN 'priority' THEN i.priority::VARCHAR
+                      WHEN 'resolution' THEN i.resolution::VARCHAR ELSE i.assignee END
+  FROM issues i CROSS JOIN (VALUES ('status'), ('priority'), ('resolution'), ('assignee')) f(field)
+  WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE c.issue_id = i.id AND c.field = f.field)
+),
+differing AS (
+  SELECT * FROM points
+  WINDOW w AS (PARTITION BY issue_id, field ORDER BY ts)
+  QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w
+)
+SELECT issue_id, field, ts AS valid_from, lead(ts) OVER (PARTITION BY issue_id, field ORDER BY ts) AS valid_to, value
+FROM differing"""
+
+ALARM_HISTORY = """
+WITH a AS (SELECT DISTINCT * FROM alerts),
+s AS (
+  SELECT clock, sendto, status,
+         CASE WHEN subject LIKE 'PROBLEM: %' THEN substr(subject, 10) WHEN subject LIKE 'OK: %' THEN substr(subject, 5)
+              WHEN subject LIKE '%:PROBLEM' THEN left(subject, length(subject) - 8) ELSE left(subject, length(subject) - 3) END AS check_name,
+         subject LIKE 'OK: %' OR (subject LIKE '%:OK' AND subject NOT LIKE 'PROBLEM: %') AS is_ok
+  FROM a WHERE subject LIKE 'PROBLEM: %' OR subject LIKE 'OK: %' OR subject LIKE '%:PROBLEM' OR subject LIKE '%:OK'
+),
+p AS (
+  SELECT *, min(clock) FILTER (WHERE is_ok) OVER (PARTITION BY check_name ORDER BY clock RANGE BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS over_at
+  FROM s
+)
+SELECT check_name, TIMESTAMP '1970-01-01' + to_seconds(min(clock)) AS start_time, TIMESTAMP '1970-01-01' + to_seconds(over_at) AS end_time,
+       over_at - min(clock) AS seconds, count(*) AS notices, count(DISTINCT sendto) AS recipients,
+       count(DISTINCT sendto) FILTER (WHERE status = 1) AS reached
+FROM p WHERE NOT is_ok GROUP BY check_name, over_at"""
+
+TRACKER_LOAD = """
+WITH raw AS (
+  SELECT 'issues' AS t, count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM issues)) AS d FROM issues
+  UNION ALL SELECT 'links', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM links)) FROM links
+  UNION ALL SELECT 'change_groups', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM change_groups)) FROM change_groups
+  UNION ALL SELECT 'change_items', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM change_items)) FROM change_items
+  UNION ALL SELECT 'custom_fields', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM custom_fields)) FROM custom_fields
+),
+clean AS (
+  SELECT 'issues' AS t, count(*) AS k FROM (SELECT DISTINCT * FROM issues)
+  UNION ALL SELECT 'links', count(*) FROM (SELECT DISTINCT * FROM links WHERE source_node_id IN (SELECT id FROM issues))
+  UNION ALL SELECT 'change_groups', count(*) FROM (SELECT DISTINCT * FROM change_groups WHERE issueid IN (SELECT id FROM issues))
+  UNION ALL SELECT 'change_items', count(*) FROM (SELECT DISTINCT * FROM change_items
+    WHERE groupid IN (SELECT id FROM change_groups WHERE issueid IN (SELECT id FROM issues)))
+  UNION ALL SELECT 'custom_fields', count(*) FROM (SELECT DISTINCT * FROM custom_fields WHERE issue IN (SELECT id FROM issues))
+)
+SELECT t AS table_name, n AS rows_in, n - d AS repeats, d - k AS orphans, k AS kept FROM raw JOIN clean USING (t)"""
+
+
 ALL: dict[str, str] = {
     "status_steps": STATUS_STEPS,
     "lifecycle_bounds": LIFECYCLE_BOUNDS,
@@ -352,6 +419,9 @@ ALL: dict[str, str] = {
     "fixed_backfill": FIXED_BACKFILL,
     "uptime_backfill": UPTIME_BACKFILL,
     "uptime_interval": UPTIME_INTERVAL,
+    "ticket_history": TICKET_HISTORY,
+    "alarm_history": ALARM_HISTORY,
+    "tracker_load": TRACKER_LOAD,
     # A stream's content after the whole input has arrived equals the batch result.
     "outage_stream": OUTAGE_LIST,
     "uptime_stream": UPTIME_BACKFILL,
