@@ -375,6 +375,23 @@ def pay_sheet(
     return payroll.pay_sheet(amounts)
 
 
+# factors that each scenario sets, by priority id: weights, budgets, planned availability and prices
+SCENARIOS = {
+    "current": {},
+    "target": {997: 0.99},
+    "prices": {998: 200, 999: 250},
+    "weights": {1: 2.0, 2: 1.0},
+    "budget": {995: 6000, 996: 5000, 1000: 4000},
+}
+
+
+def rate_card_scenarios(
+    spark: SparkSession, location: str, scenarios: dict[str, dict[int, float]] = SCENARIOS, as_of: date = AS_OF
+) -> DataFrame:
+    """What the penalty, reward and fixed-fee schemes would have paid under other rate cards."""
+    return ledgers.scenario_totals(SlaJobs(_sources(spark, location), store_charged=True), scenarios, history(as_of))
+
+
 # uptime --------------------------------------------------------------------------
 
 def alert_signals(spark: SparkSession, location: str) -> DataFrame:
@@ -405,6 +422,12 @@ def alarm_history(spark: SparkSession, location: str) -> DataFrame:
     return outages.alarm_history(j.src.alerts, j.cfg)
 
 
+def shared_outages(spark: SparkSession, location: str) -> DataFrame:
+    """Times when several monitored services were down at once."""
+    j = _jobs(spark, location)
+    return outages.shared_outages(_signals(j), j.cfg)
+
+
 def alert_audit(
     spark: SparkSession, location: str, pattern: str = ": pos-gw",
     start: datetime = datetime(2014, 3, 1), end: datetime = datetime(2014, 4, 1),
@@ -583,7 +606,7 @@ def reference_integrity(spark: SparkSession, location: str) -> DataFrame:
 
 def ledger_reconciliation(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Per component name and month: the penalty ledger's total against the payout availability implies."""
-    j = _jobs(spark, location)
+    j = SlaJobs(_sources(spark, location), store_charged=True)
     grid = history(as_of)
     led = ledgers.penalty_ledger(j, grid).groupBy("component", "period_start").agg(F.sum("bonus").alias("ledger_total"))
     comps = ledgers.penalty_components(j).join(j.params.select("component_id", "a", "b"), "component_id", "left")
@@ -605,7 +628,7 @@ def ledger_reconciliation(spark: SparkSession, location: str, as_of: date = AS_O
 
 
 def component_scorecard(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    j = _jobs(spark, location)
+    j = SlaJobs(_sources(spark, location), store_charged=True)
     grid = history(as_of)
     comps = reports.max_payout(j).select(
         "component_id", "cname", "max_payout", grid.explode_between(grid.first_ts, grid.last_ts).alias("period_start")
@@ -695,6 +718,15 @@ def backlog_age_buckets(spark: SparkSession, location: str, as_of: date = AS_OF)
     )
 
 
+def incidents_after_changes(spark: SparkSession, location: str, days: int = 7) -> DataFrame:
+    """Incidents on a component in the ``days`` before and after each rewarded change was first closed."""
+    j = _jobs(spark, location)
+    done = j.bounds.filter("first_close IS NOT NULL").select("issue_id", F.col("first_close").alias("done"))
+    changes = j.pairs.filter((F.col("scheme") == REWARD) & (F.col("type_name") == j.cfg.change_type)).select("issue_id", "component_id", "pkey")
+    created = j.src.issues.select(F.col("id").alias("issue_id"), "created")
+    return histories.incidents_around(changes.join(done, "issue_id"), _penalty_pairs(j).join(created, "issue_id"), days)
+
+
 def reopen_counts(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     j = _jobs(spark, location)
     grid = history(as_of)

@@ -100,3 +100,25 @@ def work_by_assignee(minutes: DataFrame) -> DataFrame:
     return minutes.groupBy("assignee", "period_start").agg(
         F.count(F.lit(1)).alias("incidents"), F.sum("minutes").cast("long").alias("minutes")
     )
+
+
+def incidents_around(changes: DataFrame, incidents: DataFrame, days: int) -> DataFrame:
+    """Add ``incidents_before`` and ``incidents_after``: incidents of the component within ``days`` of ``done``.
+
+    ``changes`` holds ``issue_id, component_id, done`` and ``incidents`` ``component_id, created``.
+    A moment is the difference of running counts, so no change is paired with its incidents.
+    The incident at the moment itself counts as after, the one at the end of the window not.
+    """
+    moments = {"first": -days, "middle": 0, "last": days}
+    asked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("which"), (F.col("done") + F.expr(f"INTERVAL '{24 * shift}' HOUR") - F.expr("INTERVAL '0.000001' SECOND")).alias("ts"))
+        for name, shift in moments.items()
+    ]))
+    points = changes.select("component_id", "issue_id", asked.alias("a")).select("component_id", "issue_id", "a.*", F.lit(0).alias("n")).unionByName(
+        incidents.select("component_id", F.col("created").alias("ts"), F.lit(1).alias("n")), allowMissingColumns=True)
+    points = in_stretches(points, ["component_id"], "ts")
+    counted = so_far(points, ["component_id"], "ts", bucket_of(points, F.to_date("ts")), {"seen": F.col("n")}, {}).filter("which IS NOT NULL")
+    seen = {name: F.max(F.when(F.col("which") == name, F.col("seen"))) for name in moments}
+    return changes.join(counted.groupBy("issue_id", "component_id").agg(
+        (seen["middle"] - seen["first"]).alias("incidents_before"), (seen["last"] - seen["middle"]).alias("incidents_after")
+    ), ["issue_id", "component_id"])

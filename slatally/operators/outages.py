@@ -19,7 +19,8 @@ from slatally.config import DEFAULT, SlaConfig
 from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, month_start, ntz, periods_holding
 from slatally.operators.lookups import services
 from slatally.operators.periods import MonthGrid
-from slatally.operators.sequence import bucket_of, in_stretches, next_at_or_after
+from slatally.operators.sequence import bucket_of, in_stretches, next_at_or_after, so_far
+from slatally.session import materialize
 
 OLD, NEW = "old", "new"
 
@@ -151,8 +152,8 @@ def uptime_ledger(signals: DataFrame, owners: DataFrame, grid: MonthGrid, cfg: S
     )
 
 
-def uptime_interval(signals: DataFrame, owners: DataFrame, grid: MonthGrid, cfg: SlaConfig = DEFAULT) -> DataFrame:
-    """Corrected uptime: merged outages, split at month ends, no outage meaning full uptime.
+def merged_outages(signals: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
+    """``service, s, e``: when each service was down, as epoch seconds.
 
     Each service reads one stream: old-format alerts before the cut-over,
     new-format ones from it on.  PROBLEMs that share their first OK form one
@@ -162,13 +163,18 @@ def uptime_interval(signals: DataFrame, owners: DataFrame, grid: MonthGrid, cfg:
     stream = signals.filter(
         ((F.col("format") == OLD) & (F.col("clock") < cut)) | ((F.col("format") == NEW) & (F.col("clock") >= cut))
     ).withColumn("format", F.lit("one"))
-    merged = (
+    return (
         paired_problems(stream)
         .filter(F.col("next_ok").isNotNull())
         .groupBy("service", "next_ok")
         .agg(F.min("clock").alias("s"))
         .select("service", F.col("s"), F.col("next_ok").alias("e"))
     )
+
+
+def uptime_interval(signals: DataFrame, owners: DataFrame, grid: MonthGrid, cfg: SlaConfig = DEFAULT) -> DataFrame:
+    """Corrected uptime: merged outages, split at month ends, no outage meaning full uptime."""
+    merged = merged_outages(signals, cfg)
     s_ts, e_ts = from_epoch("s"), from_epoch("e")
     months = merged.select(
         "service", "s", "e", grid.explode_between(month_start(s_ts), month_start(e_ts)).alias("period_start")
@@ -217,3 +223,27 @@ def alarm_history(alerts: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
         "check_name", from_epoch("began").alias("start_time"), from_epoch("over").alias("end_time"),
         (F.col("over") - F.col("began")).alias("seconds"), "notices", "recipients", "reached",
     )
+
+
+def shared_outages(signals: DataFrame, cfg: SlaConfig = DEFAULT) -> DataFrame:
+    """Stretches of time with at least two services down at every moment.
+
+    A running count over the starts and ends of all outages tells how many are down; the
+    moments with two or more that share the next moment with fewer form one stretch.  Times
+    are cut into stretches of their own, so no task orders all of them.
+    """
+    down = materialize(merged_outages(signals, cfg).filter("e > s"))
+    edge = F.explode(F.array(F.struct(F.col("s").alias("t"), F.lit(1).alias("n")), F.struct(F.col("e").alias("t"), F.lit(-1).alias("n"))))
+    points = down.select(edge.alias("p")).groupBy(F.lit(0).alias("all"), F.col("p.t").alias("t")).agg(F.sum("p.n").alias("n"))
+    points = in_stretches(points, ["all"], "t")
+    points = points.withColumn("bucket", bucket_of(points, F.floor(F.col("t") / 86400)))
+    counted = so_far(points, ["all"], "t", F.col("bucket"), {"down": F.col("n")}, {})
+    until = next_at_or_after(counted, ["all"], "t", F.col("bucket"), F.col("down") < 2, out="until").filter("down >= 2")
+    shared = materialize(until.groupBy("until").agg(F.min("t").alias("began"), F.max("down").alias("peak")))
+    # outages and stretches meet on the days that they share
+    def by_day(df: DataFrame, start: str, end: str) -> DataFrame:
+        return df.withColumn("day", F.explode(F.sequence(F.floor(F.col(start) / 86400), F.floor(F.col(end) / 86400))))
+    met = by_day(shared, "began", "until").join(by_day(down, "s", "e"), "day").filter("s < until AND e > began")
+    return met.groupBy("began", "until", "peak").agg(F.sort_array(F.collect_set("service")).alias("services")).select(
+        from_epoch("began").alias("start_time"), from_epoch("until").alias("end_time"), (F.col("until") - F.col("began")).alias("seconds"), "peak", "services"
+    )

@@ -48,11 +48,12 @@ def next_at_or_after(
     must be monotone in ``t`` within a key (see :func:`bucket_of`).
     """
     ev = events.withColumn("_bucket", bucket).withColumn("_target", is_target)
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(t).rangeBetween(0, Window.unboundedFollowing)
+    # newest first, so that both windows run on instead of starting anew at every row
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.desc(t)).rangeBetween(Window.unboundedPreceding, 0)
     buckets = ev.groupBy(*keys, "_bucket").agg(
         F.min(F.when(F.col("_target"), F.col(t))).alias("_first_target")
     )
-    later = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(*keys, "_bucket", F.min("_first_target").over(later).alias("_later"))
     return (
         ev.join(buckets, [*keys, "_bucket"])

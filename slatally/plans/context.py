@@ -8,6 +8,7 @@ fragments; within one action Spark reuses their exchanges.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,16 +18,33 @@ from slatally.config import DEFAULT, SlaConfig
 from slatally.operators import lookups, scope, timeline
 from slatally.operators.periods import Grid
 from slatally.operators.sequence import in_stretches
+from slatally.session import materialize
 from slatally.sources.tables import Sources
 
 
 class SlaJobs:
-    def __init__(self, src: Sources, cfg: SlaConfig = DEFAULT, checkpoint_steps: bool = True):
+    """The intermediates of one bundle.
+
+    ``store_charged`` writes time-in-state rows once, for jobs that build several results of them.
+    """
+
+    def __init__(self, src: Sources, cfg: SlaConfig = DEFAULT, checkpoint_steps: bool = True, store_charged: bool = False):
         self.src = src
         self.cfg = cfg
         self.checkpoint_steps = checkpoint_steps
+        self.store_charged = store_charged
         self.spark = src.spark
         self._counts: dict[Grid, DataFrame] = {}
+        self._charged: dict[tuple, DataFrame] = {}
+
+    def with_factors(self, factors: DataFrame) -> "SlaJobs":
+        """The same intermediates under another rate card; what doesn't depend on it is shared."""
+        self.numbered, self.bounds, self.pairs, self.fields  # built here once, not by every copy
+        other = copy(self)
+        for priced in ("params", "weights"):
+            other.__dict__.pop(priced, None)
+        other.src = self.src.with_table("factors", factors)
+        return other
 
     # change log -------------------------------------------------------------
     @cached_property
@@ -87,8 +105,14 @@ class SlaJobs:
     # time in state ------------------------------------------------------------
     def charged(self, grid: Grid, schemes: tuple[str, ...], defer_changes: bool = False) -> DataFrame:
         """Time-in-state rows of the scoped issues of ``schemes`` for every period of ``grid``."""
+        key = grid, schemes, defer_changes
+        if key in self._charged:
+            return self._charged[key]
         ids = scope.scope_ids(self.pairs, *schemes, cfg=self.cfg)
         if not defer_changes:
             ids = ids.select("issue_id").distinct()
         active = timeline.active_months(ids, self.bounds, grid, defer_changes=defer_changes)
-        return timeline.time_in_state(active, self.counts(grid), grid, self.cfg)
+        rows = timeline.time_in_state(active, self.counts(grid), grid, self.cfg)
+        if self.store_charged:
+            rows = self._charged[key] = materialize(rows)
+        return rows

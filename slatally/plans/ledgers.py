@@ -9,6 +9,8 @@ becomes grouping keys, and the month axis is generated per row with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,3 +159,24 @@ def restatement(paid: SlaJobs, due: SlaJobs, grid: MonthGrid) -> DataFrame:
     both = amounts(paid, "paid").unionByName(amounts(due, "due"), allowMissingColumns=True)
     sums = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("paid", "due")]
     return both.groupBy("scheme", *key).agg(*sums).withColumn("correction", F.col("due") - F.col("paid"))
+
+
+def scenario_factors(jobs: SlaJobs, changes: dict[int, float]) -> DataFrame:
+    """The rate card with the factors of ``changes`` (by priority id) set for every component."""
+    if not changes:
+        return jobs.src.factors
+    new = F.explode(F.array(*[F.struct(F.lit(p).alias("priority_id"), F.lit(float(f)).alias("factor")) for p, f in changes.items()]))
+    added = jobs.src.components.select(F.col("id").alias("component_id"), new.alias("f")).select("component_id", "f.*")
+    return jobs.src.factors.filter(~F.col("priority_id").isin(*changes)).unionByName(added)
+
+
+def scenario_totals(jobs: SlaJobs, scenarios: dict[str, dict[int, float]], grid: MonthGrid) -> DataFrame:
+    """Ledger rows and bonuses per scenario, scheme, month and component, from one count of minutes."""
+    parts = []
+    for name, changes in scenarios.items():
+        priced = jobs.with_factors(scenario_factors(jobs, changes))
+        for scheme, ledger in ("penalty", penalty_ledger), ("reward", reward_ledger), ("fixed", fixed_ledger):
+            parts.append(ledger(priced, grid).groupBy("period_start", "component").agg(
+                F.count(F.lit(1)).alias("rows"), F.sum("bonus").alias("total")
+            ).select(F.lit(name).alias("scenario"), F.lit(scheme).alias("scheme"), "period_start", "component", "rows", "total"))
+    return reduce(DataFrame.unionByName, parts)

@@ -154,3 +154,30 @@ def test_period_report_of_one_incident(spark, src):
     start, end = dt(2014, 3, 31), dt(2014, 4, 1, 12)
     got = jobs.report_any_period(spark, src, (Period(start, end), Period(start, dt(2014, 5, 1)))).filter("scheme = 'penalty' AND component_id = 100")
     assert rows(got, "period_start", "period_end", "minutes") == [(start, end, 2160), (start, dt(2014, 5, 1), 2880)]
+
+
+def test_services_down_together(spark):
+    """Three made-up services: A from 10:00 to 11:00, B from 10:30 to 12:00, C from 11:00 to 11:30, and A again over midnight."""
+    ten = 1_388_570_400
+    spans = [("A", 0, 60), ("B", 30, 120), ("C", 60, 90), ("A", 600, 2000), ("B", 1999, 2100), ("C", 2000, 2050), ("C", 3000, 3000)]
+    alerts = [{"alertid": i, "server": "m", "eventid": i, "clock": ten + 60 * minute, "sendto": "x@example.org", "subject": f"{name}:{state}", "message": "",
+               "status": 1, "retries": 0, "error": "", "esc_step": 1}
+              for i, (name, minute, state) in enumerate((n, m, s) for n, a, b in spans for m, s in ((a, "PROBLEM"), (b, "OK")))]
+    src = bundle(spark, alerts=alerts, owners=[{"owner": 1, "component_info": s, "sla_type": 2} for s in "ABC"])
+    at = lambda minute: dt(2014, 1, 1, 10) + timedelta(minutes=minute)
+    assert rows(jobs.shared_outages(spark, src), "start_time", "end_time", "seconds", "peak", "services") == [
+        (at(30), at(90), 3600, 2, ["A", "B", "C"]), (at(1999), at(2050), 51 * 60, 2, ["A", "B", "C"])]
+
+
+def test_incidents_around_a_change(spark):
+    log, done = ChangeLog(), dt(2014, 3, 10)
+    log.steps(1, ("O", dt(2014, 3, 1)), ("C", done), ("O", dt(2014, 3, 20)), ("C", dt(2014, 3, 21)))
+    created = [done - timedelta(days=7), done - timedelta(days=7, seconds=1), done - timedelta(seconds=1), done, done + timedelta(days=6), done + timedelta(days=7)]
+    issues = [issue(1, dt(2014, 3, 1), issuetype=38), issue(2, dt(2014, 3, 1), issuetype=38), *[issue(10 + i, t) for i, t in enumerate(created)]]
+    at = {1: (100, 101), 2: (100,), 13: (101,)}
+    src = bundle(spark, issues=issues, change_groups=log.groups, change_items=log.items,
+                 links=[{"source_node_id": i["id"], "sink_node_id": c, "association_type": "IssueComponent"} for i in issues for c in at.get(i["id"], (100,))],
+                 components=[{"id": c, "project": 10070, "cname": "same name"} for c in (100, 101)])
+    got = jobs.incidents_after_changes(spark, src)
+    assert rows(got, "issue_id", "component_id", "pkey", "done", "incidents_before", "incidents_after") == [
+        (1, 100, "T-1", done, 2, 1), (1, 101, "T-1", done, 0, 1)]

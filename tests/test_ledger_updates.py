@@ -174,3 +174,12 @@ def test_piecework_of_a_group(spark):
     assert rows(jobs.group_piecework(spark, src), *columns) == ann
     assert rows(jobs.group_piecework(spark, src, status=None), *columns) == [*ann, ("bob", 2, dt(2014, 4, 1), None)]
     assert rows(jobs.group_piecework(spark, src, ["CID", "cid "]), *columns) == [("cid", 3, dt(2014, 4, 1), None)]
+
+
+def test_other_rate_cards(spark, src):
+    """Budgets only change the penalty scheme, and the current card pays what the ledgers say."""
+    got = jobs.rate_card_scenarios(spark, src, {"current": {}, "budget": {996: 0.0, 1000: 60}}, date(2014, 4, 30))
+    april = got.filter(F.col("period_start") == ntz(dt(2014, 4, 1)))
+    want = {("current", "penalty", "alpha"): 532 - 2 * 14.4, ("current", "penalty", "beta"): 532 - 14.4, ("current", "fixed", "beta"): 30,
+            ("budget", "penalty", "alpha"): 100, ("budget", "penalty", "beta"): 100, ("budget", "fixed", "beta"): 60}
+    assert {(r.scenario, r.scheme, r.component): r.total for r in april.collect()} == pytest.approx(want)
