@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from slatally.llm.common import table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
+# No tag runs over the start of another outside quotes, so broken tags cost no second look at the rest of the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^"'<>]|"[^"]*"|'[^']*')*)>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 UNSHOWN = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "button"}
+CONTROLS = {"button", "select"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -31,6 +33,10 @@ AROUND_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "brea
                 "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "form", "gdpr", "login", "menu", "modal", "nav",
                 "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promotion", "related", "replies", "search", "share",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# These tell something alone, at the end of a name or with words for the parts of a page only: share-buttons, not share-prices.
+AMBIGUOUS_WORDS = {"alert", "form", "login", "menu", "notice", "promotion", "related", "replies", "search", "share", "social"}
+PART_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "group", "header", "icons", "inner", "item",
+              "items", "left", "links", "list", "module", "outer", "panel", "posts", "right", "section", "stories", "title", "top", "wrap", "wrapper"}
 # As part of a name, as in has-sidebar, these may also tell the layout of an element that holds the article.
 LAYOUT_WORDS = {"ad", "ads", "banner", "footer", "form", "header", "menu", "nav", "navbar", "navigation", "search", "sidebar", "toolbar", "widget"}
 ARTICLE = {"article", "main"}
@@ -95,7 +101,8 @@ def _element(tag: str, attributes: str, parent: int) -> Element:
     if tag in ("html", "body"):
         return Element(parent)
     names = [re.findall(r"[a-z]+", n) for found in NAMES.findall(attributes) for n in found.lower().split()] if attributes else []
-    words = {w for name in names for w in name}
+    words = {w for name in names for i, w in enumerate(name)
+             if w not in AMBIGUOUS_WORDS or i == len(name) - 1 or set(name) <= AROUND_WORDS | PART_WORDS}
     telling = words & (AROUND_WORDS | {"header"})
     alone = {name[0] for name in names if len(name) == 1} - {"form"}
     layout = tag not in (AROUND | {"header"}) - {"form"} and telling <= LAYOUT_WORDS - alone
@@ -120,10 +127,19 @@ def _roles(elements: list[Element], holders: set[int], words: list[int]) -> list
     return roles
 
 
+def _end_of_unshown(page: str, tag: str, at: int) -> int:
+    """Where an element that is not shown ends.  A control that is never closed, or not before the next one, hides nothing."""
+    control = tag in CONTROLS
+    found = re.compile(rf"<(/?){tag}\b[^<>]*>", re.I).search(page, at) if control else re.compile(rf"</{tag}\s*>", re.I).search(page, at)
+    if control and not (found and found[1]):
+        return at
+    return found.end() if found else len(page)
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order: character references decoded, white space as one blank, none empty."""
     out: list[Block] = []  # with the place of their element first, then with its role
-    text, linked, in_link, at, skip = [], 0, False, 0, ""
+    text, linked, in_link, at = [], 0, False, 0
     path: list[tuple[str, int]] = [("", 0)]
     elements, holders = [Element(0)], set()
 
@@ -137,10 +153,6 @@ def blocks(page: str) -> list[Block]:
 
     for m in TAG.finditer(page):
         tag = (m[2] or "").lower()
-        if skip:
-            if tag == skip and m[1]:
-                skip, at = "", m.end()
-            continue
         if m.start() < at:
             continue
         if m.start() > at:
@@ -157,9 +169,10 @@ def blocks(page: str) -> list[Block]:
             end()
         if tag in UNSHOWN and not m[1]:
             if not m[3].endswith("/"):
-                close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = close.end() if close else len(page)
-        elif tag not in VOID and tag != "p" and tag not in INLINE:
+                at = _end_of_unshown(page, tag, at)
+        elif tag not in VOID and tag not in INLINE:
+            if path[-1][0] == "p":  # ends with the next block
+                path.pop()
             if not m[1]:
                 elements.append(e := _element(tag, m[3], path[-1][1]))
                 path.append((tag, len(elements) - 1))
@@ -227,7 +240,10 @@ def main_text(page: str | None, tree: tuple | int) -> str:
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
-    """``pages`` with the main text of each whole page in column ``name``."""
+    """``pages`` with the main text of each whole page in column ``name``, which replaces a column of that name.
+
+    Repeated rows get the same text each; an empty table stays empty.
+    """
     tree = trained_tree()
 
     @F.pandas_udf("string")

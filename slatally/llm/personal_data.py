@@ -22,7 +22,7 @@ from slatally.llm.common import table
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")  # not from within a number: long ones are read once
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
@@ -309,14 +309,18 @@ def train(labelled: list[tuple[str, list[Span]]], seed: int = 3) -> Tagger:
 def labelled_sample(docs: DataFrame, text_col: str = "text", max_texts: int = MAX_TRAINING_TEXTS) -> list[tuple[str, list[Span]]]:
     """Pieces of at most ``max_texts`` texts with digits or @ signs, chosen by hash, with their pattern spans as labels."""
     marked = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.regexp_extract(text_col, "(?s).{0,200}[0-9@].{0,400}", 0).alias("text"))
-    rows = marked.orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
+    # Tasks only send texts whose hash is low enough to be among the first, about twice as many as are taken.
+    share = min(1.0, 2 * max_texts / max(1, marked.count()))
+    low = marked.where(F.xxhash64("text") <= int((share - 0.5) * 2 ** 64 * (1 - 1e-9)))
+    rows = low.orderBy(F.xxhash64("text"), "text").limit(max_texts).collect()
     return [(r["text"], pattern_spans(r["text"])) for r in rows]
 
 
 def with_spans(docs: DataFrame, tagger: Tagger, text_col: str = "text", name: str = "spans") -> DataFrame:
     """``docs`` with an array of (kind, start, end, matched) in column ``name``: by kind and start, in code points.
 
-    ``matched`` tells pattern matches from what the network adds.  Null and empty texts have none.
+    ``matched`` tells pattern matches from what the network adds.  Null and empty texts have none,
+    repeated rows the same each; a column called ``name`` is replaced.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:long,end:long,matched:boolean>>")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from slatally.llm.common import stored
 from slatally.llm.components import connected_components
+from slatally.operators.sequence import in_stretches, so_far
 
 CALLS = "tool_calls array<struct<id:string,name:string,arguments:string,after:array<string>>>"
 RESULT = "tool_call_id string, content string"
@@ -89,69 +90,83 @@ def ordered(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"key": list(places), "place": list(places.values())})
 
 
-def _places(calls: DataFrame) -> DataFrame:
-    """(key, place) of the calls that others use or that use others."""
-    links = calls.select("conv_id", F.col("key").alias("a"), F.explode("after").alias("id")).select(
-        "a", F.xxhash64("conv_id", "id").alias("b"))
-    links = links.join(calls.select(F.col("key").alias("b")), "b", "left_semi")
+def _places(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, place) of the calls that others use or that use others; ``links`` holds (a, b): call a uses call b."""
     groups = connected_components(links)
-    members = calls.join(groups, calls["key"] == groups["node"]).select(
-        "root", "key", "turn", F.transform("after", lambda a: F.xxhash64("conv_id", a)).alias("after"))
+    used = links.groupBy(F.col("a").alias("key")).agg(F.collect_set("b").alias("after"))
+    members = calls.select("key", "turn").join(groups, F.col("key") == F.col("node")).join(used, "key", "left").select(
+        "root", "key", "turn", F.coalesce("after", F.array().cast("array<long>")).alias("after"))
     # Many small groups: dealt out in full, as they cost time rather than bytes.
     parts = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return members.repartition(parts, "root").groupBy("root").applyInPandas(ordered, "key long, place int")
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call or result identifier of a conversation: what was called, what came back, and what is wrong.
-
-    Columns: conv_id, call_id, turn (of the call, else of the result), place (its order among
-    calls that depend on each other, 0 for others, -1 in a cycle), calls and results (how often
-    the identifier occurs; the earliest counts), problem (null if all is well) and record, the
-    call with its result as canonical JSON.  ``schemas`` has the JSON schema of each tool's
-    arguments.  Messages that are null or not JSON hold no calls; identifiers that are null
-    link nothing and are left out.
+    """One row per call, and per result that no call asked for: what was called, what came back, and what is wrong.
+
+    Columns: conv_id, call_id, nth (which call with this identifier in its conversation), turn
+    (of the call, else of the result), place (its order among calls that depend on each other,
+    0 for others, -1 in a cycle), problem (null if all is well) and record, the call with its
+    result as canonical JSON.  ``schemas`` has the JSON schema of each tool's arguments.
+
+    Where an identifier is used again, a result or a use belongs to the latest call before it,
+    or to the first if there is none; the earliest result of a call counts.  Repeated rows count
+    once.  Messages that are null or not JSON hold no calls; identifiers that are null link
+    nothing and are left out.
     """
-    body = F.col("text")
-    made = messages.where(F.col("role") == "assistant").select("conv_id", "turn", F.posexplode(F.from_json(body, CALLS)["tool_calls"]).alias("n", "call"))
-    first = F.min(F.struct("turn", "n", "call")).alias("first")
-    calls = made.where(F.col("call.id").isNotNull()).groupBy("conv_id", F.col("call.id").alias("id")).agg(first, F.count("*").alias("calls"))
-    calls = stored(calls.select("conv_id", "id", "calls", F.col("first.turn").alias("turn"), F.col("first.call.name").alias("name"),
-                                F.col("first.call.arguments").alias("arguments"), F.xxhash64("conv_id", "id").alias("key"),
-                                F.filter(F.coalesce("first.call.after", F.array().cast("array<string>")), lambda a: a.isNotNull()).alias("after")))
-    given = messages.where(F.col("role") == "tool").select("conv_id", "turn", F.from_json(body, RESULT).alias("r"))
-    results = given.where(F.col("r.tool_call_id").isNotNull()).groupBy(F.col("conv_id").alias("of_conv"), F.col("r.tool_call_id").alias("of_call")).agg(
-        F.min(F.struct("turn", "r.content")).alias("result"), F.count("*").alias("results"))
-    placed = calls.join(_places(calls), "key", "left").drop("key").withColumn("place", F.when(F.array_contains("after", F.col("id")), -1)
-                                                                                .otherwise(F.coalesce("place", F.lit(0))))
-    same = F.col("conv_id").eqNullSafe(F.col("of_conv")) & (F.col("id") == F.col("of_call"))
-    linked = placed.join(results, same, "full_outer")
+    name = F.xxhash64("conv_id", "id").alias("name")
+    made = messages.where(F.col("role") == "assistant").select("conv_id", "turn", F.posexplode(F.from_json("text", CALLS)["tool_calls"]).alias("n", "call"))
+    made = made.where("call.id IS NOT NULL").groupBy("conv_id", F.col("call.id").alias("id"), F.struct("turn", "n").alias("at")).agg(F.min("call").alias("call"))
+    given = messages.where(F.col("role") == "tool").select("conv_id", "turn", F.from_json("text", RESULT).alias("r")).where("r.tool_call_id IS NOT NULL")
+    after_all = F.struct("turn", F.lit(2 ** 31 - 1).alias("n")).alias("at")  # of the same turn
+    given = given.groupBy("conv_id", F.col("r.tool_call_id").alias("id"), after_all).agg(F.min("r.content").alias("content"))
+    uses = made.select("conv_id", "at", F.col("id").alias("user"), F.explode("call.after").alias("id")).where("id IS NOT NULL")
+
+    # A running count of the calls with one identifier tells which of them an event belongs to.
+    events = made.select(name, "conv_id", "id", "at", F.lit(1).alias("one"), "call").unionByName(
+        given.select(name, "conv_id", "id", "at", F.lit(0).alias("one"), "content", F.lit(True).alias("result")), allowMissingColumns=True).unionByName(
+        uses.select(name, "at", F.lit(0).alias("one"), F.xxhash64("conv_id", "user").alias("user")), allowMissingColumns=True)
+    events = in_stretches(stored(events), ["name"], "at")
+    counted = so_far(events, ["name"], "at", F.col("stretch"), {"nth": F.col("one")}, {}).withColumn("nth", F.greatest("nth", F.lit(1)))
+    counted = stored(counted.withColumn("key", F.xxhash64("name", "nth")))
+
+    calls = counted.where("one = 1").select("key", "name", "at", "conv_id", "id", "nth", "at.turn", "call.name", "call.arguments").toDF(
+        "key", "name", "at", "conv_id", "id", "nth", "turn", "tool", "arguments")
+    users = calls.select(F.col("name").alias("user"), "at", F.col("key").alias("a"))
+    links = counted.where("user IS NOT NULL").select("user", "at", F.col("key").alias("b")).join(users, ["user", "at"]).select("a", "b").distinct()
+    links = stored(links.join(calls.select(F.col("key").alias("b")), "b", "left_semi"))
+    own = links.where("a = b").select(F.col("a").alias("key"), F.lit(True).alias("own"))
+    placed = calls.join(_places(calls, links), "key", "left").join(own, "key", "left").withColumn(
+        "place", F.when(F.col("own"), -1).otherwise(F.coalesce("place", F.lit(0))))
+    results = counted.where("result").groupBy("key").agg(
+        F.min(F.struct("at.turn", "content", "conv_id", "id", "nth")).alias("r"))
+    linked = placed.join(results, "key", "full_outer")
 
     @F.pandas_udf("problem string, record string")
     def write(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([_written(*row, schemas) for row in rows.itertuples(index=False)], columns=["problem", "record"])
 
-    row = F.struct(F.coalesce("id", "of_call").alias("id"), F.coalesce("calls", F.lit(0)).alias("calls"),
-                   F.coalesce("results", F.lit(0)).alias("results"), "name", "arguments", F.col("result.content").alias("content"),
-                   F.coalesce("place", F.lit(0)).alias("place"), F.coalesce(F.col("turn") > F.col("result.turn"), F.lit(False)).alias("early"))
-    return linked.select(F.coalesce("conv_id", "of_conv").alias("conv_id"), F.coalesce("turn", "result.turn").alias("turn"),
+    row = F.struct(F.coalesce("id", "r.id").alias("id"), F.col("id").isNotNull().alias("called"), F.col("r").isNotNull().alias("answered"),
+                   "tool", "arguments", F.col("r.content").alias("content"), F.coalesce("place", F.lit(0)).alias("place"),
+                   F.coalesce(F.col("turn") > F.col("r.turn"), F.lit(False)).alias("early"))
+    return linked.select(F.coalesce("conv_id", "r.conv_id").alias("conv_id"), F.coalesce("nth", "r.nth").alias("nth"), F.coalesce("turn", "r.turn").alias("turn"),
                          row.alias("row"), write(row).alias("out")).select(
-        "conv_id", F.col("row.id").alias("call_id"), "turn", "row.place", "row.calls", "row.results", "out.problem", "out.record")
+        "conv_id", F.col("row.id").alias("call_id"), "nth", "turn", "row.place", "out.problem", "out.record")
 
 
-def _written(call_id: str, calls: int, results: int, name: str | None, arguments: str | None, content: str | None, place: int, early: bool,
+def _written(call_id: str, called: bool, answered: bool, name: str | None, arguments: str | None, content: str | None, place: int, early: bool,
              schemas: dict[str, dict]) -> tuple[str | None, str]:
     found, value = None, arguments
     try:
-        value = parsed(arguments) if calls else None
+        value = parsed(arguments) if called else None
     except ValueError:
         found = "arguments: not JSON"
-    if not calls:
+    if not called:
         found = "result without a call"
     elif name not in schemas:
         found = "unknown tool"
     elif not found:
         found = problem(value, schemas[name])
     if not found:
-        found = "in a cycle" if place < 0 else "no result" if not results else "result before its call" if early else None
+        found = "in a cycle" if place < 0 else "no result" if not answered else "result before its call" if early else None
     return found, canonical({"id": call_id, "name": name, "arguments": value, "result": content})

@@ -1,8 +1,9 @@
 """Main text of made-up pages."""
 
+import numpy as np
 import pytest
 
-from slatally.llm.html_text import blocks, main_text, trained_tree, with_main_text
+from slatally.llm.html_text import blocks, features, keep, main_text, trained_tree, with_main_text
 
 TREE = trained_tree()
 PAGE = """<!DOCTYPE html><html><head><title>Never shown</title><style>p{margin:0}</style><script>var t="<p>no</p>";</script></head>
@@ -47,6 +48,29 @@ def test_elements_around_the_article_do_not_hide_it(wrapped):
     assert main_text(f"<body>{page}<div class=left-sidebar><article>A teaser of something else</article></div></body>", TREE) == text
 
 
+@pytest.mark.parametrize(("inside", "kept"), [
+    ("<p class='advertisement'>Buy now", []), ("<section id='related-work'><p>Others did it.</p></section>", ["Others did it."]),
+    ("<div class='share-prices'><p>Up.</p></div><div class='share-buttons'>Send</div>", ["Up."]),
+    ("<button>Go<p>After it.</p>", ["Go", "After it."]), ("<button>Go</button><p>After it.</p>", ["After it."])])
+def test_names_and_controls_within_the_article(inside, kept):
+    text = ("long " * 60).strip()
+    assert main_text(f"<article><p>{text}</p>{inside}</article>", TREE).split("\n") == [text, *kept]
+
+
+def test_broken_tags_take_time_in_proportion_to_the_page():
+    """A megabyte of each; a second look at the rest for every tag would take hours."""
+    for piece in "<a ", "<!", "<a '", '<a "b', "<button>", "<p class=x>":
+        main_text(piece * (1_000_000 // len(piece)), TREE)
+
+
+def test_words_and_links_decide_where_elements_tell_nothing():
+    """Without the words and links of blocks the tree can't tell the text of a plain page from its menu."""
+    page = f"<div><a href=/>Home</a></div><div><a href=/b>Topic</a></div><div>{'long ' * 60}</div><div><a href=/c>More</a></div>"
+    x = features(blocks(page))
+    blank = np.hstack([np.zeros_like(x[:, :-1]), x[:, -1:]])
+    assert keep(TREE, x).tolist() == [False, False, True, False] and len(set(keep(TREE, blank).tolist())) == 1
+
+
 def test_links_count_words():
     block = blocks("<p>see <a>these three words</a> now</p>")[0]
     assert (block.words, block.linked) == (5, 3)

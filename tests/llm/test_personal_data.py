@@ -75,3 +75,9 @@ def test_table(spark, tagger):
     got = [[(s.kind, s.start, s.end, s.matched) for s in r.spans] for r in with_spans(docs, tagger).collect()]
     assert got == [[], [], [("email", 5, 16, True)], [("email", 5, 16, True)], [("ip", 250_000, 250_008, True)]]
     assert with_spans(docs.limit(0), tagger).count() == 0
+
+
+def test_long_numbers_are_read_once():
+    """A megabyte of digits, made up; starting anew at every digit would take hours."""
+    assert pattern_spans("1" * 1_000_000) == []
+    assert pattern_spans("9" * 1_000_000 + ".1.2.3 and 1.2.3.4.5.6.7.8") == [("ip", 1_000_011, 1_000_018), ("ip", 1_000_019, 1_000_026)]

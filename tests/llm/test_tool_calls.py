@@ -49,11 +49,24 @@ def test_chats(spark):
             (4, 3, "tool", ""), (5, 1, "assistant", call("u", name="other")), (6, 1, "assistant", call("w")), (None, 1, "assistant", call("a")), (None, 2, "tool", result("a"))]
     rows += [(7, 2 * i, "assistant", call(f"c{i}")) for i in range(500)] + [(7, 2 * i + 1, "tool", result(f"c{i}")) for i in range(500)]
     messages = spark.createDataFrame([(*r, "x") for r in rows], "conv_id long, turn int, role string, text string, record string")
-    got = {(r.conv_id, r.call_id): r for r in link_tool_calls(messages, {"find": SCHEMA}).collect()}
-    assert len(got) == 9 + 500 - 1
-    assert got[1, "a"].place == 1 and got[1, "b"].place == 0 and got[1, "b"].calls == 2
+    found = link_tool_calls(messages.union(messages.limit(3)), {"find": SCHEMA}).collect()
+    got = {(r.conv_id, r.call_id): r for r in found if r.nth == 1}
+    assert len(got) == 9 + 500 - 1 and len(found) == len(got) + 1
+    assert got[1, "a"].place == 1 and got[1, "b"].place == 0
+    assert [(r.turn, r.problem, json.loads(r.record)["arguments"]) for r in found if r.nth == 2] == [(5, "no result", {"q": "again"})]
     assert got[1, "b"].record == '{"arguments":{"q":"x"},"id":"b","name":"find","result":"é"}'
     problems = {k: r.problem for k, r in got.items() if r.problem}
     assert problems == {(2, "a"): "arguments.q: not of type string", (2, "z"): "result without a call", (3, "s"): "in a cycle",
                         (5, "u"): "unknown tool", (6, "w"): "no result"}
     assert link_tool_calls(messages.limit(0), {}).count() == 0
+
+
+def test_identifiers_used_again_in_each_turn(spark):
+    """Three calls of one name: each has its own arguments and result, and uses the latest call before it."""
+    rows = [(1, 1, "assistant", call("call-1", "one")), (1, 2, "tool", result("call-1", "first")), (1, 3, "assistant", call("call-1", "two")),
+            (1, 4, "assistant", call("call-2", "uses", after=["call-1"])), (1, 5, "tool", result("call-1", "second")), (1, 6, "tool", result("call-1", "late")),
+            (1, 7, "assistant", call("call-1", "three", after=["call-2"]))]
+    found = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), {"find": SCHEMA}).collect()
+    records = {(r.call_id, r.nth): (json.loads(r.record)["arguments"]["q"], json.loads(r.record)["result"], r.problem, r.place) for r in found}
+    assert records == {("call-1", 1): ("one", "first", None, 0), ("call-1", 2): ("two", "second", None, 0),
+                       ("call-2", 1): ("uses", None, "no result", 1), ("call-1", 3): ("three", None, "no result", 2)}
