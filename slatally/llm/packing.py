@@ -15,6 +15,7 @@ import zlib
 from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -74,6 +75,12 @@ class WordEncoder:
         return self.known[lower] + (self.known[tail] if tail else b"")
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer, kept with its words between the tasks of a worker."""
+    return WordEncoder(definition)
+
+
 def _bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
@@ -92,7 +99,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for b in batches:
             rows = [(i, *p) for i, text in enumerate(b["text"]) for p in cut(encoder.encode(text) + end, size)]
             out = pd.DataFrame(rows, columns=["row", "piece", "start", "length", "ids_crc32"])
@@ -130,8 +137,9 @@ class Bins:
         self.mask |= 1 << room - length
 
 
-def improve(bins: Bins) -> None:
-    """Fills the fullest underfull sequences from the emptiest until no exchange raises the sum of squared fills."""
+def improve(bins: Bins) -> bool:
+    """One pass over the underfull sequences, fullest first, filling each from the others; tells if anything moved."""
+    moved = False
     under = sorted((b for b, r in enumerate(bins.room) if r), key=lambda b: bins.room[b])
     stock = sorted((length, piece, b) for b in under for length, piece in bins.items[b])
     for b in under:
@@ -141,6 +149,7 @@ def improve(bins: Bins) -> None:
             stock.pop(bisect_right(stock, (*item, b)) - 1)
         while bins.room[b] and (step := _best_step(bins, b, stock)):
             out, into = step
+            moved = True
             for length, piece, giver in into:
                 stock.pop(bisect_right(stock, (length, piece, giver)) - 1)
                 bins.items[giver].remove((length, piece))
@@ -154,6 +163,7 @@ def improve(bins: Bins) -> None:
                 bins.room[b] += out[0]
                 bins.room[giver] -= out[0]
                 insort(stock, (*out, giver))
+    return moved
 
 
 def _best_step(bins: Bins, b: int, stock: list[tuple[int, int, int]]) -> tuple | None:
@@ -186,7 +196,8 @@ def pack(lengths: Iterable[int], size: int = SEQUENCE_TOKENS) -> tuple[np.ndarra
     bins = Bins(size)
     for i in np.argsort(-lengths, kind="stable")[len(full):].tolist():
         bins.place(int(lengths[i]), i)
-    improve(bins)
+    while improve(bins):  # every exchange raises the sum of squared fills, so this ends
+        pass
     for number, items in enumerate((x for x in bins.items if x), len(full)):
         at = 0
         for length, i in items:

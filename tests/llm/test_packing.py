@@ -68,3 +68,17 @@ def test_documents(spark):
     assert sorted(got["length"]) == [1, 1, 1, 4, 905, 2048, 2048]
     assert got["sequence_id"].nunique() == 3
     assert pack_documents(docs.limit(0), FILE).count() == 0
+
+
+def test_search_goes_on_until_nothing_moves():
+    """Pieces of about half a sequence, where one pass is not enough."""
+    rng = np.random.default_rng(0)
+    lengths = np.sort(rng.integers(1, 2048, 4000) * 8 // 9 + 1)[::-1].tolist()
+    bins = Bins(2048)
+    for i, length in enumerate(lengths):
+        bins.place(length, i)
+    passes = 0
+    while improve(bins):
+        passes += 1
+    assert passes > 1 and not improve(bins)
+    assert check(lengths, 2048) == sum(map(bool, bins.items))
