@@ -19,7 +19,7 @@ from slatally.operators.periods import MonthGrid
 from slatally.operators.scope import component_links
 from slatally.plans import ledgers
 from slatally.plans.context import SlaJobs
-from slatally.session import checkpoint_dir, materialize
+from slatally.session import materialize
 from slatally.sources.ledger_table import read_ledger, write_ledger
 from slatally.sources.tables import Sources
 
@@ -92,16 +92,13 @@ def catch_up(src: Sources, path: str, since: datetime, known: MonthGrid, months:
     its months, ``months`` and ``uptime`` those the table must cover now.  A stopped run can be
     repeated: rows already written are found unchanged.
     """
-    spark = src.spark
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; the rows to write must be stored before their partitions are replaced")
-    touched = materialize(touched_components(src, since))
+    touched = materialize(touched_components(src, since), required=True)
     month_before = (since.replace(day=1) - timedelta(days=1)).date().replace(day=1)  # holds an alert at midnight of the 1st too
     open_uptime = MonthGrid(max(uptime.first, month_before), uptime.last)
     after = materialize(_fresh(src, touched, months, open_uptime, known))
 
     names = touched.select(F.col("cname").alias("component"), F.lit(True).alias("touched")).distinct()
-    stored = read_ledger(spark, path).join(names, "component", "left")
+    stored = read_ledger(src.spark, path).join(names, "component", "left")
     new_month = F.col("period_start") > ntz(known.last)
     recomputed = (
         F.when(F.col("scheme") == "uptime", F.col("period_start") >= ntz(open_uptime.first))

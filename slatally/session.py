@@ -18,13 +18,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, required: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Several consumers of one intermediate then share a single computation, and
     lost executors recompute from the checkpoint instead of the whole lineage.
-    Without a checkpoint folder the plan is returned unchanged.
+    Without a checkpoint folder the plan is returned unchanged, or fails if it is
+    ``required``: rows read from a table must be stored before their partitions are replaced.
     """
     if checkpoint_dir(df.sparkSession) is None:
+        if required:
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder that all executors share")
         return df
     return df.checkpoint(eager=True)

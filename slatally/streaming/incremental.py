@@ -7,14 +7,12 @@ micro-batch
    batch overwrites its own partition, so a restart never duplicates input);
 2. finds the entities the new rows can change (an issue, a service-month);
 3. recomputes those entities from the logs with the ordinary batch operators;
-4. writes the result to a :class:`SnapshotLog`: one snapshot per touched entity,
-   tagged with the batch id.  The current table keeps, per entity, the rows of
-   its latest snapshot, which is an upsert by key without a table format that
-   supports ``MERGE``.
-
-Progress is tracked by the stream checkpoint; because every write of a batch
-is keyed by its batch id, replaying a batch after a failure rewrites the same
-partitions and the result is exactly-once.
+4. upserts the result into an :class:`UpsertTable` or the ledger table: the rows of
+   the touched entities are replaced, so only their latest version is kept.
+
+Progress is tracked by the stream checkpoint; the log is keyed by batch id and an
+upsert replaces rows, so replaying a batch after a failure gives the same tables
+and the result is exactly-once.
 """
 
 from __future__ import annotations
@@ -26,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from slatally.session import materialize
 from slatally.sources.tables import MissingColumnError
 
 BATCH = "_batch"
+BUCKETS = 64
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -71,7 +71,7 @@ def read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int |
 
 # Version of the state layout and of what the streaming jobs store; a change of
 # either starts new state instead of reading snapshots written by an older build.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
 
 
 def state_location(spark: SparkSession, job: str, source: str, params: str = "") -> str:
@@ -106,26 +106,42 @@ def read_log(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(full).parquet(path)
 
 
-class SnapshotLog:
-    """Latest-snapshot-per-entity table built from batch-tagged appends."""
+class UpsertTable:
+    """A table that holds the latest rows of every entity and nothing else.
+
+    Entities are spread over hash buckets, the table's partitions.  A batch reads the buckets
+    of the entities it touches, puts their new rows in place of the old ones and replaces
+    these partitions.  Repeating a batch gives the same table.
+    """
 
     def __init__(self, path: str, entity: list[str], ddl: str):
         self.path = path
         self.entity = entity
         self.ddl = ddl  # DDL of entity and payload columns
-
-    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Replace the snapshot of every ``touched`` entity by ``rows`` (possibly none)."""
-        marker = touched.select(*self.entity).distinct().withColumn("_marker", F.lit(True))
-        cols = [c.split(" ")[0].strip("`") for c in self.ddl.split(", ")]
-        payload = rows.select(*cols).withColumn("_marker", F.lit(False))
-        append_log(payload.unionByName(marker, allowMissingColumns=True), self.path, batch_id)
+        self.columns = [c.split(" ")[0].strip("`") for c in ddl.split(", ")]
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        full = f"{self.ddl}, _marker boolean, _bucket int"
+        return spark.read.schema(full).parquet(self.path) if _exists(spark, self.path) else spark.createDataFrame([], full)
+
+    def write(self, rows: DataFrame, touched: DataFrame) -> None:
+        """Replace the rows of every ``touched`` entity by ``rows`` (possibly none)."""
+        spark, bucket = touched.sparkSession, F.pmod(F.xxhash64(*self.entity), F.lit(BUCKETS)).cast("int").alias("_bucket")
+        touched = materialize(touched.select(*self.entity).distinct(), required=True)
+        numbers = [r[0] for r in touched.select(bucket).distinct().collect()]  # at most BUCKETS
+        others = self._read(spark).filter(F.col("_bucket").isin(*numbers) if numbers else F.lit(False)).join(touched, self.entity, "left_anti")
+        # Every entity has a marker, so that one without rows is known too and its partition is replaced.
+        new = rows.select(*self.columns, F.lit(False).alias("_marker")).unionByName(
+            touched.withColumn("_marker", F.lit(True)), allowMissingColumns=True)
+        whole = materialize(new.select("*", bucket).unionByName(others))
+        whole.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        log = read_log(spark, self.path, f"{self.ddl}, _marker boolean")
-        latest = log.groupBy(*self.entity).agg(F.max(BATCH).alias(BATCH))
-        cols = [c.split(" ")[0].strip("`") for c in self.ddl.split(", ")]
-        return log.join(latest, [*self.entity, BATCH]).filter(~F.col("_marker")).select(*cols)
+        return self._read(spark).filter("NOT _marker").select(*self.columns)
+
+    def entities(self, spark: SparkSession) -> DataFrame:
+        """Every entity that was ever touched, with or without rows."""
+        return self._read(spark).filter("_marker").select(*self.entity)
 
 
 def run_available(stream: DataFrame, checkpoint: str, process) -> None:

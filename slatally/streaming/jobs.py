@@ -22,9 +22,11 @@ from slatally.operators import outages
 from slatally.operators.periods import MonthGrid, month_grid
 from slatally.operators.scope import PENALTY
 from slatally.plans.context import SlaJobs
+from slatally.session import materialize
+from slatally.sources.ledger_table import read_ledger, write_ledger
 from slatally.sources.tables import SCHEMAS, Sources, ddl, table_path
 from slatally.streaming.incremental import (
-    BATCH, SnapshotLog, append_log, read_log, read_stream, run_available, state_location,
+    BATCH, BUCKETS, UpsertTable, append_log, read_log, read_stream, run_available, state_location,
 )
 
 AS_OF = date(2015, 6, 30)
@@ -102,12 +104,12 @@ def outage_stream(
     source = source or table_path(location, "alerts")
     state = state or state_location(spark, "outage_stream", source, f"{as_of}|{cfg}")
     st = _AlertState(spark, location, state, as_of, cfg)
-    sink = SnapshotLog(f"{state}/outages", ["service", "period_start"], OUTAGE_DDL)
+    sink = UpsertTable(f"{state}/outages", ["service", "period_start"], OUTAGE_DDL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         signals, touched = st.ingest(batch, batch_id)
         rows = outages.outage_list(signals, st.grid, cfg).join(touched, ["service", "period_start"], "left_semi")
-        sink.write(rows, touched, batch_id)
+        sink.write(rows, touched)
 
     run_available(read_stream(spark, source, ddl("alerts"), files_per_batch), f"{state}/checkpoint", process)
     return outages.newest_first(sink.current(spark))
@@ -115,27 +117,36 @@ def outage_stream(
 
 def uptime_stream(
     spark: SparkSession, location: str, source: str | None = None, state: str | None = None,
-    files_per_batch: int | None = None, as_of: date = AS_OF, cfg: SlaConfig = DEFAULT,
+    files_per_batch: int | None = None, as_of: date = AS_OF, cfg: SlaConfig = DEFAULT, ledger_path: str | None = None,
 ) -> DataFrame:
-    """Month-to-date uptime bonus per service and month, upserted from the alert stream."""
+    """Month-to-date uptime bonus per service and month, upserted into the ledger table from the alert stream.
+
+    The ledger table lies with the stream's state unless ``ledger_path`` names another.
+    """
     source = source or table_path(location, "alerts")
     state = state or state_location(spark, "uptime_stream", source, f"{as_of}|{cfg}")
+    path = ledger_path or f"{state}/ledger"
     st = _AlertState(spark, location, state, as_of, cfg)
-    sink = SnapshotLog(f"{state}/uptime", ["component", "period_start"], UPTIME_DDL)
+    key = ["component", "period_start"]
+    columns = [c.split(" ")[0] for c in UPTIME_DDL.split(", ")]
+
+    def stored() -> DataFrame:
+        return read_ledger(spark, path).filter((F.col("scheme") == "uptime") & st.grid.contains("period_start")).select(*columns)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         signals, touched = st.ingest(batch, batch_id)
-        keys = touched.select(F.col("service").alias("component"), "period_start")
-        rows = outages.uptime_ledger(signals, st.src.owners, st.grid, cfg).join(
-            keys, ["component", "period_start"], "left_semi"
-        )
-        sink.write(rows, keys, batch_id)
+        touched = materialize(touched.select(F.col("service").alias("component"), "period_start"), required=True)
+        months = touched.select("period_start").distinct()
+        rows = outages.uptime_ledger(signals, st.src.owners, st.grid, cfg).join(touched, key, "left_semi")
+        others = stored().join(months, "period_start", "left_semi").join(touched, key, "left_anti")
+        write_ledger(materialize(rows.unionByName(others)), path, months.withColumn("scheme", F.lit("uptime")), "uptime")
 
+    write_ledger(spark.createDataFrame([], UPTIME_DDL), path, {}, "uptime")  # so that there is a table to read
     run_available(read_stream(spark, source, ddl("alerts"), files_per_batch), f"{state}/checkpoint", process)
-    current = sink.current(spark)
+    current = stored()
     empty = outages.uptime_ledger(
         spark.createDataFrame([], SIGNAL_DDL), st.src.owners, st.grid, cfg
-    ).join(current.select("component", "period_start"), ["component", "period_start"], "left_anti")
+    ).join(current.select(*key), key, "left_anti")
     return current.unionByName(empty)
 
 
@@ -148,9 +159,6 @@ def _change_stream(spark: SparkSession, groups: str, items: str, files_per_batch
     return g.unionByName(i, allowMissingColumns=True)
 
 
-BUCKETS = 64
-
-
 def _bucket(c: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
 
@@ -231,17 +239,16 @@ def time_in_state_stream(
     state = state or state_location(spark, "time_in_state_stream", groups + "|" + items, f"{as_of}|{cfg}")
     st = _ChangeState(spark, location, state)
     grid = _history(as_of, cfg)
-    sink = SnapshotLog(f"{state}/time_in_state", ["issue_id"], TIS_DDL)
+    sink = UpsertTable(f"{state}/time_in_state", ["issue_id"], TIS_DDL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         g, i, touched = st.ingest(batch, batch_id)
         jobs = SlaJobs(st.sources_for(g, i, touched), cfg)
-        sink.write(jobs.charged(grid, (PENALTY,)), touched, batch_id)
+        sink.write(jobs.charged(grid, (PENALTY,)), touched)
 
     run_available(_change_stream(spark, groups, items, files_per_batch), f"{state}/checkpoint", process)
     current = sink.current(spark)
-    seen = read_log(spark, sink.path, f"{TIS_DDL}, _marker boolean").select("issue_id").distinct()
-    untouched = st.src.issues.select(F.col("id").alias("issue_id")).join(seen, "issue_id", "left_anti")
+    untouched = st.src.issues.select(F.col("id").alias("issue_id")).join(sink.entities(spark), "issue_id", "left_anti")
     empty_g = spark.createDataFrame([], ddl("change_groups"))
     empty_i = spark.createDataFrame([], ddl("change_items"))
     rest = SlaJobs(st.sources_for(empty_g, empty_i, untouched), cfg, checkpoint_steps=False).charged(grid, (PENALTY,))
@@ -256,7 +263,7 @@ def open_incident_stream(
     groups, items = _sources(location, groups, items)
     state = state or state_location(spark, "open_incident_stream", groups + "|" + items, f"{cfg}")
     st = _ChangeState(spark, location, state)
-    sink = SnapshotLog(f"{state}/latest", ["issue_id"], LATEST_DDL)
+    sink = UpsertTable(f"{state}/latest", ["issue_id"], LATEST_DDL)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         g, i, touched = st.ingest(batch, batch_id)
@@ -265,7 +272,7 @@ def open_incident_stream(
             F.max(F.when(F.col("state") == "open", F.col("ts"))).alias("last_open"),
             F.max(F.when(F.col("state") == "close", F.col("ts"))).alias("last_close"),
         )
-        sink.write(b, touched, batch_id)
+        sink.write(b, touched)
 
     run_available(_change_stream(spark, groups, items, files_per_batch), f"{state}/checkpoint", process)
     latest = sink.current(spark).filter(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from slatally import jobs
+from slatally.sources.ledger_table import read_ledger
 from slatally.sources.tables import MissingColumnError
 from slatally.streaming import jobs as streams
 
@@ -52,6 +53,7 @@ def test_outage_stream_resumes_to_batch_result(spark, alert_arrivals):
     _deliver(folders, inbox, 4)
     got = streams.outage_stream(spark, data_dir("sf0.001"), source=inbox, state=state, files_per_batch=1)
     _same(got, jobs.outage_list(spark, data_dir("sf0.001")))
+    assert spark.read.parquet(f"{state}/outages").filter("NOT _marker").count() == got.count()  # only the latest version
 
 
 def test_uptime_stream_equals_backfill(spark, alert_arrivals):
@@ -59,6 +61,8 @@ def test_uptime_stream_equals_backfill(spark, alert_arrivals):
     inbox, state = os.path.join(base, "inbox-uptime"), tempfile.mkdtemp(prefix="state-")
     _deliver(folders, inbox, 4)
     got = streams.uptime_stream(spark, data_dir("sf0.001"), source=inbox, state=state, files_per_batch=1)
+    written = read_ledger(spark, f"{state}/ledger").filter("scheme = 'uptime'")
+    assert written.count() == written.select("component", "period_start").distinct().count() > 0
     ledger = tempfile.mkdtemp(prefix="ledger-")
     want = jobs.uptime_backfill(spark, data_dir("sf0.001"), ledger_path=ledger)
     _same(got.select(*want.columns), want)
