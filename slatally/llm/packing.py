@@ -14,7 +14,7 @@ import os
 import zlib
 from array import array
 from bisect import bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,18 +28,29 @@ from slatally.llm.common import stored, table
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_PACKER = 50_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PUNCTUATION = ".,;:!?%&*$#"
 LAST_LATIN = "\u017f"
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+class Known(dict):
+    """Words and their ids; a word that is asked for the first time is encoded."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.encode(word)
+        return found
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers.
 
     For tokenizers that ignore case and never join characters across white space, or
     letters with punctuation.  Each word between blanks or line ends is encoded once and
-    remembered, up to ``CACHED_WORDS`` of them; Latin words are looked up by their
+    remembered until there are ``CACHED_WORDS`` of them; Latin words are looked up by their
     lower-case letters and the punctuation behind them.
     """
 
@@ -50,18 +61,12 @@ class WordEncoder:
         self.letters = Tokenizer.from_str(definition)  # for words that are already normal
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        self.known = Known(self._word)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = {w for w in words if w not in known}
-        if len(known) + 2 * len(new) > CACHED_WORDS:
-            known.clear()
-            new = set(words)
-        for word in new:
-            known[word] = self._word(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _word(self, word: str) -> bytes:
         core = word.rstrip(PUNCTUATION)
