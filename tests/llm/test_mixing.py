@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from slatally.llm import mixing
-from slatally.llm.mixing import block_plan, mix, mixing_report, source_targets, split_tree
+from slatally.llm.mixing import block_plan, mix, mixing_report, source_targets, split_quotas, split_tree
 
 SCHEMA = "doc_id long, text string, source string, target string"
 
@@ -88,3 +88,28 @@ def test_empty_table(spark):
     assert mixing_report(empty).count() == 0
     assert mix(empty).count() == 0
     assert block_plan(spark.createDataFrame([], "source string, block long, source_size long, target double, size long, key long")).count() == 0
+
+
+def test_quotas_of_shards_are_hypergeometric_draws(spark):
+    quotas = spark.createDataFrame([("a", 3000), ("b", 1000), (None, 96)], "source string, count long")
+    rows = split_quotas(quotas, depth=9).collect()
+    per_shard, of_a = Counter(), Counter()
+    for r in rows:
+        per_shard[r.shard] += r["count"]
+        of_a[r.shard] += r["count"] * (r.source == "a")
+    assert set(per_shard.values()) == {8} and len(per_shard) == 512
+    for source, count in (("a", 3000), ("b", 1000), (None, 96)):
+        ranges = sorted((r["first"], r["count"]) for r in rows if r.source == source)
+        assert [first for first, _ in ranges] == [sum(n for _, n in ranges[:i]) for i in range(len(ranges))]
+        assert sum(n for _, n in ranges) == count
+    share = 3000 / 4096
+    variance = sum((of_a[s] - 8 * share) ** 2 for s in range(512)) / 512
+    assert variance == pytest.approx(8 * share * (1 - share), rel=0.25)
+
+
+def test_more_blocks_than_can_be_broadcast(spark, monkeypatch):
+    docs = documents(spark)
+    want = sorted(map(str, mix(docs, depth=2).collect()))
+    monkeypatch.setattr(mixing, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(mixing, "BLOCKS_PER_STRETCH", 1)
+    assert sorted(map(str, mix(docs, depth=2).collect())) == want
