@@ -56,13 +56,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; what each keeps is written under ``spark.checkpoint.dir``."""
+    """All stages over the documents of a folder.
+
+    What each stage keeps is written under ``spark.checkpoint.dir`` and removed when the next
+    stage is written; the folder that the result is read from stays.
+    """
     docs = table(spark, sf_dir, "documents")
     base = checkpoint_dir(spark)
     if base is None:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    written = None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{base}/corpus-{uuid.uuid4().hex}-{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if written is not None:
+            _remove(spark, written)
+        written = path
     return docs
+
+
+def _remove(spark: SparkSession, written: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
