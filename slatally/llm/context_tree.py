@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from slatally.llm.common import stored, table
 from slatally.llm.simhash import whole_groups
 
-DEPTH = 5
+DEPTH = 6
 SHARED = 3  # contexts that agree in so many of the nearest bytes are kept in one task
 RARE = 2.0**-22
 FREQUENT_WORD = 2.0**-18
@@ -138,24 +138,24 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
     ``own`` the share that this estimate keeps against longer contexts.
     """
     rows = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")).select(
-        F.expr("shiftright(key, 8)").alias("context"), F.expr("cast(shiftright(key & 255 | 256, 8 - k) as int)").alias("node"),
+        F.expr("(key & ~255L) + shiftright(key & 255 | 256, 8 - k)").alias("key"),
         F.expr("if(shiftright(key, 7 - k) & 1 = 0, n, 0)").alias("zeros"), F.expr("if(shiftright(key, 7 - k) & 1 = 1, n, 0)").alias("ones"))
-    level = rows.withColumn("below", F.lit(0.0))
+    level = rows.withColumn("mixed", F.lit(0.0))
     levels = []
     for depth in range(DEPTH, -1, -1):
-        level = level.groupBy((F.col("context").bitwiseAND((1 << 8 * depth) - 1)).alias("context"), "node").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("below").alias("below"))
-        kt = _log_kt(F.col("zeros"), F.col("ones"))
+        shorter = F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1) + (depth << 56)
+        level = level.groupBy(shorter.alias("key")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+        kt, below = _log_kt(F.col("zeros"), F.col("ones")), F.col("below")
         if depth == DEPTH:
-            mixed = F.col("kt")
+            level = stored(level.select("key", "zeros", "ones", kt.alias("mixed")))
+            own = F.lit(1.0)
         else:
-            mixed = F.greatest("kt", "below") + F.log1p(F.exp(-F.abs(F.col("kt") - F.col("below")))) - math.log(2)
-        level = stored(level.withColumn("kt", kt).withColumn("mixed", mixed))
-        own = F.lit(1.0) if depth == DEPTH else F.exp(F.col("kt") - math.log(2) - F.col("mixed"))
-        seen = F.col("zeros") + F.col("ones")
-        levels.append(level.select(F.lit(depth).alias("depth"), Model.key(depth, F.col("context"), F.col("node")).alias("key"),
-                                   ((F.col("ones") + 0.5) / (seen + 1)).cast("float").alias("estimate"), own.cast("float").alias("own")))
-        level = level.select("context", "node", "zeros", "ones", F.col("mixed").alias("below"))
+            level = level.withColumn("kt", kt).withColumn(
+                "mixed", F.greatest("kt", below) + F.log1p(F.exp(-F.abs(F.col("kt") - below))) - math.log(2))
+            level = stored(level.select("key", "zeros", "ones", "mixed", F.exp(F.col("kt") - math.log(2) - F.col("mixed")).alias("own")))
+            own = F.col("own")
+        estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        levels.append(level.select(F.lit(depth).alias("depth"), "key", estimate.cast("float").alias("estimate"), own.cast("float").alias("own")))
     out = levels[0]
     for other in levels[1:]:
         out = out.unionByName(other)
@@ -163,12 +163,17 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
 
 
 class Model:
-    """For every given context and decision, the probability of a one if no longer context is known."""
+    """For every given context and decision, the probability of a one if no longer context is known.
 
-    def __init__(self, contexts: pd.DataFrame):
-        self.keys, self.ones = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        before = left = last = None
-        for depth in range(DEPTH + 1):
+    ``contexts`` holds those of the depths up to ``deepest`` that ``shorter``, a model of all
+    shorter contexts, lacks.
+    """
+
+    def __init__(self, contexts: pd.DataFrame, deepest: int = DEPTH, shorter: Model | None = None):
+        self.levels = list(shorter.levels) if shorter else []
+        if shorter:
+            last, before, left = shorter.levels[-1][0], shorter.before, shorter.left
+        for depth in range(len(self.levels), deepest + 1):
             level = contexts[contexts["depth"] == depth].sort_values("key")
             keys, estimate, own = level["key"].to_numpy(np.int64), level["estimate"].to_numpy(float), level["own"].to_numpy(float)
             if depth:  # what the shorter contexts have settled, and the share they leave
@@ -177,11 +182,12 @@ class Model:
                 before, left = before[at], left[at]
             else:
                 before, left = np.zeros(len(keys)), np.ones(len(keys))
-            self.keys, self.ones = np.concatenate([self.keys, keys]), np.concatenate([self.ones, (before + left * estimate).astype(np.float32)])
+            self.levels.append((keys, (before + left * estimate).astype(np.float32)))
             before, left, last = before + left * own * estimate, left * (1 - own), keys
+        self.before, self.left = before, left
 
     @staticmethod
-    def key(depth: int, context: np.ndarray | Column, node: np.ndarray | Column) -> np.ndarray | Column:
+    def key(depth: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
         """One number for a context of ``depth`` bytes and a decision: a one followed by the bits known of the byte."""
         return context * 256 + node + (depth << 56)
 
@@ -190,13 +196,13 @@ class Model:
         total, context, byte = np.zeros(len(found)), found >> 8, found & 255
         for k in range(8):
             node, p, todo = (byte | 256) >> 8 - k, np.full(len(found), 0.5), np.arange(len(found))
-            for depth in range(DEPTH, -1, -1):
-                if not len(self.keys) or not len(todo):
-                    break
+            for depth, (known, ones) in reversed(list(enumerate(self.levels))):
+                if not len(known) or not len(todo):
+                    continue
                 keys = self.key(depth, context[todo] & (1 << 8 * depth) - 1, node[todo])
-                at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                known = self.keys[at] == keys
-                p[todo[known]], todo = self.ones[at[known]], todo[~known]
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                own = known[at] == keys
+                p[todo[own]], todo = ones[at[own]], todo[~own]
             total += np.log2(np.where(byte >> 7 - k & 1, p, 1 - p))
         return total
 
@@ -229,9 +235,10 @@ def byte_scores(contexts: DataFrame, wanted: DataFrame) -> DataFrame:
     """(key, bits): the log2 probability of each wanted byte in context (key) under all contexts.
 
     Contexts that share their nearest ``SHARED`` bytes meet the bytes wanted behind them in
-    one task.  Shorter contexts, whose number the alphabet bounds, go to every task.
+    one task.  Shorter contexts, whose number the alphabet bounds, go to every task as a
+    finished model.
     """
-    short = contexts.where(F.col("depth") < SHARED).toArrow().to_pandas()
+    short = Model(contexts.where(F.col("depth") < SHARED).toArrow().to_pandas(), SHARED - 1)
     none = F.lit(0).cast("float")
     both = contexts.where(F.col("depth") >= SHARED).unionByName(
         wanted.select(F.lit(-1).alias("depth"), "key", none.alias("estimate"), none.alias("own")))
@@ -242,7 +249,7 @@ def byte_scores(contexts: DataFrame, wanted: DataFrame) -> DataFrame:
             asked = group["depth"] < 0
             found = group.loc[asked, "key"].to_numpy(np.int64)
             if len(found):
-                yield pd.DataFrame({"key": found, "bits": Model(pd.concat([short, group[~asked]])).log2(found)})
+                yield pd.DataFrame({"key": found, "bits": Model(group[~asked], shorter=short).log2(found)})
 
     return both.repartition("shared").sortWithinPartitions("shared").mapInPandas(compute, "key long, bits double")
 
