@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,23 @@ def stored(df: DataFrame) -> DataFrame:
     executor costs no recomputation.  Only a session in local mode may leave the
     setting out; it gets a temporary folder.
     """
-    spark = df.sparkSession
+    _shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """As ``stored``, but in Parquet: for many narrow rows, which take a fraction of the space there."""
+    path = f"{_shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
     if checkpoint_dir(spark) is None:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slatally-"))
-    return df.checkpoint(eager=True)
+    return checkpoint_dir(spark)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from slatally.llm.common import stored, table
+from slatally.llm.common import stored, stored_table, table
 from slatally.llm.simhash import whole_groups
 
 DEPTH = 6
@@ -140,19 +140,18 @@ def weighted_contexts(counts: DataFrame) -> DataFrame:
     rows = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")).select(
         F.expr("(key & ~255L) + shiftright(key & 255 | 256, 8 - k)").alias("key"),
         F.expr("if(shiftright(key, 7 - k) & 1 = 0, n, 0)").alias("zeros"), F.expr("if(shiftright(key, 7 - k) & 1 = 1, n, 0)").alias("ones"))
-    level = rows.withColumn("mixed", F.lit(0.0))
-    levels = []
+    level, levels = rows, []
     for depth in range(DEPTH, -1, -1):
         shorter = F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1) + (depth << 56)
-        level = level.groupBy(shorter.alias("key")).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
+        sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")]
         kt, below = _log_kt(F.col("zeros"), F.col("ones")), F.col("below")
         if depth == DEPTH:
-            level = stored(level.select("key", "zeros", "ones", kt.alias("mixed")))
+            level = stored_table(level.groupBy(shorter.alias("key")).agg(*sums).withColumn("mixed", kt))
             own = F.lit(1.0)
         else:
-            level = level.withColumn("kt", kt).withColumn(
+            level = level.groupBy(shorter.alias("key")).agg(*sums, F.sum("mixed").alias("below")).withColumn("kt", kt).withColumn(
                 "mixed", F.greatest("kt", below) + F.log1p(F.exp(-F.abs(F.col("kt") - below))) - math.log(2))
-            level = stored(level.select("key", "zeros", "ones", "mixed", F.exp(F.col("kt") - math.log(2) - F.col("mixed")).alias("own")))
+            level = stored_table(level.select("key", "zeros", "ones", "mixed", F.exp(F.col("kt") - math.log(2) - F.col("mixed")).alias("own")))
             own = F.col("own")
         estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         levels.append(level.select(F.lit(depth).alias("depth"), "key", estimate.cast("float").alias("estimate"), own.cast("float").alias("own")))
@@ -265,7 +264,7 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trains, F.lit(True)).alias("trained"))
     counted = docs.where("trained").select("text").mapInPandas(_count, "kind int, key long, n long")
-    counts = stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    counts = stored_table(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     bytes_ = counts.where(F.col("kind") == GRAM)
