@@ -120,6 +120,24 @@ def test_reports_for_a_period_across_months(spark, src):
     assert 2 not in {i for i, in rows(jobs.reward_report(spark, src, days), "issue_id")}
 
 
+def test_piecework_totals_by_person(spark, src):
+    # the close at midnight of 1 April counts in both months
+    got = rows(jobs.assignee_piecework_summary(spark, src), "assignee", "period_start", "closings", "on_time", "late", "no_due", "pay")
+    assert got == [("ann", dt(2014, 3, 1), 2, 1, 1, 0, -450), ("ann", dt(2014, 4, 1), 1, 0, 1, 0, -500), ("cid", dt(2014, 4, 1), 1, 1, 0, 0, 50)]
+
+
+def test_a_close_without_an_open_is_unbalanced(spark, src):
+    assert rows(jobs.unbalanced_issues(spark, src), "pkey", "period_start", "opens", "closes") == [("T-1", dt(2014, 4, 1), 0, 1)]
+
+
+def test_every_month_of_a_component_without_incidents(spark):
+    src = bundle(spark, components=[{"id": 100, "project": 10070, "cname": "alpha"}],
+                 owners=[{"owner": n, "component_info": "alpha", "sla_type": 0} for n in (1, 2)],
+                 factors=[{"component_id": 100, "priority_id": 996, "factor": 30.0}])
+    got = rows(jobs.component_month_grid(spark, src, date(2013, 3, 31)), "component_id", "period_start", "a", "b", "divisor")
+    assert got == [(100, dt(2013, m, 1), 30.0, 0.0, 2) for m in (1, 2, 3)]
+
+
 def test_default_period(spark, src):
     assert rows(jobs.default_period(spark, src), "as_of", "def_ddate", "def_ddatee") == [
         (date(2014, 1, 1), date(2013, 12, 1), date(2014, 1, 1)), (date(2014, 3, 3), date(2014, 2, 1), date(2014, 3, 1))]
