@@ -19,7 +19,7 @@ from slatally.operators.periods import MonthGrid
 from slatally.operators.scope import component_links
 from slatally.plans import ledgers
 from slatally.plans.context import SlaJobs
-from slatally.session import materialize
+from slatally.session import materialize, not_broadcast
 from slatally.sources.ledger_table import read_ledger, write_ledger
 from slatally.sources.tables import Sources
 
@@ -35,7 +35,7 @@ def touched_components(src: Sources, since: datetime) -> DataFrame:
     late = F.col("created") >= ntz(since)
     edited = src.change_groups.filter(late).select(F.col("issueid").alias("issue_id"))
     tickets = src.issues.filter(late).select(F.col("id").alias("issue_id")).union(edited)
-    ids = component_links(src.links, src.components).join(tickets, "issue_id", "left_semi").select(F.col("component_id").alias("id"))
+    ids = not_broadcast(component_links(src.links, src.components)).join(tickets, "issue_id", "left_semi").select(F.col("component_id").alias("id"))
     names = src.components.join(ids, "id", "left_semi").select("cname")
     return src.components.join(names, "cname", "left_semi")
 

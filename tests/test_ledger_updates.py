@@ -183,3 +183,12 @@ def test_other_rate_cards(spark, src):
     want = {("current", "penalty", "alpha"): 532 - 2 * 14.4, ("current", "penalty", "beta"): 532 - 14.4, ("current", "fixed", "beta"): 30,
             ("budget", "penalty", "alpha"): 100, ("budget", "penalty", "beta"): 100, ("budget", "fixed", "beta"): 60}
     assert {(r.scenario, r.scheme, r.component): r.total for r in april.collect()} == pytest.approx(want)
+
+
+def test_tickets_and_their_links_are_not_broadcast(spark, src):
+    """Both grow with the tickets, however small their ids compress."""
+    for df in (jobs.scoped_issues(spark, src), jobs.time_in_state(spark, src)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+        assert "SortMergeJoin [issue_id" in plan
+        assert "BroadcastHashJoin [issue_id" not in plan
