@@ -20,7 +20,7 @@ from slatally.functions.timefn import add_months_ntz, epoch_of, from_epoch, mont
 from slatally.operators.lookups import services
 from slatally.operators.periods import MonthGrid
 from slatally.operators.sequence import bucket_of, in_stretches, next_at_or_after, so_far
-from slatally.session import materialize
+from slatally.session import materialize, spread
 
 OLD, NEW = "old", "new"
 
@@ -82,7 +82,8 @@ def month_format(period_start: Column, cfg: SlaConfig = DEFAULT) -> Column:
 def paired_problems(signals: DataFrame) -> DataFrame:
     """Distinct PROBLEM times per (service, format) with the first OK at or after each (``next_ok``)."""
     # Pairing reads the signals twice; stored once, they cost one scan of the alerts.
-    distinct = in_stretches(signals.select("service", "format", "clock", "is_ok").distinct(), ["service", "format"], "clock")
+    distinct = spread(signals.select("service", "format", "clock", "is_ok"), "service", "format", "clock").distinct()
+    distinct = in_stretches(distinct, ["service", "format"], "clock")
     bucket = bucket_of(distinct, F.floor(F.col("clock") / 86400))
     paired = next_at_or_after(distinct, ["service", "format"], "clock", bucket, F.col("is_ok"), out="next_ok")
     return paired.filter(~F.col("is_ok")).select("service", "format", "clock", "next_ok")
