@@ -71,7 +71,7 @@ def read_stream(spark: SparkSession, path: str, ddl: str, files_per_batch: int |
 
 # Version of the state layout and of what the streaming jobs store; a change of
 # either starts new state instead of reading snapshots written by an older build.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def state_location(spark: SparkSession, job: str, source: str, params: str = "") -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatally.config import DEFAULT, SlaConfig
-from slatally.functions.timefn import month_start, ntz, periods_holding
+from slatally.functions.timefn import from_epoch, month_start, ntz, periods_holding
 from slatally.operators import outages
 from slatally.operators.periods import MonthGrid, month_grid
 from slatally.operators.scope import PENALTY
@@ -30,10 +30,7 @@ from slatally.streaming.incremental import (
 )
 
 AS_OF = date(2015, 6, 30)
-SIGNAL_DDL = (
-    "server string, alertid bigint, service string, ts timestamp_ntz, is_ok boolean, format string, "
-    "status int, clock bigint, month timestamp_ntz"
-)
+SIGNAL_DDL = "service string, format string, clock bigint, is_ok boolean, month timestamp_ntz"
 OUTAGE_DDL = "service string, period_start timestamp_ntz, start_time timestamp_ntz, end_time timestamp_ntz, seconds bigint"
 UPTIME_DDL = (
     "period_start timestamp_ntz, component string, date_uid timestamp_ntz, person_uid int, issuetype_uid string, "
@@ -71,12 +68,14 @@ class _AlertState:
     def ingest(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Log the batch's service signals; return (all signals, touched service-months)."""
         spark = batch.sparkSession
-        sig = outages.alert_signals(batch, self.src.owners, self.cfg).withColumn("month", month_start("ts"))
+        # Repeated deliveries stay in the log; pairing reads distinct signals only.
+        sig = outages.alert_signals(batch, self.src.owners, self.cfg, per_alert=False).select(
+            "service", "format", "clock", "is_ok", month_start("ts").alias("month"))
         append_log(sig, self.signals_path, batch_id, ("month",))
         logged = read_log(spark, self.signals_path, SIGNAL_DDL)
         new = logged.filter(F.col(BATCH) == batch_id)
         touched = (
-            new.select("service", "format", F.explode(periods_holding("ts")).alias("period_start"))
+            new.select("service", "format", F.explode(periods_holding(from_epoch("clock"))).alias("period_start"))
             .filter(self.grid.contains("period_start")
                     & (outages.month_format(F.col("period_start"), self.cfg) == F.col("format")))
             .select("service", "period_start")
@@ -88,12 +87,8 @@ class _AlertState:
         months = sorted({r.period_start for r in touched.select("period_start").distinct().collect()})
         needed = set(months) | {add_month(m) for m in months}
         services = touched.select("service").distinct()
-        signals = (
-            logged.filter(F.col("month").isin(*[ntz(m) for m in sorted(needed)]) if needed else F.lit(False))
-            .join(services, "service", "left_semi")
-            .dropDuplicates(["server", "alertid", "service", "format"])
-        )
-        return signals, touched
+        signals = logged.filter(F.col("month").isin(*[ntz(m) for m in sorted(needed)]) if needed else F.lit(False))
+        return signals.join(F.broadcast(services), "service", "left_semi"), touched
 
 
 def outage_stream(
