@@ -11,6 +11,7 @@ from slatally.functions.timefn import minute_index, ntz
 from slatally.operators.lookups import name_key
 from slatally.operators.periods import Grid
 from slatally.operators.sequence import bucket_of, in_stretches, neighbour, so_far
+from slatally.session import not_broadcast, spread
 
 # Field names in the change log, and the columns of issues that hold their current values.
 FIELDS = {"status": "issuestatus", "priority": "priority", "resolution": "resolution", "assignee": "assignee"}
@@ -23,14 +24,12 @@ def field_changes(issues: DataFrame, change_groups: DataFrame, change_items: Dat
     Of several changes at one time the greatest item id gives the new value and the smallest
     the old one.  Rows that share an id are copies.
     """
-    items = (
-        change_items.select("id", "groupid", F.lower(F.rtrim("field")).alias("field"), "oldvalue", "newvalue")
-        .filter(F.col("field").isin(*fields))
-        .dropDuplicates(["id"])
-    )
+    items = change_items.select("id", "groupid", F.lower(F.rtrim("field")).alias("field"), "oldvalue", "newvalue").filter(F.col("field").isin(*fields))
+    items = spread(items, "id").dropDuplicates(["id"])
     groups = change_groups.select(F.col("id").alias("groupid"), F.col("issueid").alias("issue_id"), F.col("created").alias("ts"))
-    groups = groups.dropDuplicates(["groupid"]).join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
-    return items.join(groups, "groupid").groupBy("issue_id", "field", "ts").agg(
+    groups = not_broadcast(spread(groups, "groupid").dropDuplicates(["groupid"])).join(issues.select(F.col("id").alias("issue_id")), "issue_id", "left_semi")
+    changes = not_broadcast(spread(items, "groupid")).join(groups, "groupid")
+    return spread(changes, "issue_id", "field", "ts").groupBy("issue_id", "field", "ts").agg(
         F.min_by("oldvalue", "id").alias("old"), F.max_by("newvalue", "id").alias("new")
     )
 
@@ -50,7 +49,7 @@ def ticket_history(
     starts = (
         issues.select(F.col("id").alias("issue_id"), F.col("created").alias("ts"), stored.alias("s"))
         .select("issue_id", "ts", "s.*")
-        .join(firsts, ["issue_id", "field"], "left")
+        .join(not_broadcast(firsts), ["issue_id", "field"], "left")
         .filter(F.col("first").isNull() | (F.col("first.ts") > F.col("ts")))
         .select("issue_id", "field", "ts", F.when(F.col("first").isNull(), F.col("now")).otherwise(F.col("first.old")).alias("value"))
     )
