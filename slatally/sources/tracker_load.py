@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatally.session import not_broadcast, spread
 from slatally.sources.tables import SCHEMAS, Sources, ddl
 
 # Column of each table that refers to a row of another one; edits come before their items.
@@ -45,6 +46,11 @@ def clean_sources(src: Sources, target: str) -> Sources:
     return Sources(src.spark, src.location, {n: src.table(n) for n in SCHEMAS} | {n: clean_table(src.spark, target, n) for n in PARENTS})
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """One of every group of equal rows."""
+    return spread(rows, *rows.columns).distinct()
+
+
 def load(src: Sources, target: str) -> DataFrame:
     """Write all tables of :data:`PARENTS` under ``target`` and count their rows.
 
@@ -52,13 +58,13 @@ def load(src: Sources, target: str) -> DataFrame:
     """
     spark, counts = src.spark, []
     for name, parent in PARENTS.items():
-        rows = src.table(name).distinct()
+        rows = without_repeats(src.table(name))
         if parent is None:
             rows = rows.withColumn("orphan", F.lit(False))
         else:
             column, of = parent
             known = clean_table(spark, target, of).select(F.col("id").alias(column)).distinct().withColumn("orphan", F.lit(False))
-            rows = rows.join(known, column, "left").fillna(True, ["orphan"])
+            rows = not_broadcast(rows).join(known, column, "left").fillna(True, ["orphan"])
         rows.select(*src.table(name).columns, "orphan").write.mode("overwrite").partitionBy("orphan").parquet(_folder(target, name))
         raw = src.table(name).select(F.lit(1).alias("rows_in"), F.lit(0).alias("orphans"), F.lit(0).alias("kept"))
         written = _read(spark, target, name).select(F.lit(0), F.col("orphan").cast("int"), (~F.col("orphan")).cast("int"))
