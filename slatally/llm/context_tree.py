@@ -6,7 +6,10 @@ its decisions and is mixed with the longer contexts below it, half and half befo
 data, by how well they told the training texts apart afterwards.  Contexts are counted
 over all training texts with Spark, and every one of them takes part in the scores.  What
 the most frequent bytes in context score is sent to the executors; the others, of which
-each makes up less than ``RARE`` of all bytes, are looked up by a shuffled join.
+each makes up less than ``RARE`` of all bytes, are looked up by a shuffle.
+
+Only counts are kept, once per byte in context.  They are shuffled as sorted lists, by the
+nearest ``SHARED`` bytes of context, so that one task sees all longer contexts and can weigh them.
 
 Texts are read as tokens: words with A-Z in lower case, one blank between them, and an end.
 """
@@ -16,24 +19,30 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from slatally.llm.common import stored, stored_table, table
-from slatally.llm.simhash import whole_groups
+from slatally.llm.common import stored_table, table
 
 DEPTH = 6
 SHARED = 3  # contexts that agree in so many of the nearest bytes are kept in one task
 RARE = 2.0**-22
 FREQUENT_WORD = 2.0**-18
 BYTES_AT_ONCE = 1_000_000
+ENTRIES_AT_ONCE = 1_000_000
+LISTED_AT_ONCE = 4_000_000
+BUCKETS = 31  # of contexts, and as many of tokens; each adds at most about one partial sum to a text
 SLOT_BITS = 20
 END = b"\n"
-WORD, GRAM = 0, 1
+LISTS = pa.schema([("bucket", pa.int32()), ("start", pa.int64()), ("size", pa.int64()), ("total", pa.int64()), ("keys", pa.binary()), ("numbers", pa.binary())])
+SCORED = pa.schema([("row", pa.int64()), ("trained", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                    ("logs", pa.float64()), ("bits", pa.float64()), ("n_bytes", pa.int64())])
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -41,9 +50,8 @@ def tokens(text: str | None) -> list[bytes]:
 
 
 def word_key(word: bytes) -> int:
-    """A 64-bit hash of a token, as a signed number."""
-    h = xxh64_intdigest(word)
-    return h - (h >> 63 << 64)
+    """A 63-bit hash of a token, as a negative number; bytes in context have the others."""
+    return (xxh64_intdigest(word) >> 1) - (1 << 63)
 
 
 def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,129 +89,235 @@ class Slots:
         self.keys[at[free]] = numbers[free]
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[list[bytes]]]]:
-    """Rows with their tokens, in groups of about ``BYTES_AT_ONCE`` characters."""
-    for b in batches:
-        sizes = np.array([len(t or "") + 1 for t in b["text"]])
-        for _, rows in b.groupby(np.cumsum(sizes) // BYTES_AT_ONCE):
-            yield rows, [tokens(t) for t in rows["text"]]
+def _parts(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+    """Bounds of groups of about ``BYTES_AT_ONCE`` characters."""
+    of = np.cumsum([len(t or "") + 1 for t in texts]) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(of)) + 1).tolist(), len(texts)]
+    return zip(cuts[:-1], cuts[1:]) if texts else iter(())
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(kind, key, n): how often a partition has each token and each byte with its context."""
-    slots, counts, words = Slots(), np.zeros(1 << SLOT_BITS, np.int64), Counter()
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of ``n`` for each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[new], np.add.reduceat(n[order], new) if len(new) else n
 
-    def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"kind": np.int32(kind), "key": keys, "n": n})
 
-    def word_rows() -> pd.DataFrame:
-        out = rows(WORD, np.fromiter(map(word_key, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words)))
-        words.clear()
-        return out
+def bucket(keys: np.ndarray) -> np.ndarray:
+    """Bytes whose contexts share the nearest ``SHARED`` bytes have one bucket."""
+    context = (keys >> 8) & (1 << 8 * SHARED) - 1
+    return np.where(keys < 0, BUCKETS + keys % BUCKETS, context % BUCKETS).astype(np.int16)
 
-    for _, texts in _groups(batches):
-        for t in texts:
-            words.update(t)
-        found, _ = grams(texts)
-        at, own = slots.find(found)
-        slots.add(found[~own], at[~own])
-        own = slots.keys[at] == found
-        counts += np.bincount(at[own], minlength=len(counts))
-        if not own.all():
-            yield rows(GRAM, *np.unique(found[~own], return_counts=True))
-        if len(words) > 500_000:
-            yield word_rows()
-    used = np.nonzero(counts)[0]
-    yield rows(GRAM, slots.keys[used], counts[used])
-    yield word_rows()
-
-
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series at x + 7, brought back by the recurrence."""
-    y, steps = x + 7, x
-    for i in range(1, 7):
-        steps = steps * (x + i)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(steps)
-
-
-def _log_kt(zeros: Column, ones: Column) -> Column:
-    """Log of the Krichevsky-Trofimov probability of that many zeros and ones in any one order."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
+
+def lists(keys: np.ndarray, numbers: np.ndarray, start: int = -1) -> pa.RecordBatch:
+    """Sorted keys and their numbers as a compressed list per bucket; of the keys the gaps are kept, which take less space.
+
+    The numbers are counts in the training texts or, with a ``start``, the rows from there on that ask for the key.
+    """
+    of = bucket(keys)
+    order = np.argsort(of, kind="stable")
+    of, keys, numbers = of[order], keys[order], numbers[order]
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    gaps = np.diff(keys, prepend=0)
+    gaps[first] = keys[first]
+    size = np.diff(first, append=len(of))
+    packed = ([pa.compress(x[a:a + n].tobytes(), "zstd", asbytes=True) for a, n in zip(first, size)] for x in (gaps, numbers))
+    total = np.add.reduceat(numbers, first) if len(first) else size
+    return pa.record_batch([of[first].astype(np.int32), np.full(len(first), start), size, total, *(pa.array(x, pa.binary()) for x in packed)], schema=LISTS)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.int64)
 
 
-def weighted_contexts(counts: DataFrame) -> DataFrame:
-    """(depth, key, estimate, own) from counts (key, n) of bytes in context.
+class Entries(NamedTuple):
+    """Keys with their counts in training texts, and keys that rows ask for."""
 
-    ``key`` is that of ``Model.key``, ``estimate`` the context's own probability of a one, and
-    ``own`` the share that this estimate keeps against longer contexts.
+    keys: np.ndarray
+    n: np.ndarray
+    asked: np.ndarray
+    rows: np.ndarray
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+    """Unpacks lists sorted by bucket and start.  No bucket's counts are split.
+
+    They are given again if too many rows ask for one bucket to take them at once; texts that
+    stand together ask together, so few of them are answered twice by a bucket.
     """
-    rows = counts.select("key", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")).select(
-        F.expr("(key & ~255L) + shiftright(key & 255 | 256, 8 - k)").alias("key"),
-        F.expr("if(shiftright(key, 7 - k) & 1 = 0, n, 0)").alias("zeros"), F.expr("if(shiftright(key, 7 - k) & 1 = 1, n, 0)").alias("ones"))
-    level, levels = rows, []
-    for depth in range(DEPTH, -1, -1):
-        shorter = F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1) + (depth << 56)
-        sums = [F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")]
-        kt, below = _log_kt(F.col("zeros"), F.col("ones")), F.col("below")
-        if depth == DEPTH:
-            level = stored_table(level.groupBy(shorter.alias("key")).agg(*sums).withColumn("mixed", kt))
-            own = F.lit(1.0)
-        else:
-            level = level.groupBy(shorter.alias("key")).agg(*sums, F.sum("mixed").alias("below")).withColumn("kt", kt).withColumn(
-                "mixed", F.greatest("kt", below) + F.log1p(F.exp(-F.abs(F.col("kt") - below))) - math.log(2))
-            level = stored_table(level.select("key", "zeros", "ones", "mixed", F.exp(F.col("kt") - math.log(2) - F.col("mixed")).alias("own")))
-            own = F.col("own")
-        estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        levels.append(level.select(F.lit(depth).alias("depth"), "key", estimate.cast("float").alias("estimate"), own.cast("float").alias("own")))
-    out = levels[0]
-    for other in levels[1:]:
-        out = out.unionByName(other)
+    none = np.zeros(0, np.int64)
+    held, size, most = [Entries(none, none, none, none)], 0, ENTRIES_AT_ONCE
+
+    def joined() -> Entries:
+        keys, n, asked, rows = map(np.concatenate, zip(*held))
+        return Entries(*summed(keys, n), asked, rows)
+
+    for last, start, n, _, gaps, numbers in (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))):
+        keys, numbers = np.cumsum(_unpacked(gaps, n)), _unpacked(numbers, n)
+        held.append(Entries(keys, numbers, none, none) if start < 0 else Entries(none, none, keys, numbers + start))
+        size += n
+        if size >= most:
+            every = joined()
+            here, asking = bucket(every.keys) == last, start >= 0
+            open_ = Entries(every.keys[here], every.n[here], none, none)
+            yield every if asking else Entries(every.keys[~here], every.n[~here], every.asked, every.rows)
+            held, size = [open_], len(open_.keys)
+            most = max(ENTRIES_AT_ONCE, 2 * size)
+    yield joined()
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lists of how often a partition has each token and each byte with its context."""
+    held, size, words = [], 0, Counter()
+    for batch in batches:
+        every = batch.column("text").to_pylist()
+        for first, end in _parts(every):
+            texts = [tokens(t) for t in every[first:end]]
+            for t in texts:
+                words.update(t)
+            held.append(np.unique(grams(texts)[0], return_counts=True))
+            size += len(held[-1][0])
+            if len(words) > 500_000:
+                held.append(_word_counts(words))
+                size += len(words)
+                words.clear()
+            if size > LISTED_AT_ONCE:
+                held = [summed(*map(np.concatenate, zip(*held)))]
+                size = len(held[0][0])
+                if size > LISTED_AT_ONCE // 2:
+                    yield lists(*held.pop())
+                    size = 0
+    held.append(_word_counts(words))
+    yield lists(*summed(*map(np.concatenate, zip(*held))))
+
+
+def _word_counts(words: Counter) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(map(word_key, words), np.int64, len(words)), np.fromiter(words.values(), np.int64, len(words))
+
+
+def _sum_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in whole_buckets(batches):
+        yield lists(entries.keys, entries.n)
+
+
+def _log_rising(start: float, n: np.ndarray) -> np.ndarray:
+    """Log of start * (start + 1) * ... with n factors: a table for small n, Stirling's series for others."""
+    table_ = RISING[start]
+    out = table_[np.minimum(n, len(table_) - 1)]
+    large = np.flatnonzero(n >= len(table_))
+    x = n[large] + start
+    out[large] = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - math.lgamma(start)
     return out
 
 
-class Model:
-    """For every given context and decision, the probability of a one if no longer context is known.
+RISING = {start: np.concatenate([[0.0], np.cumsum(np.log(np.arange(1 << 12) + start))]) for start in (0.5, 1.0)}
+
+
+def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of that many zeros and ones in any one order."""
+    return _log_rising(0.5, zeros) + _log_rising(0.5, ones) - _log_rising(1.0, zeros + ones)
+
 
-    ``contexts`` holds those of the depths up to ``deepest`` that ``shorter``, a model of all
-    shorter contexts, lacks.
+class Level(NamedTuple):
+    """Decisions in contexts of one length, sorted by key: the decision, then the context's bytes, the nearest first."""
+
+    keys: np.ndarray
+    shorter: np.ndarray  # place of the same decision in the context without its farthest byte
+    seen: np.ndarray
+    estimate: np.ndarray  # the context's own probability of a one
+    own: np.ndarray  # the share that this estimate keeps against longer contexts
+
+
+def climb(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray | None, levels: int) -> tuple[list[Level], tuple]:
+    """So many levels from the longest contexts on, and (keys, zeros, ones, longer) of the next one.
+
+    ``longer`` is the log probability that the longer contexts give to what was seen; None if there are none.
+    """
+    out = []
+    for _ in range(levels):
+        mixed, own = log_kt(zeros, ones), np.ones(len(keys))
+        if longer is not None:
+            half = mixed - math.log(2)
+            mixed = np.logaddexp(half, longer - math.log(2))
+            own = np.exp(half - mixed)
+        above = keys >> 8
+        new = np.flatnonzero(np.diff(above, prepend=-1))
+        shorter = np.repeat(np.arange(len(new)), np.diff(new, append=len(keys)))
+        out.append(Level(keys, shorter, zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), own))
+        keys = above[new]
+        zeros, ones, longer = (np.add.reduceat(x, new) if len(new) else x for x in (zeros, ones, mixed))
+    return out, (keys, zeros, ones, longer)
+
+
+class Known(NamedTuple):
+    """What contexts settle: the probability of a one if no longer one is known, else a part of it and the share left."""
+
+    ones: np.ndarray
+    settled: np.ndarray
+    left: np.ndarray
+
+    def descend(self, level: Level) -> Known:
+        ones, settled, left = (x[level.shorter] for x in self)
+        return Known(np.where(level.seen, settled + left * level.estimate, ones),
+                     settled + left * level.own * level.estimate, left * (1 - level.own))
+
+
+class ShortContexts:
+    """The contexts of less than ``SHARED`` bytes, from what ``climb`` gives for the longest of them."""
+
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, longer: np.ndarray):
+        self.levels, known = [], Known(np.full(1, 0.5), np.zeros(1), np.ones(1))
+        for level in reversed(climb(keys, zeros, ones, longer, SHARED)[0]):
+            known = known.descend(level)
+            self.levels.append((level.keys, known))
+
+    def find(self, keys: np.ndarray) -> Known:
+        out = Known(np.full(len(keys), 0.5), np.zeros(len(keys)), np.ones(len(keys)))
+        for depth, (have, known) in enumerate(self.levels):
+            if len(have):
+                wanted = keys >> 8 * (SHARED - 1 - depth)
+                at = np.minimum(np.searchsorted(have, wanted), len(have) - 1)
+                own = have[at] == wanted
+                for x, y in zip(out, known):
+                    x[own] = y[at[own]]
+        return out
+
+
+def decisions(found: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[Level], tuple]]:
+    """For each of a byte's eight decisions: the place of each byte in context in the longest level, its bit, and what ``climb`` gives."""
+    context = (found >> 8).byteswap() >> 8 * (8 - DEPTH) & (1 << 8 * DEPTH) - 1
+    for k in range(8):
+        path = ((found & 255 | 256) >> 8 - k << 8 * DEPTH) + context
+        one = found >> 7 - k & 1
+        order = np.argsort(path)
+        path = path[order]
+        new = np.flatnonzero(np.diff(path, prepend=-1))
+        place = np.empty(len(path), np.int64)
+        place[order] = np.repeat(np.arange(len(new)), np.diff(new, append=len(path)))
+        ones, every = (np.add.reduceat(x[order], new) if len(new) else x for x in (n * one, n))
+        yield place, one, *climb(path[new], every - ones, ones, None, DEPTH - SHARED + 1)
+
+
+def log2_bytes(found: np.ndarray, n: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """log2 of the probability of each distinct byte in context, given how often the training texts have it.
+
+    All that they have behind the same ``SHARED`` bytes must be among them.
     """
+    total = np.zeros(len(found))
+    for place, one, levels, (keys, *_) in decisions(found, n):
+        known = short.find(keys)
+        for level in reversed(levels):
+            known = known.descend(level)
+        p = known.ones[place]
+        total += np.log2(np.where(one, p, 1 - p))
+    return total
 
-    def __init__(self, contexts: pd.DataFrame, deepest: int = DEPTH, shorter: Model | None = None):
-        self.levels = list(shorter.levels) if shorter else []
-        if shorter:
-            last, before, left = shorter.levels[-1][0], shorter.before, shorter.left
-        for depth in range(len(self.levels), deepest + 1):
-            level = contexts[contexts["depth"] == depth].sort_values("key")
-            keys, estimate, own = level["key"].to_numpy(np.int64), level["estimate"].to_numpy(float), level["own"].to_numpy(float)
-            if depth:  # what the shorter contexts have settled, and the share they leave
-                context, node = keys >> 8 & (1 << 8 * (depth - 1)) - 1, keys & 255
-                at = np.searchsorted(last, self.key(depth - 1, context, node))
-                before, left = before[at], left[at]
-            else:
-                before, left = np.zeros(len(keys)), np.ones(len(keys))
-            self.levels.append((keys, (before + left * estimate).astype(np.float32)))
-            before, left, last = before + left * own * estimate, left * (1 - own), keys
-        self.before, self.left = before, left
-
-    @staticmethod
-    def key(depth: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """One number for a context of ``depth`` bytes and a decision: a one followed by the bits known of the byte."""
-        return context * 256 + node + (depth << 56)
-
-    def log2(self, found: np.ndarray) -> np.ndarray:
-        """log2 of the probability of each byte in its context, decision by decision from the longest known context."""
-        total, context, byte = np.zeros(len(found)), found >> 8, found & 255
-        for k in range(8):
-            node, p, todo = (byte | 256) >> 8 - k, np.full(len(found), 0.5), np.arange(len(found))
-            for depth, (known, ones) in reversed(list(enumerate(self.levels))):
-                if not len(known) or not len(todo):
-                    continue
-                keys = self.key(depth, context[todo] & (1 << 8 * depth) - 1, node[todo])
-                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-                own = known[at] == keys
-                p[todo[own]], todo = ones[at[own]], todo[~own]
-            total += np.log2(np.where(byte >> 7 - k & 1, p, 1 - p))
-        return total
+
+def _short_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entries in whole_buckets(batches):
+        for _, _, _, sums in decisions(entries.keys, entries.n):
+            yield pa.record_batch(dict(zip(("key", "zeros", "ones", "longer"), sums)))
 
 
 class Scores:
@@ -230,27 +344,19 @@ class Scores:
         return out, known
 
 
-def byte_scores(contexts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(key, bits): the log2 probability of each wanted byte in context (key) under all contexts.
+def _ddl(schema: pa.Schema) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.float64(): "double", pa.bool_(): "boolean", pa.binary(): "binary"}
+    return ", ".join(f"{f.name} {names[f.type]}" for f in schema)
 
-    Contexts that share their nearest ``SHARED`` bytes meet the bytes wanted behind them in
-    one task.  Shorter contexts, whose number the alphabet bounds, go to every task as a
-    finished model.
-    """
-    short = Model(contexts.where(F.col("depth") < SHARED).toArrow().to_pandas(), SHARED - 1)
-    none = F.lit(0).cast("float")
-    both = contexts.where(F.col("depth") >= SHARED).unionByName(
-        wanted.select(F.lit(-1).alias("depth"), "key", none.alias("estimate"), none.alias("own")))
-    both = both.withColumn("shared", F.expr("shiftright(key, 8)").bitwiseAND((1 << 8 * SHARED) - 1))
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in whole_groups(batches, "shared"):
-            asked = group["depth"] < 0
-            found = group.loc[asked, "key"].to_numpy(np.int64)
-            if len(found):
-                yield pd.DataFrame({"key": found, "bits": Model(group[~asked], shorter=short).log2(found)})
+def _filled(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
+    """The columns in the order of the schema, and nulls for those that are missing."""
+    size = len(next(iter(columns.values())))
+    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+
 
-    return both.repartition("shared").sortWithinPartitions("shared").mapInPandas(compute, "key long, bits double")
+def _by_bucket(entries: DataFrame) -> DataFrame:
+    return entries.repartition("bucket").sortWithinPartitions("bucket", "start")
 
 
 def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,61 +364,108 @@ def score(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str
 
     Learns from the rows that satisfy ``trains``.  ``score`` is the log10 probability of the
     whole text under the context trees, ``base_score`` that under smoothed token frequencies.
-    Null and empty texts consist of an end.  Token counts of any number are joined by a
-    64-bit hash of the token: frequent tokens are counted where they are read, the others shuffled.
-    Bytes in context are scored in the same two ways.
+    Null and empty texts consist of an end.  Tokens are counted by a 63-bit hash.  Frequent
+    tokens and bytes in context are scored where they are read, the others asked for by a shuffle.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trains, F.lit(True)).alias("trained"))
-    counted = docs.where("trained").select("text").mapInPandas(_count, "kind int, key long, n long")
-    counts = stored_table(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bytes_ = counts.where(F.col("kind") == GRAM)
-    least = max(1.0, RARE * (bytes_.agg(F.sum("n")).first()[0] or 0))
-    contexts = weighted_contexts(bytes_)
-    common = bytes_.where(F.col("n") >= least).select("key", "n")
-    common = byte_scores(contexts, common).join(common, "key").toArrow().to_pandas().sort_values(["n", "key"])
-    scores = Scores(common["key"].to_numpy(np.int64), common["bits"].to_numpy(float))
-    frequent = F.col("n") >= max(1.0, FREQUENT_WORD * total)
-    often = words.where(frequent).toArrow().to_pandas().sort_values("key")
-    often_keys, often_logs = often["key"].to_numpy(np.int64), np.log10(often["n"].to_numpy(float) + 0.5)
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, texts in _groups(batches):
-            found, sizes = grams(texts)
-            ends = np.cumsum(sizes)
-            each, scored = scores.find(found)
-            bits = np.add.reduceat(each, ends - sizes)
-            unscored = np.nonzero(~scored)[0]
-            own = [Counter(t) for t in texts]
-            ns = np.fromiter((n for c in own for n in c.values()), np.int64)
-            keys = np.fromiter((word_key(w) for c in own for w in c), np.int64, len(ns))
-            of = np.repeat(np.arange(len(own)), [len(c) for c in own])
-            at = np.minimum(np.searchsorted(often_keys, keys), max(0, len(often_keys) - 1))
-            known = often_keys[at] == keys if len(often_keys) else np.zeros(len(keys), bool)
-            logs = np.bincount(of[known], ns[known] * often_logs[at[known]], len(own))
-            cut = np.searchsorted(of[~known], np.arange(1, len(own)))
-            yield pd.DataFrame({"id": rows["id"].to_numpy(), "trained": rows["trained"].to_numpy(), "n_tokens": [len(t) for t in texts],
-                                "n_known": np.bincount(of[known], ns[known], len(own)).astype(np.int64), "logs": logs,
-                                "bits": bits, "size": sizes, "grams": np.split(found[unscored], np.searchsorted(unscored, ends[:-1])),
-                                "keys": np.split(keys[~known], cut), "ns": np.split(ns[~known], cut)})
+    counted = docs.where("trained").select("text").mapInArrow(_count, _ddl(LISTS))
+    counts = stored_table(_by_bucket(counted).mapInArrow(_sum_lists, _ddl(LISTS)))
+    of_words = F.col("bucket") >= BUCKETS
+    sums = {r.words: r for r in counts.groupBy(of_words.alias("words")).agg(F.sum("total").alias("n"), F.sum("size").alias("distinct")).collect()}
+    total, distinct = (sums[True].n, sums[True].distinct) if sums else (0, 0)
+    least, least_word = max(1.0, RARE * (sums[False].n if sums else 0)), max(1.0, FREQUENT_WORD * total)
+    short_sums = _by_bucket(counts.where(~of_words)).mapInArrow(_short_sums, "key long, zeros long, ones long, longer double")
+    short_sums = short_sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow().to_pandas().sort_values("key")
+    short = ShortContexts(*(short_sums[c].to_numpy() for c in ("key", "zeros", "ones", "longer")))
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n, _, _ in whole_buckets(batches):
+            word, value = keys < 0, np.log10(n + 0.5)
+            value[~word] = log2_bytes(keys[~word], n[~word], short)
+            often = n >= np.where(word, least_word, least)
+            yield pa.record_batch({"key": keys[often], "n": n[often], "value": value[often]})
+
+    common = _by_bucket(counts).mapInArrow(frequent, "key long, n long, value double").toArrow().to_pandas().sort_values(["n", "key"])
+    word = common["key"] < 0
+    scores = Scores(common.loc[~word, "key"].to_numpy(np.int64), common.loc[~word, "value"].to_numpy(float))
+    often = common[word].sort_values("key")
+    often_keys, often_logs = often["key"].to_numpy(np.int64), often["value"].to_numpy(float)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with what frequent tokens and bytes score, and lists of the others."""
+        asked, size = [], 0
+
+        def questions() -> pa.RecordBatch:
+            keys, rows = map(np.concatenate, zip(*asked))
+            order = np.argsort(keys)
+            start = int(rows.min()) if len(rows) else 0
+            asked.clear()
+            return _filled(dict(zip(LISTS.names, lists(keys[order], rows[order] - start, start))), schema)
+
+        for batch in batches:
+            schema = pa.schema([batch.schema.field("id"), *SCORED, *LISTS])
+            every = batch.column("text").to_pylist()
+            for first, end in _parts(every):
+                texts = [tokens(t) for t in every[first:end]]
+                rows = batch.column("row").to_numpy()[first:end]
+                found, sizes = grams(texts)
+                each, scored = scores.find(found)
+                asked.append((found[~scored], np.repeat(rows, sizes)[~scored]))
+                own = [Counter(t) for t in texts]
+                ns = np.fromiter((n for c in own for n in c.values()), np.int64)
+                keys = np.fromiter((word_key(w) for c in own for w in c), np.int64, len(ns))
+                of = np.repeat(np.arange(len(own)), [len(c) for c in own])
+                at = np.minimum(np.searchsorted(often_keys, keys), max(0, len(often_keys) - 1))
+                known = often_keys[at] == keys if len(often_keys) else np.zeros(len(keys), bool)
+                asked.append((np.repeat(keys[~known], ns[~known]), np.repeat(rows[of[~known]], ns[~known])))
+                part = batch.slice(first, end - first)
+                yield _filled({"id": part.column("id"), "trained": part.column("trained"), "row": rows, "bucket": (rows % BUCKETS).astype(np.int32),
+                               "n_tokens": [len(t) for t in texts], "n_known": np.bincount(of[known], ns[known], len(own)).astype(np.int64),
+                               "logs": np.bincount(of[known], ns[known] * often_logs[at[known]], len(own)),
+                               "bits": np.add.reduceat(each, np.cumsum(sizes) - sizes), "n_bytes": sizes}, schema)
+                size += len(asked[-1][0]) + len(asked[-2][0])
+                if size > LISTED_AT_ONCE:
+                    yield questions()
+                    size = 0
+        if asked:
+            yield questions()
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows as they are, and for each what the tokens and bytes it asked for add to it."""
+        rows, schema = [], None
+
+        def entries() -> Iterator[pa.RecordBatch]:
+            nonlocal schema
+            for batch in batches:
+                listed = pc.is_valid(batch.column("keys"))
+                rows.append(batch.filter(pc.invert(listed)).select(["id", *SCORED.names]))
+                schema = rows[-1].schema
+                if pc.any(listed).as_py():
+                    yield batch.filter(listed).select(LISTS.names)
+
+        for keys, n, asked, by in whole_buckets(entries()):
+            yield from rows
+            rows.clear()
+            if len(asked):
+                keys, n = summed(np.concatenate([keys, asked]), np.concatenate([n, np.zeros(len(asked), np.int64)]))
+                word = keys < 0
+                bits, logs = np.zeros(len(keys)), np.where(word, np.log10(n + 0.5), 0.0)
+                bits[~word] = log2_bytes(keys[~word], n[~word], short)
+                at = np.searchsorted(keys, asked)
+                row, of = np.unique(by, return_inverse=True)
+                yield _filled({"row": row, "n_known": np.bincount(of, (word & (n > 0))[at]).astype(np.int64),
+                               "logs": np.bincount(of, logs[at]), "bits": np.bincount(of, bits[at])}, schema)
 
     kind = docs.schema["id"].dataType.simpleString()
-    rows = stored(docs.mapInPandas(read, f"id {kind}, trained boolean, n_tokens long, n_known long, logs double, bits double, "
-                                         "size long, grams array<long>, keys array<long>, ns array<long>")
-                  .withColumn("row", F.monotonically_increasing_id()))
-    others = rows.select("row", F.explode(F.arrays_zip("keys", "ns")).alias("w")).select("row", F.col("w.keys").alias("key"), F.col("w.ns").alias("times"))
-    c = F.coalesce("n", F.lit(0))
-    rare = others.join(words.where(~frequent), "key", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(c + 0.5)).alias("rare_logs"), F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("rare_known"))
-    base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))
-    wanted = rows.select("row", F.explode("grams").alias("key"))
-    late = wanted.join(byte_scores(contexts, wanted.select("key").distinct()), "key").groupBy("row").agg(F.sum("bits").alias("late_bits"))
-    bits = F.col("bits") + F.coalesce("late_bits", F.lit(0.0))
-    return rows.drop("keys", "ns", "grams").join(rare, "row", "left").join(late, "row", "left").select(
-        F.col("id").alias(id_col), "trained", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (bits * math.log10(2)).alias("score"), (-bits / F.col("size")).alias("bits_per_byte"))
+    scored = f"id {kind}, {_ddl(SCORED)}"
+    asking = docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(read, f"{scored}, {_ddl(LISTS)}")
+    rows = _by_bucket(asking.unionByName(counts, allowMissingColumns=True)).mapInArrow(answer, scored).groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), F.max("trained").alias("trained"),
+        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "bits", "n_bytes")))
+    return rows.select(
+        F.col("id").alias(id_col), "trained", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * math.log10(total + 0.5 * (distinct + 1))).alias("base_score"),
+        (F.col("bits") * math.log10(2)).alias("score"), (-F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def context_tree_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -93,3 +94,17 @@ def test_nothing_to_learn_from(spark):
     assert row.train_tokens == 0 and row.n_known == 0
     assert row.score == pytest.approx(-10 * 8 * math.log10(2))  # nine letters and the end, all bits even
     assert ct.score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_disk_stays_within_a_few_times_the_texts(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(400)]
+    local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    folders = [Path(str(d)) for d in local] + [Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))]
+    files = lambda: {f: f.stat().st_size for d in folders for f in d.rglob("*") if f.is_file()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = files()
+    assert len(ct.score(docs, F.col("doc_id") % 5 != 1).collect()) == len(texts)
+    written = sum(size for f, size in files().items() if f not in before)
+    assert written < 10 * sum(map(len, texts))  # few texts share few contexts
